@@ -10,7 +10,7 @@ from cabclock.functions.numbers import sum_or_zero
 from cabclock.operators.hourly import hourly_counts, with_pickup_hour
 from cabclock.operators.joins import join_side
 from cabclock.schema import TRIP_FIELDS
-from cabclock.sources.scratch import materialize
+from cabclock.sources.scratch import materialize, materialize_and_measure
 from cabclock.sources.trip_csv import write_trip_csv
 
 # By how many standard deviations the expected number of candidates exceeds an hour's quota.
@@ -45,8 +45,7 @@ def sample_by_hour(trips: DataFrame, size: int = 10_000, seed: int = 0) -> DataF
         row_digest(TRIP_FIELDS, seed).alias("digest"),
         F.struct(*TRIP_FIELDS).alias("trip"),
     )
-    quotas = materialize(_quotas(keyed, size))
-    wanted = quotas.agg(sum_or_zero(F.col("quota"))).first()[0]
+    quotas, (wanted,) = materialize_and_measure(_quotas(keyed, size), sum_or_zero(F.col("quota")))
     # There are at most 25 quotas.
     distinct = keyed.groupBy("slot", "digest").count().join(F.broadcast(quotas), "slot")
 

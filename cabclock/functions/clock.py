@@ -50,7 +50,9 @@ def parse_hour(text: Column) -> Column:
 def hour_of_day(time: Column, zone: str | None = None) -> Column:
     """The hour from 0 to 23: as stored, or on the clocks of ``zone`` with the time taken as UTC."""
     if zone is not None:
-        time = F.convert_timezone(F.lit("UTC"), F.lit(zone), time)
+        # ``convert_timezone`` says the same, but looks both zones up again for every row.
+        instant = F.timestamp_seconds(_exact_seconds(time - moment(_EPOCH)))
+        time = utc_wall_clock(F.from_utc_timestamp(instant, zone))
     return F.hour(time)
 
 
@@ -85,7 +87,7 @@ def traffic_slot(time: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in seconds, fractions included."""
-    return (end - start).cast("decimal(18,6)").cast("double")
+    return _exact_seconds(end - start).cast("double")
 
 
 def lasts_up_to(start: Column, end: Column, **longest: float) -> Column:
@@ -100,3 +102,7 @@ def peak_hour(hour: Column, count: Column) -> Column:
     """
     last = HOURS_PER_DAY - 1
     return (last - F.max(count * HOURS_PER_DAY + (last - hour)) % HOURS_PER_DAY).cast("int")
+
+
+def _exact_seconds(interval: Column) -> Column:
+    return interval.cast("decimal(18,6)")

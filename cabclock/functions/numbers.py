@@ -20,6 +20,11 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The nearest value within the limits; null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def sum_or_zero(value: Column) -> Column:
     """Aggregate: the sum, or 0 where there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -2,8 +2,8 @@
 
 Plausible trips teach three things: how far a cab drives for a straight-line distance, how long
 that takes at each time of day, and what it costs on each tariff. A trip's departures from those,
-and from the usual party, tip and total, are its *signals*. Each is measured in the spreads that
-plausible trips show, and the largest is the trip's score.
+and from the usual party, tip and total, are its *signals*. Each is measured in the spread that
+plausible trips of the same tariff show, and the largest is the trip's score.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabclock.functions.clock import seconds_between, traffic_slot
 from cabclock.functions.geo import DROPOFF, PICKUP, has_plausible_distance, straight_miles
-from cabclock.functions.numbers import finite, total_gap
+from cabclock.functions.numbers import clamp, finite, total_gap
 from cabclock.models.quotes import has_plausible_duration, has_plausible_fare
 from cabclock.models.regression import Stage, StagedRegression
 from cabclock.operators.joins import measured_join_side
@@ -19,19 +19,33 @@ from cabclock.operators.joins import measured_join_side
 # The reason given for a trip with so few values that no signal can be measured.
 NO_EVIDENCE = "no_evidence"
 
-# The signals, each with the least spread to assume: in logarithms, people, fares and money.
+# For each learned signal: what is predicted, from what, and with which corrections.
+_EXPECTATIONS = {
+    "distance": ("log_miles", "log_straight", [Stage(("straight_band",))]),
+    "duration": ("log_seconds", "log_miles", [Stage(("slot",))]),
+    "fare": (
+        "log_fare",
+        "log_miles",
+        [
+            Stage(("ratecodeid",), prior_rows=1),
+            Stage(("ratecodeid", "distance_band", "pace_band"), prior_rows=3),
+        ],
+    ),
+}
+# All signals, each with the least spread to assume: in logarithms, people, fares and money.
 _LEAST_SPREADS = {
     "distance": 0.1,
     "duration": 0.1,
-    "fare": 0.05,
+    "fare": 0.07,
     "passengers": 1.0,
     "tip": 0.1,
     "total": 0.05,
 }
+# While spreads are learned, a signal is cut off at this many least spreads, so that the faults
+# among the plausible trips cannot widen them much.
+_LEARNING_LIMIT = 10
 # A tariff with fewer plausible trips is judged by the spreads of all tariffs together.
 _TRIPS_TO_KNOW_A_TARIFF = 30
-# The middle 95% of a normal distribution span this many standard deviations.
-_MIDDLE_SPAN = 3.92
 
 
 def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
@@ -39,85 +53,80 @@ def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
 
     A void is judged by the size of its amounts, like the trip that it reverses.
     """
-    signalled = _with_signals(_with_measures(trips))
-    scales = _scales(signalled.where("plausible"))
-    overall = scales.where("is_overall").select("scale").scalar()
-    known = scales.where(~F.col("is_overall") & (F.col("trips") >= _TRIPS_TO_KNOW_A_TARIFF))
-    scaled = signalled.join(known, F.col("ratecodeid").eqNullSafe(F.col("tariff")), "left")
-    scaled = scaled.withColumn("scale", F.coalesce("scale", overall))
-
-    worst = F.greatest(*map(_departure, _LEAST_SPREADS))
-    score = F.zeroifnull(F.col("worst.size"))
-    return scaled.select(*trips.columns, worst.alias("worst")).select(
+    scaled = _with_scale(_with_signals(_with_measures(trips)))
+    departures = scaled.withColumns({signal: _departure(signal) for signal in _LEAST_SPREADS})
+    score = F.col("odd_score")
+    reasons = [F.when(F.col(signal) == score, signal) for signal in _LEAST_SPREADS]
+    return departures.withColumn("odd_score", F.greatest(*_LEAST_SPREADS, F.lit(0.0))).select(
         *trips.columns,
-        score.alias("odd_score"),
-        F.nvl2("worst.size", F.col("worst.signal"), F.lit(NO_EVIDENCE)).alias("reason"),
+        score,
+        F.coalesce(*reasons, F.lit(NO_EVIDENCE)).alias("reason"),
         (score > threshold).alias("is_suspect"),
     )
 
 
 def _with_measures(trips: DataFrame) -> DataFrame:
-    def log_size(value: Column, offset: float) -> Column:
+    def log_size(name: str, offset: float) -> Column:
         """The offset keeps zero finite and calms the coarse readings of very short trips."""
-        return F.log(F.when(value < 0, 0.0).otherwise(finite(value)) + offset)
-
-    plausible = has_plausible_distance() & has_plausible_duration() & has_plausible_fare()
-    return trips.withColumns(
-        {
-            "log_straight": log_size(straight_miles(), 0.2),
-            "log_miles": log_size(F.col("trip_distance"), 0.2),
-            "log_seconds": log_size(seconds_between(PICKUP.time, DROPOFF.time), 10.0),
-            "log_fare": log_size(F.abs("fare_amount"), 0.5),
-            "slot": traffic_slot(PICKUP.time),
-            "plausible": plausible,
-        }
-    ).withColumn("distance_band", F.floor("log_miles"))
+        return F.log(F.when(F.col(name) < 0, 0.0).otherwise(finite(F.col(name))) + offset)
+
+    sizes = {"seconds": seconds_between(PICKUP.time, DROPOFF.time), "price": F.abs("fare_amount")}
+    logarithms = {
+        "log_straight": F.log(straight_miles() + 0.2),
+        "log_miles": log_size("trip_distance", 0.2),
+        "log_seconds": log_size("seconds", 10.0),
+        "log_fare": log_size("price", 0.5),
+    }
+    groups = {
+        "straight_band": F.floor("log_straight"),
+        "distance_band": F.floor("log_miles"),
+        "pace_band": F.floor(3 * (F.col("log_seconds") - F.col("log_miles"))),
+        "slot": traffic_slot(PICKUP.time),
+        "plausible": has_plausible_distance() & has_plausible_duration() & has_plausible_fare(),
+    }
+    return trips.withColumns(sizes).withColumns(logarithms).withColumns(groups)
 
 
 def _with_signals(measured: DataFrame) -> DataFrame:
-    def with_excess(rows: DataFrame, signal: str, target: str, feature: str, *stages: Stage):
-        teaching = rows.where(F.col("plausible") & F.col(feature).isNotNull())
-        expected = StagedRegression.fit(teaching, target, feature, stages).predict(rows, signal)
-        return expected.withColumn(signal, F.col(target) - F.col(signal))
-
-    rows = with_excess(measured, "distance", "log_miles", "log_straight")
-    rows = with_excess(rows, "duration", "log_seconds", "log_miles", Stage(("slot",)))
-    rows = with_excess(
-        rows.withColumn("log_pace", F.col("log_seconds") - F.col("log_miles")),
-        "fare",
-        "log_fare",
-        "log_miles",
-        Stage(("ratecodeid",), slope_on="log_miles", prior_rows=1),
-        Stage(("ratecodeid", "distance_band"), slope_on="log_miles", prior_rows=3),
-        Stage(("ratecodeid", "distance_band"), slope_on="log_pace", prior_rows=3),
-    )
-    tip_share = F.try_divide(finite(F.col("tip_amount")), finite(F.col("fare_amount")))
+    rows = measured
+    for signal, (target, feature, stages) in _EXPECTATIONS.items():
+        model = StagedRegression.fit(measured.where("plausible"), target, feature, stages)
+        rows = model.predict(rows, signal).withColumn(signal, F.col(target) - F.col(signal))
     return rows.withColumns(
         {
             "passengers": F.col("passenger_count").cast("double"),
-            "tip": finite(tip_share),
+            "tip": finite(F.try_divide("tip_amount", "fare_amount")),
             "total": finite(total_gap()),
         }
     )
 
 
-def _scales(plausible: DataFrame) -> DataFrame:
-    """The ``scale`` of all signals, their low, middle and high value, per tariff and overall."""
-    scale = F.struct(
-        *[F.percentile_approx(name, [0.025, 0.5, 0.975], 500).alias(name) for name in _LEAST_SPREADS]
-    )
-    tariffs = plausible.withColumnRenamed("ratecodeid", "tariff").rollup("tariff")
-    return measured_join_side(
-        tariffs.agg(
+def _with_scale(signalled: DataFrame) -> DataFrame:
+    """Add ``scale``: the mean and spread of each signal among the trip's plausible peers."""
+
+    def moments(signal: str, least_spread: float) -> Column:
+        limit = _LEARNING_LIMIT * least_spread
+        value = clamp(F.col(signal), -limit, limit)
+        spread = F.greatest(F.stddev_pop(value), F.lit(least_spread))
+        return F.struct(F.avg(value).alias("mean"), spread.alias("spread")).alias(signal)
+
+    plausible = signalled.where("plausible").withColumnRenamed("ratecodeid", "tariff")
+    scales = measured_join_side(
+        plausible.rollup("tariff").agg(
             (F.grouping("tariff") == 1).alias("is_overall"),
-            F.count("*").alias("trips"),
-            scale.alias("scale"),
+            (F.count("*") >= _TRIPS_TO_KNOW_A_TARIFF).alias("is_known"),
+            F.struct(*[moments(*signal) for signal in _LEAST_SPREADS.items()]).alias("scale"),
         )
     )
+    own = scales.where(F.col("is_known") & ~F.col("is_overall"))
+    overall = scales.where("is_overall").select("scale").scalar()
+    # This merges no partitions. It splits the generated code, which in one piece is too long for
+    # the JIT compiler and runs several times slower.
+    signalled = signalled.coalesce(2**31 - 1)
+    scaled = signalled.join(own, F.col("ratecodeid").eqNullSafe(F.col("tariff")), "left")
+    return scaled.withColumn("scale", F.coalesce("scale", overall))
 
 
 def _departure(signal: str) -> Column:
-    low, middle, high = (F.col(f"scale.{signal}")[place] for place in range(3))
-    spread = F.greatest((high - low) / _MIDDLE_SPAN, F.lit(_LEAST_SPREADS[signal]))
-    size = F.abs(F.col(signal) - middle) / spread
-    return F.struct(size.alias("size"), F.lit(signal).alias("signal"))
+    scale = F.col("scale")[signal]
+    return F.abs(F.col(signal) - scale["mean"]) / scale["spread"]

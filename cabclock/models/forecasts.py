@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cabclock.functions.clock import HOURS_PER_DAY, clock_hour, iso_weekday, moment, traffic_slot
 from cabclock.functions.geo import CELL, PICKUP
+from cabclock.functions.numbers import clamp
 from cabclock.operators.joins import join_side
 from cabclock.sources.scratch import materialize
 
@@ -122,10 +123,7 @@ def _trend(hours: DataFrame) -> Column:
     ordinary = hours.where(F.abs(total - usual) <= _UNUSUAL_SHARE * usual + 2 * F.sqrt(usual))
     ratio = F.try_divide(total, usual)
     intercept, slope = ordinary.agg(F.regr_intercept(ratio, day), F.regr_slope(ratio, day)).first()
-    if slope is None:
-        return F.lit(1.0)
-    lowest, highest = map(F.lit, _TREND_LIMITS)
-    return F.least(F.greatest(intercept + slope * day, lowest), highest)
+    return F.lit(1.0) if slope is None else clamp(intercept + slope * day, *_TREND_LIMITS)
 
 
 def _cell_shares(past: DataFrame) -> DataFrame:

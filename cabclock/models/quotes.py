@@ -20,6 +20,7 @@ from cabclock.functions.geo import (
     cell_id,
     has_plausible_distance,
 )
+from cabclock.functions.numbers import clamp
 from cabclock.models.regression import Stage, StagedRegression
 from cabclock.schema import PICKUP_TIME
 
@@ -27,14 +28,14 @@ SHORTEST_SECONDS, LONGEST_SECONDS = 60, 10_800
 LOWEST_FARE, HIGHEST_FARE = 0.01, 500
 
 _DURATION_STAGES = (
-    Stage(("slot",), slope_on="log_miles"),
-    Stage(("distance_band",), slope_on="log_miles"),
+    Stage(("slot",)),
+    Stage(("distance_band",)),
     Stage(("from_district", "to_district"), prior_rows=100),
 )
 _FARE_STAGES = (
-    Stage(("ratecodeid",), slope_on="log_miles", prior_rows=1),
-    Stage(("ratecodeid", "distance_band"), slope_on="log_miles", prior_rows=3),
-    Stage(("ratecodeid", "slot"), slope_on="log_miles"),
+    Stage(("ratecodeid",), prior_rows=1),
+    Stage(("ratecodeid", "distance_band"), prior_rows=3),
+    Stage(("ratecodeid", "slot")),
 )
 _SHOWN = ("batch_id", PICKUP_TIME, "trip_distance")
 
@@ -50,37 +51,43 @@ def has_plausible_fare() -> Column:
 
 def quote_durations(trips: DataFrame, cutoff: date) -> DataFrame:
     """Learn from plausible trips before ``cutoff`` and predict the seconds of the later ones."""
-    timed = trips.where(has_plausible_duration()).withColumn(
-        "actual_seconds", seconds_between(PICKUP.time, DROPOFF.time)
-    )
+    timed = trips.withColumn("actual_seconds", seconds_between(PICKUP.time, DROPOFF.time))
+    past, future = _split(timed, cutoff, has_plausible_duration())
     limits = (SHORTEST_SECONDS, LONGEST_SECONDS)
-    quoted = _learn_and_quote(timed, "actual_seconds", _DURATION_STAGES, limits, cutoff)
+    quoted = _learn_and_quote(past, future, "actual_seconds", _DURATION_STAGES, limits)
     return quoted.select(*_SHOWN, "actual_seconds", F.col("quote").alias("predicted_seconds"))
 
 
 def quote_fares(trips: DataFrame, cutoff: date) -> DataFrame:
     """Learn from plausible trips before ``cutoff`` and predict the fares of the later ones."""
-    priced = trips.where(has_plausible_fare())
+    past, future = _split(trips, cutoff, has_plausible_fare())
     limits = (LOWEST_FARE, HIGHEST_FARE)
-    quoted = _learn_and_quote(priced, "fare_amount", _FARE_STAGES, limits, cutoff)
+    quoted = _learn_and_quote(past, future, "fare_amount", _FARE_STAGES, limits)
     return quoted.select(*_SHOWN, "fare_amount", F.col("quote").alias("predicted_fare"))
 
 
+def _split(trips: DataFrame, cutoff: date, usable: Column) -> list[DataFrame]:
+    """The usable trips before the cutoff and those from then on, with their features."""
+    is_past = PICKUP.time < moment(cutoff)
+    return [
+        _with_features(trips.where(period & has_plausible_distance() & usable))
+        for period in (is_past, ~is_past)
+    ]
+
+
 def _learn_and_quote(
-    trips: DataFrame,
+    past: DataFrame,
+    future: DataFrame,
     target: str,
     stages: Sequence[Stage],
     limits: tuple[float, float],
-    cutoff: date,
 ) -> DataFrame:
-    """The trips from ``cutoff`` on, each with a ``quote`` of the target within the limits."""
+    """The future trips, each with a ``quote`` of the target within the limits."""
     lowest, highest = map(math.log, limits)
-    described = _with_features(trips.where(has_plausible_distance()))
-    past = described.where(PICKUP.time < moment(cutoff)).withColumn("log_target", F.log(target))
+    past = past.withColumn("log_target", F.log(target))
     model = StagedRegression.fit(past, "log_target", "log_miles", stages, (lowest + highest) / 2)
-    quoted = model.predict(described.where(PICKUP.time >= moment(cutoff)), "log_quote")
-    within_limits = F.least(F.greatest("log_quote", F.lit(lowest)), F.lit(highest))
-    return quoted.withColumn("quote", F.exp(within_limits))
+    quoted = model.predict(future, "log_quote")
+    return quoted.withColumn("quote", F.exp(clamp(F.col("log_quote"), lowest, highest)))
 
 
 def _with_features(trips: DataFrame) -> DataFrame:

@@ -1,41 +1,37 @@
-"""Regression in stages: one line for all rows, then corrections for groups of rows.
+"""Regression on one feature in stages: a line for all rows, then corrections for groups of rows.
 
-Each stage is fitted to what the stages before it left unexplained, in a single aggregation that
-shuffles a few sums per group. Small groups are drawn towards no correction, and a group that was
-never seen gets none, so every row has a prediction.
+Each stage fits a line per group to what the stages before it left unexplained. Small groups are
+drawn towards no correction, and a group that was never seen gets none, so every row has a
+prediction. The rows are read once, into five sums for each combination of groups; least squares
+needs no more than those, so all stages are fitted to them.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabclock.operators.joins import measured_join_side
+from cabclock.functions.hashing import row_digest
+from cabclock.operators.joins import join_side
+from cabclock.sources.scratch import materialize, materialize_and_measure
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A level, and optionally a slope, for each group. Null is a group like any other."""
+    """A correcting line for each group. Null is a group like any other."""
 
     by: tuple[str, ...]
-    slope_on: str | None = None
     # A group of this many rows gets half of the correction that its rows suggest.
     prior_rows: float = 10.0
 
-    def group(self) -> Column:
-        return F.struct(*self.by)
-
-    def feature(self) -> Column:
-        return F.col(self.slope_on) if self.slope_on else F.lit(0.0)
-
 
 @dataclass(frozen=True)
 class StagedRegression:
     feature: str
     intercept: float
     slope: float
-    corrections: tuple[tuple[Stage, DataFrame], ...] = ()
+    corrections: Sequence[tuple[Stage, DataFrame]] = ()
 
     @classmethod
     def fit(
@@ -46,39 +42,54 @@ class StagedRegression:
         stages: Sequence[Stage] = (),
         default: float = 0.0,
     ) -> "StagedRegression":
-        """Learn from rows with finite targets and features; without any, predict ``default``."""
-        mean_target, mean_feature, slope = rows.agg(
-            F.avg(target), F.avg(feature), _damped_slope(F.col(target), F.col(feature), 1.0)
-        ).first()
-        if mean_target is None:
+        """Learn from the rows that have both values; without any, predict ``default``."""
+        sums, (sum_rows, intercept, slope) = materialize_and_measure(
+            _sums(rows, F.col(feature), F.col(target), stages), F.count("*"), *_line(0.0)
+        )
+        if intercept is None:
             return cls(feature, default, 0.0)
-        model = cls(feature, mean_target - slope * mean_feature, slope)
+
+        sums, corrections = _less_line(sums, F.lit(intercept), F.lit(slope)), []
         for stage in stages:
-            correction = _fit_stage(model.predict(rows, "_so_far"), target, stage)
-            model = replace(model, corrections=(*model.corrections, (stage, correction)))
-        return model
+            groups = sums.groupBy(row_digest(stage.by).alias("_group"))
+            lines = join_side(materialize(groups.agg(*_line(stage.prior_rows))), sum_rows)
+            corrections.append((stage, lines))
+            sums = _less_line(_with_line(sums, stage, lines), F.col("_intercept"), F.col("_slope"))
+            sums = sums.drop(*lines.columns)
+        return cls(feature, intercept, slope, corrections)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the column ``output``, which is null only where the main feature is."""
-        rows = rows.withColumn(output, self.intercept + self.slope * F.col(self.feature))
-        for stage, correction in self.corrections:
-            tilt = F.col("_slope") * (stage.feature() - F.col("_centre"))
-            corrected = F.col(output) + F.zeroifnull(F.col("_level")) + F.zeroifnull(tilt)
-            joined = rows.join(correction, stage.group() == F.col("_group"), "left")
-            rows = joined.withColumn(output, corrected).drop(*correction.columns)
+        """Add the column ``output``, which is null only where the feature is."""
+        x = F.col(self.feature)
+        rows = rows.withColumn(output, self.intercept + self.slope * x)
+        for stage, lines in self.corrections:
+            corrected = F.col(output) + F.zeroifnull(F.col("_intercept") + F.col("_slope") * x)
+            rows = _with_line(rows, stage, lines).withColumn(output, corrected).drop(*lines.columns)
         return rows
 
 
-def _fit_stage(rows: DataFrame, target: str, stage: Stage) -> DataFrame:
-    error = F.col(target) - F.col("_so_far")
-    groups = rows.groupBy(*stage.by).agg(
-        (F.sum(error) / (F.count(error) + stage.prior_rows)).alias("_level"),
-        _damped_slope(error, stage.feature(), stage.prior_rows).alias("_slope"),
-        F.avg(stage.feature()).alias("_centre"),
+def _sums(rows: DataFrame, x: Column, y: Column, stages: Sequence[Stage]) -> DataFrame:
+    keys = sorted({name for stage in stages for name in stage.by})
+    pairs = rows.select(*keys, x.alias("x"), y.alias("y")).dropna(subset=["x", "y"])
+    terms = {"n": "1.0D", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}
+    return pairs.groupBy(*keys).agg(*[F.sum(F.expr(sql)).alias(name) for name, sql in terms.items()])
+
+
+def _line(prior_rows: float) -> list[Column]:
+    """Aggregates for a ridge fit, whose slope is 0 and not undefined if the feature is constant."""
+    n, x, y, xx, xy = map(F.sum, ["n", "x", "y", "xx", "xy"])
+    slope = (xy - x * y / n) / (xx - x * x / n + max(prior_rows, 1.0))
+    intercept = y / (n + prior_rows) - slope * x / n
+    return [intercept.alias("_intercept"), slope.alias("_slope")]
+
+
+def _less_line(sums: DataFrame, intercept: Column, slope: Column) -> DataFrame:
+    """The sums of what is left of the target once a line is taken off it."""
+    n, x, y, xx, xy = map(F.col, ["n", "x", "y", "xx", "xy"])
+    return sums.withColumns(
+        {"y": y - intercept * n - slope * x, "xy": xy - intercept * x - slope * xx}
     )
-    return measured_join_side(groups.withColumn("_group", stage.group()).drop(*stage.by))
 
 
-def _damped_slope(target: Column, feature: Column, damping: float) -> Column:
-    """The ridge estimate, which is 0 rather than undefined where the feature doesn't vary."""
-    return F.regr_sxy(target, feature) / (F.regr_sxx(target, feature) + damping)
+def _with_line(rows: DataFrame, stage: Stage, lines: DataFrame) -> DataFrame:
+    return rows.join(lines, row_digest(stage.by) == F.col("_group"), "left")

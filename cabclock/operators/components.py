@@ -4,53 +4,44 @@ After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 grows with the logarithm of a component's size, not with its length.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabclock.operators.joins import join_side
-from cabclock.sources.scratch import materialize
+from cabclock.sources.scratch import materialize_and_measure
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """For undirected links ``(a, b)``, give each ``node`` the lowest one it reaches, its ``root``.
 
-    The roots themselves get no row.
+    Nodes are whole numbers. The roots themselves get no row.
     """
     high, low = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     links = links.where(F.col("a") != F.col("b")).select(high, low)
+    # A pass only lowers the ends of links or merges links, so equal totals mean no change.
+    totals = [F.count("*"), F.sum(F.col("high").cast("decimal(20)") + F.col("low"))]
+    before = None
     while True:
-        links = materialize(links.distinct())
-        nodes, unsettled = _progress(links)
-        if not unsettled:
+        links, now = materialize_and_measure(links.distinct(), *totals)
+        if now == before:
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        links = _gather_lower_neighbours(_lower_higher_neighbours(links, nodes), nodes)
+        link_count, before = now[0], now
+        links = _small_star(_large_star(links, link_count), link_count)
 
 
-def _lower_higher_neighbours(links: DataFrame, nodes: int) -> DataFrame:
+def _large_star(links: DataFrame, link_count: int) -> DataFrame:
     """Each node hands its higher neighbours on to its lowest one."""
-    lowest = join_side(_lowest_neighbours(links).withColumnRenamed("high", "low"), nodes)
+    lowest = join_side(_lowest_neighbours(links).withColumnRenamed("high", "low"), link_count)
     handed_on = links.join(lowest, "low", "left")
     return handed_on.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _gather_lower_neighbours(links: DataFrame, nodes: int) -> DataFrame:
+def _small_star(links: DataFrame, link_count: int) -> DataFrame:
     """Each node keeps the link to its lowest neighbour and ties its other lower ones to that."""
-    gathered = links.join(join_side(_lowest_neighbours(links), nodes), "high")
+    gathered = links.join(join_side(_lowest_neighbours(links), link_count), "high")
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return gathered.select(high.alias("high"), F.col("lowest").alias("low"))
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
-def _progress(links: DataFrame) -> tuple[int, int]:
-    """The number of nodes, and of those that are neither a star's centre nor one of its tips."""
-
-    def end(node: str, leads_down: bool) -> Column:
-        return F.struct(F.col(node).alias("node"), F.lit(leads_down).alias("leads_down"))
-
-    ends = links.select(F.inline(F.array(end("high", True), end("low", False))))
-    unsettled = F.bool_or("leads_down") & (F.count("*") > 1)
-    nodes = ends.groupBy("node").agg(unsettled.alias("unsettled"))
-    return tuple(nodes.agg(F.count("*"), F.count_if("unsettled")).first())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabclock.sources.scratch import materialize
+from cabclock.sources.scratch import materialize_and_measure
 
 # With a handful of fixed-width columns, this many rows take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
@@ -20,5 +20,5 @@ def measured_join_side(rows: DataFrame) -> DataFrame:
     Left to itself, Spark learns that an aggregate is small only after it has shuffled the large
     side of the join as well.
     """
-    rows = materialize(rows)
-    return join_side(rows, rows.count())
+    rows, (row_count,) = materialize_and_measure(rows, F.count("*"))
+    return join_side(rows, row_count)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabclock.errors import NotConvergedError
-from cabclock.operators.inputs import cached
+from cabclock.sources.scratch import materialize
 
 Point = tuple[float, ...]
 
@@ -40,6 +40,7 @@ def fit_clusters(
     if point_count == 0:
         return []
     sample = points.sample(min(1.0, _STARTING_SAMPLE / point_count), seed)
+    sample = materialize(sample.hint("rebalance"))
     centres = _starting_centres(sample, k, tolerance, range(seed, seed + starts))
     for _ in range(_MAX_PASSES):
         centres = sorted(centres)
@@ -73,8 +74,7 @@ def _starting_centres(sample: DataFrame, k: int, tolerance: float, seeds: range)
     if k == 1:
         return [tuple(sample.first())]
     features = sample.select(array_to_vector(F.array(*sample.columns)).alias("features"))
-    with cached(features):
-        fits = [KMeans(k=k, tol=tolerance / 2, maxIter=50, seed=s).fit(features) for s in seeds]
+    fits = [KMeans(k=k, tol=tolerance / 2, maxIter=50, seed=s).fit(features) for s in seeds]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return [tuple(centre.tolist()) for centre in best.clusterCenters()]
 

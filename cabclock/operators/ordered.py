@@ -6,7 +6,7 @@ others, such as the sum so far or the row just before it, comes from one summary
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -84,6 +84,7 @@ class OrderedBlocks:
 
     _rows: DataFrame
     _order: Sequence[str]
+    _block_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedBlocks":
@@ -95,20 +96,23 @@ class OrderedBlocks:
             {_GROUP: F.struct(*keys) if keys else F.lit(0), _BLOCK: F.spark_partition_id()}
         )
         # The ranges come from a sample, so they are written down for all readers to agree on.
-        return cls(materialize(blocks), order)
+        blocks = materialize(blocks)
+        return cls(blocks, order, _block_count=len(blocks.inputFiles()))
 
     def with_columns(self, **functions: BlockFunction) -> "OrderedBlocks":
         """Add one new column for each function."""
         in_block = Window.partitionBy(_GROUP, _BLOCK).orderBy(*self._order)
+        # One task per block; hashing would give some tasks several and others none.
+        blocks = self._rows.repartitionById(self._block_count, _BLOCK)
         inherited = F.broadcast(self._inherited(functions))
-        rows = self._rows.join(inherited, [_GROUP, _BLOCK], "left").withColumns(
+        rows = blocks.join(inherited, [_GROUP, _BLOCK], "left").withColumns(
             {name: function.finish(F.col(name), in_block) for name, function in functions.items()}
         )
-        return OrderedBlocks(rows, self._order)
+        return replace(self, _rows=rows)
 
     def where(self, condition: Column) -> "OrderedBlocks":
         """Keep some rows, in their blocks, for further functions to run over them alone."""
-        return OrderedBlocks(materialize(self._rows.where(condition)), self._order)
+        return replace(self, _rows=materialize(self._rows.where(condition)))
 
     def rows(self) -> DataFrame:
         return self._rows.drop(_GROUP, _BLOCK)

@@ -1,9 +1,10 @@
 """Long-run visit shares of a random walk on a weighted graph (PageRank).
 
-The walk is solved for *arrivals*, the visits that come from another node or from a jump; stays
+The walk is solved for *arrivals*, the visits that come from another node or from a jump. Stays
 within a node are added at the end in closed form, which spares most iterations::
 
-    arrivals = jump + sum over incoming moves of (arrivals at the source * share of the move)
+    arrivals = jump + inflow
+    inflow = sum over incoming moves of (arrivals at the source * share of the move)
 
 Once a step changes no node's arrivals by more than ``e * jump``, each is within a factor
 ``1 ± e`` of the solution, so the accuracy is proven for the faintest node too.
@@ -13,65 +14,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabclock.errors import NotConvergedError
+from cabclock.functions.numbers import sum_or_zero
 from cabclock.operators.joins import join_side
-from cabclock.sources.scratch import materialize
+from cabclock.sources.scratch import materialize, materialize_and_measure
 
-_STEPS_PER_PASS = 5
-_MAX_PASSES = 200
+_MAX_STEPS = 1000
 
 
 def visit_shares(edges: DataFrame, follow: float = 0.85, accuracy: float = 0.001) -> DataFrame:
-    """``node`` and ``score`` for distinct edges ``(source, target, weight)``.
+    """``node`` and ``score`` for edges ``(source, target, weight)`` with positive weights.
 
     With probability ``follow`` the walk takes an edge in proportion to its weight; otherwise,
     and where no edge leads out, it jumps to any node. Scores sum to 1, each with a relative
     error below ``accuracy``.
     """
-    edges = materialize(edges)
-    nodes = materialize(_nodes(edges, follow))
-    node_count, jump = nodes.agg(F.count("*"), F.avg("jump_share")).first()
+    if not 0 <= follow < 1:
+        raise ValueError("The walk needs a chance to jump")
+    edges, (total_weight,) = materialize_and_measure(edges, F.sum("weight"))
+    nodes, (node_count,) = materialize_and_measure(_nodes(edges, follow), F.count("*"))
     if node_count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     moves = materialize(_moves(edges, nodes, node_count, follow))
 
-    # Scaling the scores to a sum of 1 can double the error.
-    tolerance = accuracy / (2 + accuracy)
-    state = nodes.withColumn("arrivals", F.lit(1.0))
-    for _ in range(_MAX_PASSES):
-        for _ in range(_STEPS_PER_PASS):
-            state = _step(moves, join_side(state.select("node", "arrivals"), node_count), jump)
-        state = materialize(state.join(join_side(nodes, node_count), "node"))
-        visits = F.col("arrivals") * F.col("stay")
-        change, next_jump, total = state.agg(
-            F.max("change"), F.avg(F.col("arrivals") * F.col("jump_share")), F.sum(visits)
-        ).first()
-        if change <= tolerance * jump:
-            return state.select("node", (visits / total).alias("score"))
-        jump = next_jump
+    # Arrivals average 1 throughout. The first guess spreads them as the edges' weights are spread.
+    state = nodes.withColumn("inflow", follow * node_count * F.col("incoming") / total_weight)
+    jump = 1 - follow
+    drift = F.col("inflow") - F.col("arrivals_before")
+    for _ in range(_MAX_STEPS):
+        arrivals = state.select("node", (F.col("inflow") + jump).alias("arrivals"))
+        state, (mean_inflow, *extreme_drifts) = materialize_and_measure(
+            _step(moves, join_side(arrivals, node_count)),
+            F.avg("inflow"),
+            F.min(drift),
+            F.max(drift),
+        )
+        jump = 1 - mean_inflow
+        # Scaling the scores to a sum of 1 can double the error.
+        if all(abs(value + jump) <= jump * accuracy / (2 + accuracy) for value in extreme_drifts):
+            return _scores(state.join(nodes, "node"), jump)
     raise NotConvergedError("The visit shares did not settle")
 
 
 def _nodes(edges: DataFrame, follow: float) -> DataFrame:
-    """Per node: outgoing weight, visits per arrival, and the share of stays that end in a jump."""
+    """Per node: the ``incoming`` and ``outgoing`` weight, and the visits in one ``stay``."""
 
-    def end(node: str, outgoing: Column) -> Column:
-        return F.struct(F.col(node).alias("node"), outgoing.alias("outgoing"))
+    def end(node: str, leaves: bool) -> Column:
+        return F.struct(F.col(node).alias("node"), F.lit(leaves).alias("leaves"))
 
-    ends = edges.select(
-        F.inline(F.array(end("source", F.col("weight")), end("target", F.lit(0)))),
-        (F.col("source") == F.col("target")).alias("is_loop"),
-    )
-    outgoing = F.sum("outgoing")
-
-    def chance(edge_kind: Column) -> Column:
-        weight = F.sum(F.when(edge_kind, F.col("outgoing")))
-        return follow * F.zeroifnull(F.try_divide(weight, outgoing))
+    def weight_where(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("weight")))
 
-    stay = 1 / (1 - chance(F.col("is_loop")))
+    ends = edges.select("*", F.inline(F.array(end("source", True), end("target", False))))
+    leaves = F.col("leaves")
+    looping = weight_where(leaves & (F.col("source") == F.col("target")))
+    chance_to_stay = follow * F.zeroifnull(F.try_divide(looping, weight_where(leaves)))
     return ends.groupBy("node").agg(
-        outgoing.alias("outgoing"),
-        stay.alias("stay"),
-        (1 - stay * chance(~F.col("is_loop"))).alias("jump_share"),
+        weight_where(~leaves).alias("incoming"),
+        weight_where(leaves).alias("outgoing"),
+        (1 / (1 - chance_to_stay)).alias("stay"),
     )
 
 
@@ -88,10 +88,16 @@ def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, follow: float) -
     return moves.select("node", "target", share.alias("share")).unionByName(idle)
 
 
-def _step(moves: DataFrame, state: DataFrame, jump: float) -> DataFrame:
-    arrivals = F.sum(F.col("arrivals") * F.col("share")) + jump
-    before = F.sum(F.when(F.col("node") == F.col("target"), F.col("arrivals")))
-    stepped = moves.join(state, "node").groupBy("target")
-    return stepped.agg(
-        arrivals.alias("arrivals"), F.abs(arrivals - before).alias("change")
+def _step(moves: DataFrame, arrivals: DataFrame) -> DataFrame:
+    is_idle = F.col("node") == F.col("target")
+    by_target = moves.join(arrivals, "node").groupBy("target")
+    return by_target.agg(
+        F.sum(F.col("arrivals") * F.col("share")).alias("inflow"),
+        F.sum(F.when(is_idle, F.col("arrivals"))).alias("arrivals_before"),
     ).withColumnRenamed("target", "node")
+
+
+def _scores(state: DataFrame, jump: float) -> DataFrame:
+    visits = state.select("node", ((F.col("inflow") + jump) * F.col("stay")).alias("visits"))
+    total = visits.agg(F.sum("visits")).scalar()
+    return visits.select("node", (F.col("visits") / total).alias("score"))

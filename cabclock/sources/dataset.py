@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabclock.schema import RECEIVED_TRIP_SCHEMA
-from cabclock.sources.filesystem import FileSystem
+from cabclock.sources.filesystem import ANY_FILE_AGE, streamable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,8 +25,5 @@ def stream_trips(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` splits a large backlog.
     """
-    if FileSystem(spark, path).is_file(path):
-        # The file source takes folders and globs, so a lone file is named by a glob.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(RECEIVED_TRIP_SCHEMA).options(**options).parquet(path)
+    reader = spark.readStream.schema(RECEIVED_TRIP_SCHEMA).options(**(ANY_FILE_AGE | options))
+    return reader.parquet(streamable(spark, path))

@@ -2,6 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+# By default a file stream silently skips files that are a week older than the newest it has
+# seen, which is what a backlog looks like when it is moved in with its time stamps.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class FileSystem:
     """The file system that holds ``path``, opened with the session's settings."""
@@ -66,5 +70,13 @@ class OwnFolder:
         self._hadoop.deleteOnExit(self._hadoop_path)
 
 
+def streamable(spark: SparkSession, path: str) -> str:
+    """The path in a form that Spark's file stream takes: a lone file is named by a glob."""
+    if not FileSystem(spark, path).is_file(path):
+        return path
+    folder, slash, name = _literal(path).rpartition("/")
+    return f"{folder}{slash}{{{name}}}"
+
+
 def _literal(path: str) -> str:
     return "".join(f"\\{char}" if char in "*?[]{}\\" else char for char in path)

@@ -62,7 +62,7 @@ class ResultStore(ABC):
             "trip_count",
         )
         # A run has at most 25 rows. As a single file, it appears whole or not at all.
-        return run_id, rows.to(STORED_COUNT_SCHEMA).repartition(1)
+        return run_id, rows.to(STORED_COUNT_SCHEMA).coalesce(1)
 
 
 class FolderStore(ResultStore):

@@ -4,11 +4,13 @@ They outlive any executor, and are removed when the application that wrote them
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cabclock.sources.filesystem import FileSystem
 from cabclock.sources.versioned import VersionedTable
@@ -19,6 +21,17 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_session_folder(spark, _shared_root(spark))}/{uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder that is removed when the block ends."""
+    path = scratch_path(spark)
+    folder = FileSystem(spark, path).new_folder(path)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def scratch_table(spark: SparkSession) -> VersionedTable:
     """A new, empty table for output that is only needed while the application runs."""
     return VersionedTable(spark, scratch_path(spark))
@@ -36,6 +49,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize``, with the values of aggregates that are taken during the same pass."""
+    seen = Observation()
+    named = [aggregate.alias(str(place)) for place, aggregate in enumerate(aggregates)]
+    rows = materialize(rows.observe(seen, *named))
+    values = seen.get
+    return rows, [values[str(place)] for place in range(len(aggregates))]
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
