@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cabclock.schema import RECEIVED_TRIP_SCHEMA, TRIP_FIELDS
@@ -22,6 +23,11 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def on_data(*names: str) -> pytest.MarkDecorator:
+    """Run a test once with each of these folders as its ``data_dir``."""
+    return pytest.mark.parametrize("data_dir", names, indirect=True)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
@@ -88,20 +94,37 @@ def counts_of(frame: DataFrame) -> dict:
     return dict(pairs)
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it was run, after adaptive changes."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def duckdb_on(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the tables of a data folder."""
+    """An in-process DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir) / f"{name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    return duckdb_on(data_dir).execute(sql).fetchall()
+
+
+def has_position(end: str) -> str:
+    """SQL for a valid ``pickup`` or ``dropoff`` position."""
+    x, y = f"{end}_longitude", f"{end}_latitude"
+    return f"abs({x}) <= 180 AND {x} <> 0 AND abs({y}) <= 90 AND {y} <> 0"
+
+
+def cell_of(end: str, grid: int = 100) -> str:
+    """SQL for the two numbers of a ``pickup`` or ``dropoff`` cell."""
+    return f"floor({end}_longitude * {grid})::INT, floor({end}_latitude * {grid})::INT"
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order; doubles may differ by rounding."""
     result = duckdb_on(data_dir).execute(sql)
