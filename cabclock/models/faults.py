@@ -88,7 +88,9 @@ def _with_measures(trips: DataFrame) -> DataFrame:
 
 
 def _with_signals(measured: DataFrame) -> DataFrame:
-    rows = measured
+    # This merges no partitions. It splits the generated code, which in one piece is too long for
+    # the JIT compiler and runs several times slower.
+    rows = measured.coalesce(2**31 - 1)
     for signal, (target, feature, stages) in _EXPECTATIONS.items():
         model = StagedRegression.fit(measured.where("plausible"), target, feature, stages)
         rows = model.predict(rows, signal).withColumn(signal, F.col(target) - F.col(signal))
@@ -120,9 +122,6 @@ def _with_scale(signalled: DataFrame) -> DataFrame:
     )
     own = scales.where(F.col("is_known") & ~F.col("is_overall"))
     overall = scales.where("is_overall").select("scale").scalar()
-    # This merges no partitions. It splits the generated code, which in one piece is too long for
-    # the JIT compiler and runs several times slower.
-    signalled = signalled.coalesce(2**31 - 1)
     scaled = signalled.join(own, F.col("ratecodeid").eqNullSafe(F.col("tariff")), "left")
     return scaled.withColumn("scale", F.coalesce("scale", overall))
 
