@@ -1,8 +1,9 @@
 """Forecast pickups per clock hour, for the whole city and for each map cell.
 
 The city's forecast is the usual total of the weekday, times a trend, times the hour's share of the
-day. A cell's forecast is its share of the city's. The trips are read once; all learning is done on
-their counts.
+day. A cell's forecast is its share of the city's. Trend and shares are learned from ordinary days
+only, so that a storm, a festival or a flood of copies is not expected to come back. The trips are
+read once; all learning is done on their counts.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from cabclock.functions.numbers import clamp
 from cabclock.operators.joins import join_side
 from cabclock.sources.scratch import materialize
 
-# A day is left out of the trend if it is off by this share of its weekday's median, plus noise.
+# A day is unusual if it is off its weekday's median by more than this share, noise aside.
 _UNUSUAL_SHARE = 0.2
 _TREND_LIMITS = (0.5, 2.0)
 # With this many trips, a weekday's own shape weighs as much as that of all days of its kind.
@@ -54,16 +55,20 @@ class Horizon:
 
 def forecast_city(trips: DataFrame, horizon: Horizon) -> DataFrame:
     """``predicted_count`` next to ``actual_count`` for every hour of the horizon."""
-    return _city_forecast(_counts(trips, horizon), horizon)
+    hours = _calendar(_counts(trips, horizon), horizon)
+    return _city_forecast(hours, horizon).select(
+        "hour_start", F.col("trips").alias("actual_count"), "predicted_count"
+    )
 
 
 def forecast_cells(trips: DataFrame, horizon: Horizon) -> DataFrame:
     """Like ``forecast_city``, for each cell that had a pickup before the cutoff."""
     counts = materialize(_counts(trips.where(PICKUP.has_position()), horizon, *PICKUP.cell()))
-    city = _city_forecast(counts, horizon).select(
-        "hour_start", traffic_slot(F.col("hour_start")).alias("slot"), "predicted_count"
-    )
-    shares = _cell_shares(counts.where(horizon.is_past()))
+    hours = _calendar(counts, horizon)
+    past_hours = hours.where(horizon.is_past()).select("hour_start", "slot", "is_ordinary")
+    shares = _cell_shares(counts.join(join_side(past_hours, horizon.hour_count), "hour_start"))
+
+    city = _city_forecast(hours, horizon).select("hour_start", "slot", "predicted_count")
     predicted = shares.join(join_side(city, horizon.hour_count), "slot")
     return predicted.join(counts.where(~horizon.is_past()), [*CELL, "hour_start"], "left").select(
         *CELL,
@@ -79,50 +84,53 @@ def _counts(trips: DataFrame, horizon: Horizon, *keys: Column) -> DataFrame:
     return trips.where(within).groupBy(*keys, hour_start).agg(F.count("*").alias("trips"))
 
 
-def _city_forecast(counts: DataFrame, horizon: Horizon) -> DataFrame:
-    """Works on one row per hour of the horizon. ``known`` is null from the cutoff on."""
-    time = F.col("hour_start")
-    hours = _all_hours(counts, horizon).withColumns(
+def _calendar(counts: DataFrame, horizon: Horizon) -> DataFrame:
+    """One row for every hour of the horizon, with its ``trips`` and what is known of its day.
+
+    ``day_total`` and ``is_ordinary`` are null from the cutoff on.
+    """
+    time, total, usual = F.col("hour_start"), F.col("day_total"), F.col("usual")
+    zeros = counts.sparkSession.range(0, horizon.hour_count, numPartitions=1).select(
+        clock_hour(F.lit(horizon.start), F.col("id")).alias("hour_start"), F.lit(0).alias("trips")
+    )
+    filled = counts.select(zeros.columns).unionByName(zeros).groupBy("hour_start")
+    hours = filled.agg(F.sum("trips").alias("trips")).withColumns(
         {
-            "known": F.when(horizon.is_past(), F.col("trips")),
             "day": F.unix_date(time.cast("date")),
             "weekday": iso_weekday(time),
             "slot": traffic_slot(time),
         }
     )
+    known = F.when(horizon.is_past(), F.col("trips"))
+    leeway = _UNUSUAL_SHARE * usual + 2 * F.sqrt(usual)
+    return materialize(
+        hours.withColumn("day_total", F.sum(known).over(Window.partitionBy("weekday", "day")))
+        .withColumn("usual", F.median(total).over(Window.partitionBy("weekday")))
+        .withColumn("is_ordinary", F.abs(total - usual) <= leeway)
+    )
 
-    def known_in(*keys: Column | str) -> Column:
-        return F.sum("known").over(Window.partitionBy(*keys))
 
-    hours = materialize(
-        hours.withColumn("day_total", known_in("day")).withColumn(
-            "usual", F.median("day_total").over(Window.partitionBy("weekday"))
-        )
-    )
-    kind_of_day = F.col("slot") >= HOURS_PER_DAY
-    kind_shape = F.zeroifnull(F.try_divide(known_in("slot"), known_in(kind_of_day)))
-    shape = (known_in("weekday", "slot") + _SHAPE_PRIOR_TRIPS * kind_shape) / (
-        known_in("weekday") + _SHAPE_PRIOR_TRIPS
-    )
-    predicted = (F.col("usual") * _trend(hours) * shape).alias("predicted_count")
-    forecast = hours.select("hour_start", F.col("trips").alias("actual_count"), predicted)
-    return forecast.where(~horizon.is_past())
+def _city_forecast(hours: DataFrame, horizon: Horizon) -> DataFrame:
+    """The calendar's hours from the cutoff on, with ``predicted_count``."""
 
+    def trips_in(*keys: Column | str) -> Column:
+        ordinary = F.when(F.col("is_ordinary"), F.col("trips")).otherwise(0)
+        return F.sum(ordinary).over(Window.partitionBy(*keys))
 
-def _all_hours(counts: DataFrame, horizon: Horizon) -> DataFrame:
-    zeros = counts.sparkSession.range(0, horizon.hour_count, numPartitions=1).select(
-        clock_hour(F.lit(horizon.start), F.col("id")).alias("hour_start"), F.lit(0).alias("trips")
+    kind_of_day = F.col("slot") >= HOURS_PER_DAY
+    kind_shape = F.zeroifnull(F.try_divide(trips_in("slot"), trips_in(kind_of_day)))
+    shape = (trips_in("weekday", "slot") + _SHAPE_PRIOR_TRIPS * kind_shape) / (
+        trips_in("weekday") + _SHAPE_PRIOR_TRIPS
     )
-    both = counts.select("hour_start", "trips").unionByName(zeros)
-    return both.groupBy("hour_start").agg(F.sum("trips").alias("trips"))
+    forecast = hours.withColumn("predicted_count", F.col("usual") * _trend(hours) * shape)
+    return forecast.where(~horizon.is_past())
 
 
 def _trend(hours: DataFrame) -> Column:
     """The factor for each day, from a line through the ordinary days' ratios to the usual."""
-    total, usual, day = F.col("day_total"), F.col("usual"), F.col("day")
-    ordinary = hours.where(F.abs(total - usual) <= _UNUSUAL_SHARE * usual + 2 * F.sqrt(usual))
-    ratio = F.try_divide(total, usual)
-    intercept, slope = ordinary.agg(F.regr_intercept(ratio, day), F.regr_slope(ratio, day)).first()
+    ratio, day = F.try_divide("day_total", "usual"), F.col("day")
+    line = hours.where("is_ordinary").agg(F.regr_intercept(ratio, day), F.regr_slope(ratio, day))
+    intercept, slope = line.first()
     return F.lit(1.0) if slope is None else clamp(intercept + slope * day, *_TREND_LIMITS)
 
 
@@ -132,9 +140,8 @@ def _cell_shares(past: DataFrame) -> DataFrame:
     It starts as the cell's share of all pickups, and is corrected for the hour of day and then for
     the kind of day, each as far as the cell has trips to show for it.
     """
-    counts = past.groupBy(*CELL, traffic_slot(F.col("hour_start")).alias("slot")).agg(
-        F.sum("trips").alias("own")
-    )
+    ordinary = F.when(F.col("is_ordinary"), F.col("trips"))
+    counts = past.groupBy(*CELL, "slot").agg(F.sum(ordinary).alias("own"))
     # Both the city's totals and a cell's map have at most 48 entries.
     city = F.broadcast(counts.groupBy("slot").agg(F.sum("own").alias("city")))
     by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "own")))
@@ -152,7 +159,7 @@ def _cell_shares(past: DataFrame) -> DataFrame:
 
     cell = Window.partitionBy(*CELL)
     hour = Window.partitionBy(*CELL, F.col("slot") % HOURS_PER_DAY)
-    share = F.sum("own").over(cell) / F.sum("city").over(cell)
+    share = F.zeroifnull(F.try_divide(F.sum("own").over(cell), F.sum("city").over(cell)))
     share = corrected(share, F.sum("own").over(hour), F.sum("city").over(hour), _CELL_PRIOR_TRIPS)
     share = corrected(share, F.col("own"), F.col("city"), _CELL_SLOT_PRIOR_TRIPS)
     return slots.select(*CELL, "slot", share.alias("share"))

@@ -100,6 +100,17 @@ def test_forecasts_do_not_see_the_future(spark, data_dir, forecast):
     assert np.allclose(predictions(past), predictions(trips), rtol=1e-9, atol=0)
 
 
+@on_data("sf0.01")
+def test_a_flood_of_copies_is_not_expected_to_come_back(spark, data_dir):
+    trips, horizon = read_trips(spark, data_dir), forecasts.Horizon(START, CUTOFF, days=7)
+    flood = trip_table(spark, [trip("2024-02-05 03:00")] * 10_000)
+
+    def busiest(rows) -> float:
+        return forecasts.forecast_cells(rows, horizon).agg(F.max("predicted_count")).first()[0]
+
+    assert busiest(trips.unionByName(flood)) == pytest.approx(busiest(trips), rel=0.05)
+
+
 @on_data("sf0.001")
 @pytest.mark.parametrize("quote", [quotes.quote_durations, quotes.quote_fares])
 def test_quotes_do_not_see_how_a_trip_ended(spark, data_dir, quote):
