@@ -65,6 +65,13 @@ def compact(spark: SparkSession, store: str, store_format: StoreFormat = "parque
     upkeep.compact_store(open_store(spark, store, store_format))
 
 
+def folders(spark: SparkSession, table: str, superseded: bool = False) -> None:
+    """Print where a table's content lies, or the paths that its earlier contents left behind."""
+    opened = VersionedTable(spark, table)
+    for path in opened.superseded_paths() if superseded else [opened.current_folder()]:
+        print(path)
+
+
 def verify(
     spark: SparkSession, csv_path: str, store: str, store_format: StoreFormat = "parquet"
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """The CSV dialect of trip files, for whole files and for single lines held in a column."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
@@ -10,6 +12,9 @@ from cabclock.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_FIELDS, TRIP_SCHEMA
 # Unreadable fields become null, quotes follow RFC 4180, and a time without an offset is UTC.
 CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"', "timeZone": "UTC"}
 
+# No line holds a line break, so with that as the separator each line is a single field.
+UNSPLIT = {"sep": "\n", "quote": ""}
+
 _TIME_FIELDS = (PICKUP_TIME, DROPOFF_TIME)
 
 # Times are read as instants, because Spark nulls a zoneless time that carries an offset.
@@ -22,6 +27,9 @@ CSV_SCHEMA = StructType(
 
 _QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
 
+# Spaces, double quotes and byte-order marks, which may surround a column name.
+_NAME_PADDING = ' "\ufeff'
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but spaces or tabs."""
@@ -34,9 +42,10 @@ def field_count(line: Column) -> Column:
     return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
-def text_record(line: Column) -> Column:
+def text_record(line: Column, separator: str = ",") -> Column:
     """A struct of a line's 19 fields as unquoted text; absent and empty fields are null."""
-    return F.from_csv(line, ", ".join(f"{name} string" for name in TRIP_FIELDS), CSV_DIALECT)
+    schema = ", ".join(f"{name} string" for name in TRIP_FIELDS)
+    return F.from_csv(line, schema, CSV_DIALECT | {"sep": separator})
 
 
 def typed_record(line: Column) -> Column:
@@ -44,6 +53,20 @@ def typed_record(line: Column) -> Column:
     return F.from_csv(line, CSV_SCHEMA.toDDL(), CSV_DIALECT)
 
 
+def read_time(text: Column) -> Column:
+    """The UTC time that the file reader would make of one field's text."""
+    return utc_wall_clock(F.from_csv(text, "time timestamp_ltz", CSV_DIALECT | UNSPLIT)["time"])
+
+
+def column_name(text: Column) -> Column:
+    """A name from a header without its padding, in lower case.
+
+    Only ASCII letters are folded: ``lower`` would also turn the Kelvin sign into a k.
+    """
+    trimmed = F.btrim(text, F.lit(_NAME_PADDING))
+    return F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def trip_columns(record: str | None = None) -> list[Column]:
     """The columns of ``TRIP_SCHEMA`` from those of ``CSV_SCHEMA``, top-level or in a struct."""
     fields = {name: F.col(f"{record}.{name}" if record else name) for name in TRIP_FIELDS}

@@ -44,14 +44,14 @@ _LEAST_SPREADS = {
 # While spreads are learned, a signal is cut off at this many least spreads, so that the faults
 # among the plausible trips cannot widen them much.
 _LEARNING_LIMIT = 10
-# A tariff with fewer plausible trips is judged by the spreads of all tariffs together.
+# A tariff with fewer plausible trips is measured by the spreads of all tariffs together.
 _TRIPS_TO_KNOW_A_TARIFF = 30
 
 
 def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Every trip with its ``odd_score``, the signal behind it (``reason``) and ``is_suspect``.
 
-    A void is judged by the size of its amounts, like the trip that it reverses.
+    A void is measured by the size of its amounts, like the trip that it reverses.
     """
     scaled = _with_scale(_with_signals(_with_measures(trips)))
     departures = scaled.withColumns({signal: _departure(signal) for signal in _LEAST_SPREADS})

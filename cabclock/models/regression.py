@@ -44,7 +44,7 @@ class StagedRegression:
     ) -> "StagedRegression":
         """Learn from the rows that have both values; without any, predict ``default``."""
         sums, (sum_rows, intercept, slope) = materialize_and_measure(
-            _sums(rows, F.col(feature), F.col(target), stages), F.count("*"), *_line(0.0)
+            _sums(rows, feature, target, stages), F.count("*"), *_line(0.0)
         )
         if intercept is None:
             return cls(feature, default, 0.0)
@@ -68,11 +68,12 @@ class StagedRegression:
         return rows
 
 
-def _sums(rows: DataFrame, x: Column, y: Column, stages: Sequence[Stage]) -> DataFrame:
+def _sums(rows: DataFrame, feature: str, target: str, stages: Sequence[Stage]) -> DataFrame:
     keys = sorted({name for stage in stages for name in stage.by})
-    pairs = rows.select(*keys, x.alias("x"), y.alias("y")).dropna(subset=["x", "y"])
-    terms = {"n": "1.0D", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}
-    return pairs.groupBy(*keys).agg(*[F.sum(F.expr(sql)).alias(name) for name, sql in terms.items()])
+    pairs = rows.dropna(subset=[feature, target])
+    x, y = F.col(feature), F.col(target)
+    terms = {"n": F.lit(1.0), "x": x, "y": y, "xx": x * x, "xy": x * y}
+    return pairs.groupBy(*keys).agg(*[F.sum(term).alias(name) for name, term in terms.items()])
 
 
 def _line(prior_rows: float) -> list[Column]:

@@ -35,12 +35,12 @@ def split_valid_trips(
 
     Returns what the two tables then hold, counted by pickup hour and verdict.
     """
-    judged = with_verdict(trips)
-    valid.replace(judged.where(F.col("verdict") == VALID).drop("verdict"))
-    quarantine.replace(judged.where(F.col("verdict") != VALID))
+    checked = with_verdict(trips)
+    valid.replace(checked.where(F.col("verdict") == VALID).drop("verdict"))
+    quarantine.replace(checked.where(F.col("verdict") != VALID))
 
     passed = valid.read(trips.schema).withColumn("verdict", F.lit(VALID))
-    written = with_pickup_hour(passed.unionByName(quarantine.read(judged.schema)))
+    written = with_pickup_hour(passed.unionByName(quarantine.read(checked.schema)))
     return written.groupBy("pickup_hour", "verdict").agg(F.count("*").alias("trip_count"))
 
 

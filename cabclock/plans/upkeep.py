@@ -1,5 +1,7 @@
 """Jobs that look after a result store."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabclock.operators.hourly import hourly_counts
@@ -8,6 +10,8 @@ from cabclock.results.serving import newest_per_hour
 from cabclock.sources.result_store import FolderStore, ResultStore
 from cabclock.sources.trip_csv import read_trip_csv
 
+_log = logging.getLogger(__name__)
+
 
 def compact_store(store: FolderStore) -> None:
     """Keep only the newest row of each hour, unchanged.
@@ -17,7 +21,11 @@ def compact_store(store: FolderStore) -> None:
     """
     if not isinstance(store, FolderStore):
         raise TypeError("Only a folder store can be compacted safely")
-    store.replace_rows(newest_per_hour(store.read()))
+    stored = store.read()
+    if stored.isEmpty():
+        _log.warning("%s holds nothing to compact", store.table.path)
+    else:
+        store.replace_rows(newest_per_hour(stored))
 
 
 def verify_store(spark: SparkSession, input_path: str, store: ResultStore) -> DataFrame:

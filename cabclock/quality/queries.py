@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabclock.quality import deliveries, fares, files
+from cabclock.quality import corrections, deliveries, fares, files, layouts
 from cabclock.sources.dataset import read_table, read_trips
 
 
@@ -18,6 +18,17 @@ def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.check_headers(listed, read_table(spark, data_dir, "trip_lines"))
 
 
+def hourly_counts_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly counts with each file read as its header says, next to those by position."""
+    return layouts.hourly_counts_by_header(read_table(spark, data_dir, "trip_lines"))
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that each corrected file keeps, adds and drops against the one it replaces."""
+    listed = read_table(spark, data_dir, "trip_files")
+    return corrections.changed_lines(listed, read_table(spark, data_dir, "trip_lines"))
+
+
 def profile_csv_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each trip field is missing, and how often the reader turns it into null."""
     return files.profile_fields(read_table(spark, data_dir, "trip_lines"))

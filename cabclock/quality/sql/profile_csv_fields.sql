@@ -8,7 +8,7 @@ WITH split AS (
 ), texts AS (
     SELECT field_no, fields[field_no] AS text
     FROM (SELECT fields, unnest(range(1, 20)) AS field_no FROM split)
-), judged AS (
+), checked AS (
     SELECT field_no, text IS NULL AS is_missing, text IS NOT NULL AND CASE
         WHEN field_no IN (1, 4, 8, 12)
             THEN regexp_full_match(text, '[+-]?[0-9]+') AND try_cast(text AS INTEGER) IS NOT NULL
@@ -31,5 +31,5 @@ SELECT field_no::INTEGER AS field_no, field_name,
     count(*) FILTER (is_missing) AS missing_count,
     count(*) FILTER (NOT is_missing AND NOT is_readable) AS unreadable_count,
     count(*) FILTER (is_readable) AS readable_count
-FROM named LEFT JOIN judged USING (field_no)
+FROM named LEFT JOIN checked USING (field_no)
 GROUP BY ALL

@@ -9,5 +9,6 @@ SELECT request_id, asked.pickup_hour,
         ELSE 'ok' END AS status,
     run_id, trip_count, (epoch_us(requested_at) - epoch_us(stored_at)) / 1e6 AS age_seconds
 FROM asked
-LEFT JOIN stored_counts AS kept ON asked.pickup_hour = kept.pickup_hour AND stored_at <= requested_at
+LEFT JOIN stored_counts AS kept
+    ON asked.pickup_hour = kept.pickup_hour AND stored_at <= requested_at
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY stored_at DESC, storage_id DESC) = 1

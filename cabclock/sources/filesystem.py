@@ -25,7 +25,7 @@ class FileSystem:
         """The names in a folder that match a glob pattern; none if there is no such folder."""
         if not self._hadoop.isDirectory(self._path(folder)):
             return []
-        found = self._hadoop.globStatus(self._path(f"{_literal(folder)}/{pattern}"))
+        found = self._hadoop.globStatus(self._path(f"{without_glob(folder)}/{pattern}"))
         return [status.getPath().getName() for status in found]
 
     def read_text(self, path: str) -> str:
@@ -74,9 +74,10 @@ def streamable(spark: SparkSession, path: str) -> str:
     """The path in a form that Spark's file stream takes: a lone file is named by a glob."""
     if not FileSystem(spark, path).is_file(path):
         return path
-    folder, slash, name = _literal(path).rpartition("/")
+    folder, slash, name = without_glob(path).rpartition("/")
     return f"{folder}{slash}{{{name}}}"
 
 
-def _literal(path: str) -> str:
+def without_glob(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path as a pattern."""
     return "".join(f"\\{char}" if char in "*?[]{}\\" else char for char in path)

@@ -62,7 +62,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if spark.sparkContext.master.startswith("local"):
         return Path(tempfile.gettempdir()).as_uri()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabclock.errors import WriteConflictError
-from cabclock.sources.filesystem import FileSystem, OwnFolder
+from cabclock.sources.filesystem import FileSystem, OwnFolder, without_glob
 
 _COMMIT = "_COMMIT"
 _VERSIONS = "v[0-9]*-*"
@@ -30,7 +30,7 @@ class VersionedTable:
     """One writer at a time may use a table, next to any number of readers.
 
     Of the versions that this object wrote, it keeps the newest ``keep`` for readers still at
-    work and removes the others. Versions that it found are left to the storage's expiry rules.
+    work and removes the others. Versions that it found stay; see ``superseded_paths``.
     """
 
     def __init__(
@@ -49,15 +49,22 @@ class VersionedTable:
         """Where the present content lies, for tools that read plain folders."""
         return self._folder(self._current_version())
 
+    def superseded_paths(self) -> list[str]:
+        """What earlier contents left in the folder. It can go once their readers have finished."""
+        version = self._current_version()
+        if version is None:
+            return []
+        older = [name for name in self._files.names_in(self.path, _VERSIONS) if name < version]
+        unversioned = self._files.names_in(self.path, "part-*")
+        return [f"{self.path}/{name}" for name in sorted(unversioned + older)]
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The present content. Given a schema, a table that was never written is empty."""
-        reader = self.spark.read.format(self._format)
-        if schema is None:
-            return reader.load(self.current_folder())
-        if not self._files.exists(self.path):
+        if schema is not None and not self._files.exists(self.path):
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(nulls).limit(0)
-        return reader.schema(schema).load(self.current_folder())
+        folder = without_glob(self.current_folder())
+        return self.spark.read.load(folder, self._format, schema, mode="FAILFAST")
 
     def note(self) -> dict[str, Any]:
         """What the last replacement recorded together with its rows."""

@@ -11,7 +11,7 @@ from cabclock.streaming.runtime import StreamSettings, append_to_table
 ACCEPTED = "accepted"
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Add to each ``line`` its parsed ``trip`` and a verdict: field_count, bad_time or accepted."""
     # Filters are not pushed through a generator; otherwise each would parse the line again.
     parsed = lines.withColumn("trip", F.explode(F.array(typed_record(F.col("line")))))
@@ -31,9 +31,9 @@ def ingest_lines(
 
     Accepted trips are stored typed; other lines keep their text and get their verdict.
     """
-    judged = judge_lines(lines)
-    accepted = judged.where(F.col("verdict") == ACCEPTED).select("file_id", *trip_columns("trip"))
-    refused = judged.where(F.col("verdict") != ACCEPTED).select("file_id", "line", "verdict")
+    checked = check_lines(lines)
+    accepted = checked.where(F.col("verdict") == ACCEPTED).select("file_id", *trip_columns("trip"))
+    refused = checked.where(F.col("verdict") != ACCEPTED).select("file_id", "line", "verdict")
     return [
         append_to_table(accepted, trips_path, settings, "trips"),
         append_to_table(refused, quarantine_path, settings, "quarantine"),

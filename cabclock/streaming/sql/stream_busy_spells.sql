@@ -8,7 +8,8 @@ WITH pickups AS (
         AND abs(pickup_latitude) <= 90 AND pickup_latitude <> 0
     GROUP BY ALL
 ), gaps AS (
-    SELECT *, picked_up - lag(picked_up) OVER (PARTITION BY cell_x, cell_y ORDER BY picked_up) AS gap
+    SELECT *,
+        picked_up - lag(picked_up) OVER (PARTITION BY cell_x, cell_y ORDER BY picked_up) AS gap
     FROM pickups
 ), spells AS (
     SELECT *, count(*) FILTER (gap > INTERVAL 15 MINUTE)

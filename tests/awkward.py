@@ -46,7 +46,7 @@ _ODD_TEXTS = {
 }
 _ODD_HEADERS = [
     HEADER.upper(),
-    "﻿" + HEADER,
+    "\ufeff" + HEADER,
     ", ".join(f'"{name}"' for name in TRIP_FIELDS),
     ",".join(reversed(TRIP_FIELDS)),
     ",".join([*TRIP_FIELDS[:-1], TRIP_FIELDS[0]]),
@@ -168,7 +168,8 @@ def _lines(draw: random.Random, files: int) -> list[dict]:
         body = [_line(draw) for _ in range(400 if file_id == 3 else 40)]
         blanks = ["", " \t"][: file_id % 3]
         text = {1: blanks, 2: [*blanks, header, ""]}.get(file_id, [*blanks, header, *body])
-        rows += [{"file_id": file_id, "line_no": no, "line": line} for no, line in enumerate(text, 1)]
+        for line_no, line in enumerate(text, 1):
+            rows.append({"file_id": file_id, "line_no": line_no, "line": line})
     return rows
 
 

@@ -114,6 +114,12 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return duckdb_on(data_dir).execute(sql).fetchall()
 
 
+def file_texts(data_dir: str) -> dict[int, list[str]]:
+    """The lines of each delivered file, in order."""
+    by_file = "SELECT file_id, list(line ORDER BY line_no) FROM trip_lines GROUP BY file_id"
+    return dict(sql_rows(data_dir, by_file))
+
+
 def has_position(end: str) -> str:
     """SQL for a valid ``pickup`` or ``dropoff`` position."""
     x, y = f"{end}_longitude", f"{end}_latitude"
@@ -126,7 +132,7 @@ def cell_of(end: str, grid: int = 100) -> str:
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns, types and rows, in any order; doubles may differ by rounding."""
+    """The same columns, types and rows, in any order; doubles may differ in their last digits."""
     result = duckdb_on(data_dir).execute(sql)
     columns = [(name, str(kind).lower()) for name, kind, *_ in result.description]
     assert frame.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in columns]

@@ -26,6 +26,8 @@ def test_count_then_serve(spark, run, tmp_path, capsys):
     assert capsys.readouterr().out == '{"pickup_hour":19,"trip_count":2}\n'
     assert run("verify @in.csv @store") == 0
     assert capsys.readouterr().out.count("same") == 2
+    assert run("folders @store") == 0
+    assert counts_of(spark.read.parquet(capsys.readouterr().out.strip())) == {19: 2, 7: 1}
 
 
 @pytest.mark.parametrize(

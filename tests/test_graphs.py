@@ -24,7 +24,7 @@ def exact_shares(edges: list[tuple], follow: float = 0.85) -> dict:
     return dict(zip(nodes, shares))
 
 
-def test_long_shuffled_chains_contract_to_their_lowest_node(spark):
+def test_long_shuffled_chains_collapse_to_their_lowest_node(spark):
     nodes = random.Random(5).sample(range(-(2**61), 2**61), 900)
     chains = [nodes[:700], nodes[700:898], nodes[898:]]
     links = [link for chain in chains for link in zip(chain, chain[1:])]
@@ -55,7 +55,8 @@ def test_regions_follow_corners_and_bends(spark):
 @pytest.mark.parametrize("max_broadcast_rows", [0, 100])
 def test_visit_shares_with_loops_traps_and_dead_ends(spark, monkeypatch, max_broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
-    edges = [(1, 1, 900), (1, 2, 5), (1, 3, 1), (2, 1, 3), (4, 4, 1), (5, 6, 1), (6, 5, 1), (7, 5, 2)]
+    edges = [(1, 1, 900), (1, 2, 5), (1, 3, 1), (2, 1, 3)]
+    edges += [(4, 4, 1), (5, 6, 1), (6, 5, 1), (7, 5, 2)]
     graph = spark.createDataFrame(edges, "source long, target long, weight long")
 
     found = dict(visit_shares(graph, follow=0.6).collect())

@@ -56,7 +56,7 @@ def test_only_the_nominal_form_of_a_real_time_is_parsed(spark):
 def test_local_hours_follow_the_offset_in_force(spark, set_option, session_zone, zone):
     set_option("spark.sql.session.timeZone", session_zone)
     days = map(at, ["2024-03-10", "2024-04-06", "2024-11-03", "1969-12-31"])
-    pickups = [day + step * timedelta(minutes=7, seconds=-0.5) for day in days for step in range(200)]
+    pickups = [day + no * timedelta(minutes=7, seconds=-0.5) for day in days for no in range(200)]
 
     counts = hourly_counts(trip_table(spark, map(trip, pickups)), zone=zone)
 

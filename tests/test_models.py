@@ -1,4 +1,4 @@
-"""The models are judged on trips that they never saw, against simple rules of thumb."""
+"""The models are measured on trips that they never saw, against simple rules of thumb."""
 
 import math
 from collections import Counter
@@ -27,7 +27,7 @@ def hours_from(start: str, count: int) -> list:
 
 @on_data("sf0.01", "sf0.1", "awkward", "empty")
 def test_the_city_forecast_beats_the_mean_of_each_hour(spark, data_dir):
-    counts = Counter(dict(sql_rows(data_dir, f"SELECT {CLOCK_HOUR}, count(*) FROM trips GROUP BY 1")))
+    counts = Counter(hour for (hour,) in sql_rows(data_dir, f"SELECT {CLOCK_HOUR} FROM trips"))
 
     found = sorted(queries.forecast_hourly_demand(spark, data_dir).collect())
 
@@ -43,7 +43,9 @@ def test_the_city_forecast_beats_the_mean_of_each_hour(spark, data_dir):
 @on_data("sf0.01", "sf0.1", "awkward", "empty")
 def test_the_cell_forecast_beats_the_mean_of_each_cell(spark, data_dir):
     located = f"{PICKUP_TIME} IS NOT NULL AND {has_position('pickup')}"
-    pickups = sql_rows(data_dir, f"SELECT {cell_of('pickup')}, {CLOCK_HOUR} FROM trips WHERE {located}")
+    pickups = sql_rows(
+        data_dir, f"SELECT {cell_of('pickup')}, {CLOCK_HOUR} FROM trips WHERE {located}"
+    )
     past = Counter(row[:2] for row in pickups if at("2024-01-01") <= row[2] < at("2024-03-25"))
     counts = Counter(pickups)
 

@@ -59,9 +59,9 @@ def test_functions_over_blocks_equal_plain_windows(rows, set_option, keys, block
 def test_a_single_group_is_shared_evenly_among_tasks(rows):
     summed = OrderedBlocks.of(rows, [], ["place"]).with_columns(n=ordered.running_sum(F.lit(1)))
 
-    tasks = summed.rows().groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.max("n"))
+    tasks = summed.rows().groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("n"))
 
-    assert max(task.size for task in tasks.collect()) < 1000 / 8 * 1.5
+    assert max(size for _, size, _ in tasks.collect()) < 1000 / 8 * 1.5
 
 
 def test_percentiles_are_exact(rows):

@@ -2,7 +2,12 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from cabclock.errors import InvalidHourError, NotFoundError
 from cabclock.plans.upkeep import compact_store
@@ -86,6 +91,15 @@ def test_a_location_selects_the_kind_of_store(spark, tmp_path):
     assert isinstance(open_store(spark, str(tmp_path)), FolderStore)
 
 
+def test_a_store_of_another_format_is_not_written_to(spark, store):
+    store.append(counts(spark, {7: 1}))
+
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        FolderStore(spark, store.table.path, "json").append(counts(spark, {8: 1}))
+
+    assert counts_of(store.read()) == {7: 1}
+
+
 def test_a_run_is_a_single_file(spark, store):
     store.append(counts(spark, dict.fromkeys(range(24), 1)).repartition(5))
 
@@ -97,7 +111,9 @@ def test_a_lookup_gives_the_first_stored_count(spark, store):
     store.append(counts(spark, {19: 3}), run_id=2)
     store.append(counts(spark, {19: 4}), run_id=2)
 
-    assert serving.lookup_hour(store, 19).collect() == [(19, 3, '{"pickup_hour":19,"trip_count":3}')]
+    found = serving.lookup_hour(store, 19).collect()
+
+    assert found == [(19, 3, '{"pickup_hour":19,"trip_count":3}')]
     assert rows_of(serving.counts_of_hour(store, 19)) == {(19, 7): 1, (19, 3): 1, (19, 4): 1}
 
 
@@ -169,6 +185,12 @@ def test_a_compaction_that_stops_midway_loses_nothing(spark, store, monkeypatch)
     assert rows_of(store.read()) == before
 
 
+def test_compaction_does_not_create_a_missing_store(store):
+    compact_store(store)
+
+    assert not Path(store.table.path).exists()
+
+
 def test_a_collection_is_not_compacted(spark):
     with pytest.raises(TypeError):
         compact_store(open_store(spark, COLLECTION_URI))

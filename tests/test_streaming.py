@@ -143,7 +143,7 @@ def test_runs_are_not_appended_below_a_stored_run(spark, trips, deliver, store,
         wait_for(counts.append_runs(trips, store, settings))
 
 
-def test_a_trip_counts_once_across_restarts_and_replays(trips, deliver, table, settings, stop_after):
+def test_copies_are_ignored_across_restarts(trips, deliver, table, settings, stop_after):
     def start():
         return counts.count_distinct_trips(trips, table, settings)
 
@@ -159,7 +159,7 @@ def test_a_trip_counts_once_across_restarts_and_replays(trips, deliver, table, s
 
 
 @pytest.mark.parametrize("waves", [1, 2])
-def test_a_table_refuses_a_stream_that_starts_over(trips, deliver, table, settings, tmp_path, waves):
+def test_a_stream_that_starts_over_is_refused(trips, deliver, table, settings, tmp_path, waves):
     for _ in range(waves):
         deliver("2024-01-15 07:00")
         wait_for(spells.track_spells(trips, table, settings))

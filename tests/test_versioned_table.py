@@ -39,6 +39,14 @@ def test_appends_go_to_the_present_content(spark, table):
     assert ids(table) == [5, 7]
 
 
+def test_a_path_is_never_taken_as_a_pattern(spark, tmp_path):
+    odd, other = (VersionedTable(spark, str(tmp_path / name)) for name in ("t [1]{a}*", "t 1a"))
+    other.replace(spark.range(5))
+    odd.replace(spark.range(1))
+
+    assert ids(odd) == [0]
+
+
 def test_a_failed_replacement_changes_nothing(spark, table):
     table.replace(spark.range(2), note={"step": 1})
 
@@ -69,6 +77,19 @@ def test_a_writer_removes_only_its_own_old_versions(spark, table):
     assert versions(table) == [1, 4, 5]
 
 
+def test_superseded_paths_are_the_earlier_contents_and_nothing_else(spark, table):
+    table.append(spark.range(1).coalesce(1))
+    assert table.superseded_paths() == []
+    (plain,) = Path(table.path).glob("*.parquet")
+    (plain.parent / "notes.txt").write_text("not the table's")
+
+    table.replace(spark.range(2))
+    first_version = table.current_folder()
+    table.replace(spark.range(3))
+
+    assert table.superseded_paths() == [str(plain), first_version]
+
+
 def test_a_reader_keeps_its_version_during_a_replacement(spark, table):
     table.replace(spark.range(2))
     opened = table.read()
