@@ -37,6 +37,11 @@ def utc_wall_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(_EPOCH))
 
 
+def utc_instant(time: Column) -> Column:
+    """The instant at which a UTC clock shows a time."""
+    return F.timestamp_seconds(_exact_seconds(time - moment(_EPOCH)))
+
+
 def parse_timestamp(text: Column) -> Column:
     """The time in a text of the nominal form; null for any other text or an impossible time."""
     return F.when(text.rlike(_NOMINAL_TIME), text.try_cast("timestamp_ntz"))
@@ -51,8 +56,7 @@ def hour_of_day(time: Column, zone: str | None = None) -> Column:
     """The hour from 0 to 23: as stored, or on the clocks of ``zone`` with the time taken as UTC."""
     if zone is not None:
         # ``convert_timezone`` says the same, but looks both zones up again for every row.
-        instant = F.timestamp_seconds(_exact_seconds(time - moment(_EPOCH)))
-        time = utc_wall_clock(F.from_utc_timestamp(instant, zone))
+        time = utc_wall_clock(F.from_utc_timestamp(utc_instant(time), zone))
     return F.hour(time)
 
 

@@ -10,7 +10,8 @@ from cabclock.functions.clock import utc_wall_clock
 from cabclock.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_FIELDS, TRIP_SCHEMA
 
 # Unreadable fields become null, quotes follow RFC 4180, and a time without an offset is UTC.
-CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"', "timeZone": "UTC"}
+# A line with more than maxColumns fields fails the job; the default is only 20,480.
+CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"', "timeZone": "UTC", "maxColumns": "250000"}
 
 # No line holds a line break, so with that as the separator each line is a single field.
 UNSPLIT = {"sep": "\n", "quote": ""}

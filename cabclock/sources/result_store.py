@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabclock.functions.clock import hour_slot, moment
+from cabclock.functions.clock import hour_slot, moment, utc_instant, utc_wall_clock
 from cabclock.schema import STORED_COUNT_SCHEMA
 from cabclock.sources.versioned import VersionedTable
 
@@ -88,6 +88,8 @@ class CollectionStore(ResultStore):
     atomic, so a reader may see part of a run.
     """
 
+    # Documents have no zoneless times, so stored_at is kept as an instant.
+    _FIELDS = "storage_id long, run_id long, stored_at timestamp, pickup_hour int, trip_count long"
     # Upserts by storage id, so that a retried task stores its documents once.
     _UPSERT = {"operationType": "replace", "upsertDocument": "true", "idFieldList": "storage_id"}
 
@@ -96,7 +98,8 @@ class CollectionStore(ResultStore):
         self._options = {"connection.uri": uri, **options}
 
     def read(self) -> DataFrame:
-        return self._spark.read.load(format="mongodb", schema=STORED_COUNT_SCHEMA, **self._options)
+        documents = self._spark.read.load(format="mongodb", schema=self._FIELDS, **self._options)
+        return documents.withColumn("stored_at", utc_wall_clock(F.col("stored_at")))
 
     def append_rows(self, rows: DataFrame) -> None:
         self._save(rows, "append")
@@ -111,7 +114,8 @@ class CollectionStore(ResultStore):
             rows.unpersist()
 
     def _save(self, rows: DataFrame, mode: str) -> None:
-        rows.write.save(format="mongodb", mode=mode, **(self._UPSERT | self._options))
+        documents = rows.withColumn("stored_at", utc_instant(F.col("stored_at")))
+        documents.write.save(format="mongodb", mode=mode, **(self._UPSERT | self._options))
 
 
 def open_store(spark: SparkSession, location: str, file_format: str = "parquet") -> ResultStore:

@@ -1,4 +1,5 @@
-import json
+import pickle
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -10,12 +11,13 @@ from pyspark.sql.datasource import (
 )
 
 from cabclock.errors import InvalidHourError, NotFoundError
+from cabclock.plans.counting import count_files
 from cabclock.plans.upkeep import compact_store
 from cabclock.results import queries, serving
 from cabclock.schema import COUNT_SCHEMA
 from cabclock.sources.filesystem import FileSystem
 from cabclock.sources.result_store import CollectionStore, FolderStore, open_store
-from tests.support import counts_of, rows_of
+from tests.support import counts_of, rows_of, write_pickups
 
 # Made up for the test; nothing connects to it.
 COLLECTION_URI = "mongodb://store.invalid/trips.counts"
@@ -30,7 +32,7 @@ def stand_in_connector() -> type[DataSource]:
 
         def read(self, partition):
             for path in self.folder.iterdir():
-                document = json.loads(path.read_text())
+                document = pickle.loads(path.read_bytes())
                 yield tuple(document.get(name) for name in self.names)
 
     class Writer(DataSourceWriter):
@@ -39,8 +41,7 @@ def stand_in_connector() -> type[DataSource]:
 
         def write(self, rows):
             for row in rows:
-                document = row.asDict() | {"stored_at": None}
-                (self.folder / str(row[self.key])).write_text(json.dumps(document))
+                (self.folder / str(row[self.key])).write_bytes(pickle.dumps(row.asDict()))
             return WriterCommitMessage()
 
     class Connector(DataSource):
@@ -66,7 +67,8 @@ def any_store(request, spark, tmp_path):
     if request.param != "collection":
         return open_store(spark, str(tmp_path / "store"), request.param)
     spark.dataSource.register(stand_in_connector())
-    return CollectionStore(spark, COLLECTION_URI, folder=str(tmp_path))
+    (tmp_path / "store").mkdir()
+    return CollectionStore(spark, COLLECTION_URI, folder=str(tmp_path / "store"))
 
 
 def counts(spark, by_hour: dict):
@@ -86,6 +88,16 @@ def test_appends_accumulate_and_an_overwrite_replaces_them(spark, any_store):
     assert counts_of(any_store.read()) == {8: 5}
 
 
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+def test_the_counting_job_stamps_its_run_in_any_store(spark, any_store, landing, mode):
+    report = count_files(spark, write_pickups(landing / "a.csv", 7, 7), any_store, mode)
+
+    (stored,) = any_store.read().collect()
+    assert (report.input_rows, report.result_rows, stored.trip_count) == (2, 1, 2)
+    age = datetime.now(timezone.utc) - stored.stored_at.replace(tzinfo=timezone.utc)
+    assert timedelta(0) <= age < timedelta(minutes=10)
+
+
 def test_a_location_selects_the_kind_of_store(spark, tmp_path):
     assert isinstance(open_store(spark, COLLECTION_URI), CollectionStore)
     assert isinstance(open_store(spark, str(tmp_path)), FolderStore)

@@ -102,6 +102,12 @@ def test_subfolders_compressed_files_and_windows_line_ends_are_read(spark, landi
     assert counts_of(hourly_counts(read_trip_csv(spark, str(landing)))) == {1: 1, 19: 1}
 
 
+def test_lines_that_ran_together_are_one_trip(spark, landing):
+    trips = read_trip_csv(spark, write_csv(landing / "a.csv", csv_line() * 2000))
+
+    assert counts_of(hourly_counts(trips)) == {19: 1}
+
+
 def test_a_missing_path_is_an_error(spark, landing):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_trip_csv(spark, str(landing / "absent.csv"))
