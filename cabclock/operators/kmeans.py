@@ -7,7 +7,6 @@ scan that shuffles ``k`` rows per task, and from a good start one or two are eno
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -23,17 +22,12 @@ _STARTING_SAMPLE = 50_000
 _MAX_PASSES = 200
 
 
-class Cluster(NamedTuple):
-    centre: Point
-    size: int
-
-
-def fit_clusters(
+def fit_centres(
     points: DataFrame, k: int, tolerance: float, starts: int = 1, seed: int = 0
-) -> list[Cluster]:
-    """Cluster rows of finite doubles, one column per axis; the result is sorted by centre.
+) -> list[Point]:
+    """Sorted cluster centres for rows of finite doubles, one column per axis.
 
-    There are ``k`` clusters, or one per distinct point if those are fewer. Each centre is within
+    There are ``k`` centres, or one per distinct point if those are fewer. Each is within
     ``tolerance`` of the mean of the points that are nearest to it.
     """
     point_count = points.count()
@@ -44,12 +38,11 @@ def fit_clusters(
     centres = _starting_centres(sample, k, tolerance, range(seed, seed + starts))
     for _ in range(_MAX_PASSES):
         centres = sorted(centres)
-        found = _means(points, centres)
-        means = [cluster.centre for cluster in found]
+        means = _means(points, centres)
         if len(means) < k and (outlier := _worst_served_point(points, means)):
             means.append(outlier)
         elif len(means) == len(centres) and max(map(math.dist, means, centres)) <= tolerance:
-            return [Cluster(centre, cluster.size) for centre, cluster in zip(centres, found)]
+            return centres
         centres = means
     raise NotConvergedError("The cluster centres did not settle")
 
@@ -79,12 +72,12 @@ def _starting_centres(sample: DataFrame, k: int, tolerance: float, seeds: range)
     return [tuple(centre.tolist()) for centre in best.clusterCenters()]
 
 
-def _means(points: DataFrame, centres: Sequence[Point]) -> list[Cluster]:
-    """Mean and size of the points of each centre that has any, in the order of the centres."""
+def _means(points: DataFrame, centres: Sequence[Point]) -> list[Point]:
+    """The mean of the points of each centre that has any, in the order of the centres."""
     axes = points.columns
     by_centre = points.select(nearest_centre(axes, centres).alias("_centre"), *axes)
-    summary = by_centre.groupBy("_centre").agg(F.array(*map(F.avg, axes)), F.count("*"))
-    return [Cluster(tuple(mean), size) for _, mean, size in sorted(summary.collect())]
+    means = by_centre.groupBy("_centre").avg(*axes)
+    return [tuple(mean) for _, *mean in sorted(means.collect())]
 
 
 def _worst_served_point(points: DataFrame, centres: Sequence[Point]) -> Point | None:

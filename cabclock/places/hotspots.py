@@ -9,7 +9,7 @@ from cabclock.functions.clock import HOURS_PER_DAY, peak_hour
 from cabclock.functions.geo import CELL, COARSE_GRID, FINE_GRID, PICKUP, cell_id, cell_of_id
 from cabclock.operators.components import component_roots
 from cabclock.operators.hourly import with_pickup_hour
-from cabclock.operators.kmeans import fit_clusters, nearest_centre
+from cabclock.operators.kmeans import fit_centres, nearest_centre
 from cabclock.sources.scratch import materialize
 
 
@@ -73,10 +73,15 @@ def waiting_points(trips: DataFrame, area: Area, points: int = 12) -> DataFrame:
     west to east.
     """
     pickups = trips.where(area.holds_pickup()).select(PICKUP.longitude, PICKUP.latitude)
-    clusters = fit_clusters(pickups, points, tolerance=0.0009)
-    return trips.sparkSession.createDataFrame(
-        [(number, *cluster.centre, cluster.size) for number, cluster in enumerate(clusters, 1)],
-        "centre_no int, longitude double, latitude double, trip_count long",
+    centres = fit_centres(pickups, points, tolerance=0.0009)
+    served = pickups.groupBy(nearest_centre(pickups.columns, centres).alias("centre_no")).count()
+    positions = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
+    position = F.element_at(positions, F.col("centre_no"))
+    return served.select(
+        "centre_no",
+        position[0].alias("longitude"),
+        position[1].alias("latitude"),
+        F.col("count").alias("trip_count"),
     )
 
 
@@ -95,9 +100,8 @@ def cluster_by_daily_shape(trips: DataFrame, groups: int = 4, min_trips: int = 5
     profiles = materialize(profiles.where(F.col("trip_count") >= min_trips))
 
     axes = list(shares)
-    clusters = fit_clusters(profiles.select(axes), groups, tolerance=0.002, starts=3)
-    group = nearest_centre(axes, [cluster.centre for cluster in clusters])
-    return profiles.select(*CELL, "trip_count", group.alias("cluster_no"))
+    centres = fit_centres(profiles.select(axes), groups, tolerance=0.002, starts=3)
+    return profiles.select(*CELL, "trip_count", nearest_centre(axes, centres).alias("cluster_no"))
 
 
 def _cell_hour_counts(trips: DataFrame, grid: int = COARSE_GRID) -> DataFrame:

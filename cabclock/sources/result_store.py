@@ -5,21 +5,26 @@ Each write is a *run*: one row per pickup hour, stamped with ``run_id``, ``store
 """
 
 from abc import ABC, abstractmethod
+from copy import copy
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabclock.functions.clock import hour_slot, moment, utc_instant, utc_wall_clock
+from cabclock.functions.clock import HOURS_PER_DAY, hour_slot, moment, utc_instant, utc_wall_clock
 from cabclock.schema import STORED_COUNT_SCHEMA
 from cabclock.sources.versioned import VersionedTable
 
 _COLLECTION_SCHEMES = ("mongodb://", "mongodb+srv://")
+_MAX_ROWS_PER_RUN = HOURS_PER_DAY + 1
 
 
 class ResultStore(ABC):
     """One writer at a time may use a store, next to any number of readers."""
 
+    # The next run id and storage id, if this object keeps count of them itself.
+    _counted_ids: tuple[int, int] | None = None
+
     @abstractmethod
     def read(self) -> DataFrame:
         """All rows in ``STORED_COUNT_SCHEMA``; none if nothing was ever stored."""
@@ -47,13 +52,26 @@ class ResultStore(ABC):
     def next_run_id(self) -> int:
         return self._next_ids()[0]
 
+    def for_sole_writer(self) -> "ResultStore":
+        """This store for a job that writes run after run, with nobody else writing in between.
+
+        It looks up the highest ids once and counts on, so runs don't slow down as the store grows.
+        """
+        held = copy(self)
+        held._counted_ids = self._next_ids()
+        return held
+
     def _next_ids(self) -> tuple[int, int]:
+        if self._counted_ids:
+            return self._counted_ids
         run_id, storage_id = self.read().agg(F.max("run_id"), F.max("storage_id")).first()
         return (run_id or 0) + 1, (storage_id or 0) + 1
 
     def _stamp(self, counts: DataFrame, run_id: int | None) -> tuple[int, DataFrame]:
         next_run_id, next_storage_id = self._next_ids()
         run_id = next_run_id if run_id is None else run_id
+        if self._counted_ids:
+            self._counted_ids = max(next_run_id, run_id + 1), next_storage_id + _MAX_ROWS_PER_RUN
         rows = counts.select(
             (hour_slot(F.col("pickup_hour")).cast("long") + next_storage_id).alias("storage_id"),
             F.lit(run_id).cast("long").alias("run_id"),

@@ -23,7 +23,7 @@ from cabclock.errors import WriteConflictError
 from cabclock.sources.filesystem import FileSystem, OwnFolder, without_glob
 
 _COMMIT = "_COMMIT"
-_VERSIONS = "v[0-9]*-*"
+_VERSIONS = "v" + "[0-9]" * 10 + "-" + "[0-9a-f]" * 8
 
 
 class VersionedTable:

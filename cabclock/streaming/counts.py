@@ -27,6 +27,7 @@ def refresh_counts(
 
     Until a first trip arrives, the store is left as it is.
     """
+    store = store.for_sole_writer()
 
     def publish(counts: DataFrame, _refresh: int) -> None:
         with cached(counts):
@@ -44,19 +45,24 @@ def append_runs(
     Refreshes are numbered from ``first_run_id``, which must be above the runs that the store held
     before, and the same at every restart. A replayed refresh adds only what its run still lacks.
     """
+    store = store.for_sole_writer()
+    own_runs = store.read().where(F.col("run_id") >= first_run_id)
+    last_run_id, stored_total = _last_run(own_runs) or (first_run_id - 1, 0)
 
     def publish(counts: DataFrame, refresh: int) -> None:
+        nonlocal stored_total
         run_id = first_run_id + refresh
-        own_runs = store.read().where(F.col("run_id") >= first_run_id)
-        last_run_id, stored_total = _last_run(own_runs) or (run_id, 0)
         if last_run_id > run_id:
             raise WriteConflictError(f"Run {run_id} cannot follow the stored run {last_run_id}")
         with cached(counts):
             trip_total = _trip_total(counts)
-            if trip_total != stored_total:
-                written = own_runs.where(F.col("run_id") == run_id)
-                store.append(_without_hours(counts, written), run_id)
-                _log.info("Run %d: %d trips so far", run_id, trip_total)
+            if trip_total == stored_total:
+                return
+            if run_id == last_run_id:
+                counts = _without_hours(counts, own_runs.where(F.col("run_id") == run_id))
+            store.append(counts, run_id)
+        stored_total = trip_total
+        _log.info("Run %d: %d trips so far", run_id, trip_total)
 
     return [on_each_refresh(hourly_counts(trips), publish, _for_25_keys(settings), "counts")]
 

@@ -18,16 +18,17 @@ def test_each_distinct_point_gets_a_centre_if_there_are_few(spark, monkeypatch,
     rare = [(0.1 * number, 0.3) for number in range(1, distinct)]
     points = spark.createDataFrame([(-41.3047, 33.7153)] * 3000 + rare, "x double, y double")
 
-    clusters = kmeans.fit_clusters(points, k=4, tolerance=1e-6)
+    centres = kmeans.fit_centres(points, k=4, tolerance=1e-6)
 
-    assert [cluster.size for cluster in clusters] == [3000] + [1] * len(rare)
-    assert np.allclose([cluster.centre for cluster in clusters], [(-41.3047, 33.7153), *rare])
+    sizes = sorted(points.groupBy(kmeans.nearest_centre("xy", centres)).count().collect())
+    assert [size for _, size in sizes] == [3000] + [1] * len(rare)
+    assert np.allclose(centres, [(-41.3047, 33.7153), *rare])
 
 
 def test_a_single_cluster_is_the_mean(spark):
     points = spark.createDataFrame([(1.0,), (2.0,), (6.0,)], "x double")
 
-    assert kmeans.fit_clusters(points, k=1, tolerance=1e-6) == [((3.0,), 3)]
+    assert kmeans.fit_centres(points, k=1, tolerance=1e-6) == [(3.0,)]
 
 
 @on_data("sf0.1", "awkward")

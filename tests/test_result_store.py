@@ -98,6 +98,18 @@ def test_the_counting_job_stamps_its_run_in_any_store(spark, any_store, landing,
     assert timedelta(0) <= age < timedelta(minutes=10)
 
 
+def test_a_sole_writer_numbers_its_runs_without_reading_the_store(spark, store, monkeypatch):
+    run = counts(spark, {0: 1, None: 1})
+    store.append(run, run_id=7)
+    writer = store.for_sole_writer()
+    monkeypatch.setattr(writer, "read", None)
+
+    assert [writer.append(run, run_id) for run_id in (None, 20, 3, None)] == [8, 20, 3, 21]
+
+    assert store.append(run) == 22
+    assert len(rows_of(store.read(), "storage_id")) == 12
+
+
 def test_a_location_selects_the_kind_of_store(spark, tmp_path):
     assert isinstance(open_store(spark, COLLECTION_URI), CollectionStore)
     assert isinstance(open_store(spark, str(tmp_path)), FolderStore)

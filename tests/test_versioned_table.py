@@ -81,7 +81,7 @@ def test_superseded_paths_are_the_earlier_contents_and_nothing_else(spark, table
     table.append(spark.range(1).coalesce(1))
     assert table.superseded_paths() == []
     (plain,) = Path(table.path).glob("*.parquet")
-    (plain.parent / "notes.txt").write_text("not the table's")
+    (plain.parent / "v0-notes.txt").write_text("not the table's")
 
     table.replace(spark.range(2))
     first_version = table.current_folder()
