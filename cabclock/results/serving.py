@@ -1,6 +1,8 @@
 """Answer "all counts" and "one hour" from the result store, as rows and as JSON."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabclock.errors import InvalidHourError, NotFoundError
@@ -63,12 +65,12 @@ def lookup_hour(store: ResultStore, hour: int) -> DataFrame:
 
 def first_per_hour(stored: DataFrame) -> DataFrame:
     """The row that was stored first for each hour, the null hour included."""
-    return _one_per_hour(stored, map(F.asc, STORAGE_ORDER))
+    return _one_per_hour(stored, F.min_by)
 
 
 def newest_per_hour(stored: DataFrame) -> DataFrame:
     """The row that was stored last for each hour, the null hour included."""
-    return _one_per_hour(stored, map(F.desc, STORAGE_ORDER))
+    return _one_per_hour(stored, F.max_by)
 
 
 def _rows_of_hour(store: ResultStore, hour: int) -> DataFrame:
@@ -76,7 +78,7 @@ def _rows_of_hour(store: ResultStore, hour: int) -> DataFrame:
     return store.read().where(F.col("pickup_hour") == hour)
 
 
-def _one_per_hour(stored: DataFrame, order) -> DataFrame:
-    """Spark applies the limit before the shuffle too, so a task sends one row per hour."""
-    place = F.row_number().over(Window.partitionBy("pickup_hour").orderBy(*order))
-    return stored.withColumn("place", place).where(F.col("place") == 1).drop("place")
+def _one_per_hour(stored: DataFrame, pick: Callable[[Column, Column], Column]) -> DataFrame:
+    """An aggregate and not a window, so that each task sends on one row per hour."""
+    row = pick(F.struct(*stored.columns), F.struct(*STORAGE_ORDER))
+    return stored.groupBy("pickup_hour").agg(row.alias("row")).select("row.*")

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,6 +21,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Two threads that start queries at once must not restore each other's session options.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -114,7 +117,7 @@ def _start(
     options = dict(_STATE_ON_DISK) if settings.state_on_disk else {}
     if settings.state_partitions is not None:
         options["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-    with _session_options(spark, options):
+    with _STARTING, _session_options(spark, options):
         return writer.option("checkpointLocation", f"{settings.checkpoint}/{name}").start()
 
 

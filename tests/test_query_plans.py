@@ -36,9 +36,13 @@ def test_a_lookup_filters_in_the_scan_and_does_not_sort(spark, data_dir):
     assert "TakeOrderedAndProject" in plan and shuffles(plan) == 0
 
 
-@pytest.mark.parametrize(
-    "report", [places.hourly_hotspots, quality.audit_batches, results.answer_hour_requests]
-)
+def test_requests_are_answered_without_a_shuffle_of_either_table_by_hour(spark, data_dir):
+    plan = final_plan(results.answer_hour_requests(spark, data_dir))
+
+    assert "partial_min_by" in plan and "BroadcastHashJoin" in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize("report", [places.hourly_hotspots, quality.audit_batches])
 def test_rankings_are_cut_before_their_shuffle(spark, data_dir, report):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(report(spark, data_dir)))
 
