@@ -7,8 +7,8 @@ grows with the logarithm of a component's size, not with its length.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabclock.operators.joins import join_side
-from cabclock.sources.scratch import materialize_and_measure
+from cabclock.operators.joins import join_lookup
+from cabclock.sources.scratch import StepTables
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,25 +20,25 @@ def component_roots(links: DataFrame) -> DataFrame:
     links = links.where(F.col("a") != F.col("b")).select(high, low)
     # A pass only lowers the ends of links or merges links, so equal totals mean no change.
     totals = [F.count("*"), F.sum(F.col("high").cast("decimal(20)") + F.col("low"))]
-    before = None
+    steps, before = StepTables(), None
     while True:
-        links, now = materialize_and_measure(links.distinct(), *totals)
-        if now == before:
+        links, now = steps.advance(links.distinct(), *totals)
+        link_count = now[0]
+        if now == before or link_count == 0:
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        link_count, before = now[0], now
-        links = _small_star(_large_star(links, link_count), link_count)
+        links, before = _small_star(_large_star(links, link_count), link_count), now
 
 
 def _large_star(links: DataFrame, link_count: int) -> DataFrame:
     """Each node hands its higher neighbours on to its lowest one."""
-    lowest = join_side(_lowest_neighbours(links).withColumnRenamed("high", "low"), link_count)
-    handed_on = links.join(lowest, "low", "left")
+    lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
+    handed_on = join_lookup(links, lowest, ["low"], "left", link_count)
     return handed_on.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame, link_count: int) -> DataFrame:
     """Each node keeps the link to its lowest neighbour and ties its other lower ones to that."""
-    gathered = links.join(join_side(_lowest_neighbours(links), link_count), "high")
+    gathered = join_lookup(links, _lowest_neighbours(links), ["high"], "inner", link_count)
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return gathered.select(high.alias("high"), F.col("lowest").alias("low"))
 

@@ -1,5 +1,7 @@
 """Choose a join strategy from a measured size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from cabclock.sources.scratch import materialize_and_measure
 # With a handful of fixed-width columns, this many rows take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# A key with more rows than this is split among tasks.
+ROWS_PER_SALT = 100_000
+
 
 def join_side(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow rows for broadcast if they are few; more of them are joined by shuffle."""
@@ -22,3 +27,32 @@ def measured_join_side(rows: DataFrame) -> DataFrame:
     """
     rows, (row_count,) = materialize_and_measure(rows, F.count("*"))
     return join_side(rows, row_count)
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    lookup_count: int | None = None,
+) -> DataFrame:
+    """Join rows, of which one key may hold any share, to a narrow table with one row per key.
+
+    A small lookup table is broadcast. With a large one the rows are counted per key first, and
+    each hot key is salted by the content of its rows. ``how`` is an inner or a left join of any
+    kind. ``lookup_count`` is an upper bound on the lookup rows; without it they are counted.
+    """
+    keys = list(keys)
+    if lookup_count is None:
+        lookup, (lookup_count,) = materialize_and_measure(lookup, F.count("*"))
+    if lookup_count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    needed = rows.groupBy(keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salt"))
+    hot = measured_join_side(needed.where(F.col("_salt") > 1))
+    salts = F.coalesce("_salt", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    rows = rows.join(hot, keys, "left").withColumn("_salt", own_salt)
+    lookup = lookup.join(hot, keys, "left").withColumn("_salt", every_salt)
+    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cabclock.errors import NotConvergedError
 from cabclock.functions.numbers import sum_or_zero
 from cabclock.operators.joins import join_side
-from cabclock.sources.scratch import materialize, materialize_and_measure
+from cabclock.sources.scratch import StepTables, materialize, materialize_and_measure
 
 _MAX_STEPS = 1000
 
@@ -40,9 +40,10 @@ def visit_shares(edges: DataFrame, follow: float = 0.85, accuracy: float = 0.001
     state = nodes.withColumn("inflow", follow * node_count * F.col("incoming") / total_weight)
     jump = 1 - follow
     drift = F.col("inflow") - F.col("arrivals_before")
+    steps = StepTables()
     for _ in range(_MAX_STEPS):
         arrivals = state.select("node", (F.col("inflow") + jump).alias("arrivals"))
-        state, (mean_inflow, *extreme_drifts) = materialize_and_measure(
+        state, (mean_inflow, *extreme_drifts) = steps.advance(
             _step(moves, join_side(arrivals, node_count)),
             F.avg("inflow"),
             F.min(drift),

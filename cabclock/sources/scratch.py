@@ -4,7 +4,7 @@ They outlive any executor, and are removed when the application that wrote them
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from cabclock.sources.filesystem import FileSystem
+from cabclock.sources.filesystem import FileSystem, OwnFolder
 from cabclock.sources.versioned import VersionedTable
 
 
@@ -24,8 +24,7 @@ def scratch_path(spark: SparkSession) -> str:
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder that is removed when the block ends."""
-    path = scratch_path(spark)
-    folder = FileSystem(spark, path).new_folder(path)
+    folder = _new_folder(spark)
     try:
         yield folder.path
     finally:
@@ -43,21 +42,50 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike ``checkpoint()``, a Parquet table tells the optimizer its real size and lets each
     consumer read only the columns it needs.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_path(rows.sparkSession))
 
 
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
     """``materialize``, with the values of aggregates that are taken during the same pass."""
+    return _write_and_measure(rows, scratch_path(rows.sparkSession), aggregates)
+
+
+class StepTables:
+    """The state of an iteration, of which only the latest step stays on disk."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+        """``materialize_and_measure``. Afterwards the step before can no longer be read."""
+        folder = _new_folder(rows.sparkSession)
+        step = _write_and_measure(rows, f"{folder.path}/rows", aggregates)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return step
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _write_and_measure(
+    rows: DataFrame, path: str, aggregates: Sequence[Column]
+) -> tuple[DataFrame, list]:
     seen = Observation()
     named = [aggregate.alias(str(place)) for place, aggregate in enumerate(aggregates)]
-    rows = materialize(rows.observe(seen, *named))
+    rows = _write(rows.observe(seen, *named), path)
     values = seen.get
     return rows, [values[str(place)] for place in range(len(aggregates))]
 
 
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    path = scratch_path(spark)
+    return FileSystem(spark, path).new_folder(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
