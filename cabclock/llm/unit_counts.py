@@ -91,7 +91,9 @@ def sum_units(
     parts, table = parts.withColumn("spread", spread), table.withColumn("spread", F.hash("unit"))
     parts = parts.join(table, ["unit", "spread"], "left")
     totals = [F.coalesce(f"settled_{v}", F.col("n_units") * F.col(v)).alias(v) for v in values]
-    return parts.select("doc_id", "n_units", *totals)
+    # A settled row already counts all units of its text.
+    n_units = F.when(F.isnull("unit"), F.col("n_units")).alias("n_units")
+    return parts.select("doc_id", n_units, *totals)
 
 
 def _head(table: DataFrame, max_bytes: int) -> pa.Table:
