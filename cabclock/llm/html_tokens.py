@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
@@ -40,6 +41,8 @@ _FURNITURE_NAMES = set(
     popup promo related replies reply share sidebar social sponsor sponsored subscribe
     widget""".split()
 )
+# Elements that stay furniture even if they hold the heading.
+_SURELY = ("aside", "dialog", "footer", "header", "nav")
 # Words that make a class describe a layout or a topic, as in "has-sidebar", and not the element.
 _QUALIFIERS = set("category has no tag with without".split())
 
@@ -74,37 +77,54 @@ class _Element:
 
 
 def tokenize(markup: str) -> Page:
-    """Takes linear time on any input. All of a piece of furniture becomes a single tag."""
-    reader = _Reader()
-    position = 0
-    for match in _MARKUP.finditer(markup):
-        if match.start() > position:
-            reader.text(markup[position : match.start()], position)
-        position = match.end()
-        _, closes, name, attributes = match.groups()
-        if closes:
-            reader.end_tag(name.lower(), match.start())
-        elif name:
-            reader.start_tag(name.lower(), attributes, match.start())
-    reader.text(markup[position:], position)
-    return reader.page()
+    """Takes linear time on any input. All of a piece of furniture becomes a single tag.
+
+    Some sites wrap the whole page in a form, or in an element named after its sidebar. If that
+    hides the page's heading, and no other article is in sight, the wrappers are read as containers.
+    """
+    reader = _Reader(markup)
+    if reader.wrappers and not reader.has_heading and reader.marked is None:
+        reader = _Reader(markup, containers=reader.wrappers)
+    return Page(reader.tokens, reader.marked)
 
 
 class _Reader:
-    def __init__(self) -> None:
-        self._tokens: list[Token] = []
+    def __init__(self, markup: str, containers: Collection[int] = ()) -> None:
+        """``containers`` has the positions of start tags that are not to be taken as furniture."""
+        self.tokens: list[Token] = []
+        self.marked: range | None = None
+        self.has_heading = False
+        self.wrappers: set[int] = set()
+        self._containers = containers
         self._words_before = [0]
         self._open = [_Element("", 0)]
         self._open_names = Counter()
-        self._best_mark = (0, 0), None
+        self._open_positions = []
+        self._best_mark = 0, 0
+        self._read(markup)
+
+    def _read(self, markup: str) -> None:
+        position = 0
+        for match in _MARKUP.finditer(markup):
+            if match.start() > position:
+                self._text(markup[position : match.start()], position)
+            position = match.end()
+            _, closes, name, attributes = match.groups()
+            if closes:
+                self._end_tag(name.lower(), match.start())
+            elif name:
+                self._start_tag(name.lower(), attributes, match.start())
+        self._text(markup[position:], position)
+        while len(self._open) > 1:
+            self._close(self._open[-1].name)
 
-    def text(self, raw: str, position: int) -> None:
+    def _text(self, raw: str, position: int) -> None:
         parent = self._open[-1]
         if raw and not parent.in_furniture:
             text = html.unescape(raw).replace("\n", " ")
             self._add("link_word" if parent.in_link else "word", len(text.split()), text, position)
 
-    def start_tag(self, name: str, attributes: str, position: int) -> None:
+    def _start_tag(self, name: str, attributes: str, position: int) -> None:
         kind = _KIND_OF.get(name, "container")
         if kind != "inline" and name != "br":
             self._close("p")
@@ -113,6 +133,11 @@ class _Reader:
         parent = self._open[-1]
         is_furniture, mark = _role(name, attributes)
         is_furniture = is_furniture or (name == "header" and not parent.in_article)
+        is_furniture = is_furniture and position not in self._containers
+        if name == "h1" and not parent.in_furniture:
+            self.has_heading = True
+        elif name == "h1" and not self.wrappers and not any(map(self._open_names.get, _SURELY)):
+            self.wrappers = set(self._open_positions)
         if not parent.in_furniture:
             text = "" if kind == "inline" else "\n"
             self._add("furniture" if is_furniture else kind, 1, text, position)
@@ -120,23 +145,19 @@ class _Reader:
             return
         hidden = is_furniture or parent.in_furniture
         in_link, in_article = parent.in_link or name == "a", parent.in_article or mark > 0
-        self._open.append(_Element(name, len(self._tokens), mark, hidden, in_link, in_article))
+        self._open.append(_Element(name, len(self.tokens), mark, hidden, in_link, in_article))
         self._open_names[name] += 1
+        self._open_positions.append(position)
 
-    def end_tag(self, name: str, position: int) -> None:
+    def _end_tag(self, name: str, position: int) -> None:
         was_hidden = self._open[-1].in_furniture
         self._close(name)
         if not was_hidden:
             kind = _KIND_OF.get(name, "container")
             self._add(kind, 1, "" if kind == "inline" else "\n", position)
 
-    def page(self) -> Page:
-        while len(self._open) > 1:
-            self._close(self._open[-1].name)
-        return Page(self._tokens, self._best_mark[1])
-
     def _add(self, kind: str, size: int, text: str, position: int) -> None:
-        self._tokens.append(Token(kind, size, text, position))
+        self.tokens.append(Token(kind, size, text, position))
         self._words_before.append(self._words_before[-1] + (size if kind == "word" else 0))
 
     def _close(self, name: str) -> None:
@@ -144,11 +165,12 @@ class _Reader:
         while self._open_names.get(name):
             element = self._open.pop()
             self._open_names[element.name] -= 1
+            self._open_positions.pop()
             if element.mark:
                 words = self._words_before[-1] - self._words_before[element.first_token]
-                if words and (element.mark, words) > self._best_mark[0]:
-                    span = range(element.first_token, len(self._tokens))
-                    self._best_mark = (element.mark, words), span
+                if words and (element.mark, words) > self._best_mark:
+                    self._best_mark = element.mark, words
+                    self.marked = range(element.first_token, len(self.tokens))
             if element.name == name:
                 return
 
