@@ -2,7 +2,8 @@
 
 Each node takes the largest remaining item and tries the undominated ways to fill its bin, fullest
 first. A branch ends when it has wasted more room than a solution better than the incumbent may.
-Best-fit decreasing gives the first incumbent, and finishes the open branch if the effort runs out.
+Best-fit decreasing gives the first incumbent. It also finishes the open branch, for a better one,
+whenever the number of dead ends has doubled and when the effort runs out.
 """
 
 import math
@@ -68,12 +69,15 @@ class _Search:
     def run(self) -> Bins:
         fewest = fewest_bins(self._sizes, self._capacity)
         branch: Bins = []
-        choices = [self._fillings()]
+        choices, dead_ends = [self._fillings()], 0
         try:
             while choices and len(self._incumbent) > fewest:
                 del branch[len(choices) - 1 :]
                 if (filling := next(choices[-1], None)) is None:
                     choices.pop()
+                    dead_ends += 1
+                    if dead_ends.bit_count() == 1:
+                        self._finish_by_best_fit(branch)
                     continue
                 branch.append(filling)
                 if self._present:
@@ -81,10 +85,13 @@ class _Search:
                 else:
                     self._offer(list(branch))
         except _OutOfSteps:
-            rest = Counter(self._sizes) - Counter(size for filling in branch for size in filling)
-            self._offer(branch + best_fit_decreasing(rest.elements(), self._capacity))
+            self._finish_by_best_fit(branch)
         return self._incumbent
 
+    def _finish_by_best_fit(self, branch: Bins) -> None:
+        rest = Counter(self._sizes) - Counter(size for filling in branch for size in filling)
+        self._offer(branch + best_fit_decreasing(rest.elements(), self._capacity))
+
     def _offer(self, bins: Bins) -> None:
         if len(bins) < len(self._incumbent):
             self._spare -= (len(self._incumbent) - len(bins)) * self._capacity
