@@ -40,9 +40,9 @@ _ASSUMED_TOKENS = 20
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = 5_000, html: str = "html") -> DataFrame:
-    """Labelled pages without hand work: those that mark their article, labelled by that mark.
+    """Label a sample of about ``max_pages`` pages, drawn by ``page_id``, without hand work.
 
-    They come from a sample of about ``max_pages`` pages, drawn by ``page_id``.
+    A page's content is the element that it marks as its article. Other pages get null bounds.
     """
 
     def spans(markups: pa.Array) -> Columns:
@@ -50,8 +50,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 5_000, html: str = "html"
         return list(zip(*found))
 
     sample = pages.where(unit_fraction(F.col("page_id")) * pages.count() < max_pages)
-    labelled = with_text_columns(sample, html, spans, "content_start long, content_end long")
-    return labelled.where(F.col("content_start").isNotNull())
+    return with_text_columns(sample, html, spans, "content_start long, content_end long")
 
 
 def fit_weights(labelled: DataFrame, html: str = "html") -> Weights:
@@ -62,7 +61,7 @@ def fit_weights(labelled: DataFrame, html: str = "html") -> Weights:
 
     def count_tokens(batch: pa.RecordBatch) -> Iterator[Columns]:
         counts = Counter()
-        for markup, start, end in zip(*batch.to_pydict().values()):
+        for markup, start, end in zip(*batch.drop_null().to_pydict().values()):
             page = tokenize(markup)
             for token, place in zip(page.tokens, _places(page)):
                 # A marked page also shows what its tokens would mean without the mark.
@@ -71,7 +70,7 @@ def fit_weights(labelled: DataFrame, html: str = "html") -> Weights:
         if counts:
             yield [*zip(*counts), list(counts.values())]
 
-    rows = labelled.select(text_of(html).alias("html"), "content_start", "content_end").dropna()
+    rows = labelled.select(text_of(html).alias("html"), "content_start", "content_end")
     counted = map_batches(rows, count_tokens, "kind string, place string, content boolean, n long")
     totals = counted.groupBy("kind", "place", "content").sum("n").collect()
     return weights_from_counts(Counter({tuple(key): n for *key, n in totals}))
