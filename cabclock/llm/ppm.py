@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from cabclock.sources.scratch import materialize, materialize_and_measure
 # UTF-8 uses neither 0xFF, which fills the context before a text, nor 0xFE, which ends it.
 _END = 0xFE
 _ALPHABET = 255
+_FOLDING = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
 _BRANCH_ORDER = 2
 _MAX_ORDER = 6
 _GRAMS_PER_SHARD = 2_000
@@ -38,6 +40,7 @@ def score_documents(
     order: int = 4,
     head_bytes: int = 16 * arrays.MEGABYTE,
     text: str = "text",
+    as_words: bool = False,
 ) -> DataFrame:
     """Train on the rows where ``learn`` is true, and score all rows.
 
@@ -45,11 +48,13 @@ def score_documents(
     ``bits_per_byte``, its code length per predicted symbol. A null or empty text is just the end.
     Rows with the same id, or with a null id, are scored as the parts of one document. Without
     training rows all symbols are equally likely. ``head_bytes`` does not change the scores.
+
+    With ``as_words``, the model sees a text's words with A-Z in lower case and one space between.
     """
     if not _BRANCH_ORDER <= order <= _MAX_ORDER:
         raise ValueError(f"The order must be between {_BRANCH_ORDER} and {_MAX_ORDER}")
     texts = training_texts(docs, learn, text)
-    grams = Units(partial(_grams, order=order), "long")
+    grams = Units(partial(_grams, order=order, as_words=as_words), "long")
     prices = materialize(_prices(count_units(texts, grams), order))
     parts = sum_units(texts, grams, prices, ["score"], head_bytes)
     bits = -math.log2(10) * F.sum("score")
@@ -58,9 +63,17 @@ def score_documents(
     )
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
+def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = arrays.utf8(pc.ascii_trim_whitespace(texts))
+    data = np.frombuffer(data.tobytes().translate(_FOLDING), np.uint8)
+    is_space = data == ord(" ")
+    surplus = np.flatnonzero(is_space[1:] & is_space[:-1])
+    return np.delete(data, surplus), offsets - np.searchsorted(surplus, offsets)
+
+
+def _grams(texts: pa.Array, order: int, as_words: bool) -> tuple[pa.Array, np.ndarray]:
     """Each symbol with its context as one number, whose lowest byte is the symbol."""
-    data, offsets = arrays.utf8(texts)
+    data, offsets = _plain_words(texts) if as_words else arrays.utf8(texts)
     symbols = np.insert(data, offsets[1:], _END)
     offsets = offsets + np.arange(len(offsets))
     padded = np.append(np.zeros(7, np.uint8), symbols)

@@ -79,10 +79,11 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability by partial matching, and by single words for comparison.
 
-    A seventh of the documents is held out from training.
+    Both models see the same lower-cased words. A seventh of the documents is held out.
     """
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
-    scores = baseline_scores(docs, ~held_out).join(score_documents(docs, ~held_out), "doc_id")
+    by_bytes = score_documents(docs, ~held_out, as_words=True)
+    scores = baseline_scores(docs, ~held_out).join(by_bytes, "doc_id")
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
