@@ -22,8 +22,8 @@ from sentencepiece import SentencePieceProcessor
 from cabclock.llm import arrays
 
 # SentencePiece writes a space as this character, and reads this character as a space.
-_SPACE_MARK = "▁"
-_NORMALISATION_PROBE = " A  ﬁ\t"
+_SPACE_MARK = "\u2581"
+_NORMALISATION_PROBE = " A  \ufb01\t"
 _MAX_REMEMBERED = 1_000_000
 _COMPARED_CHARS = 24
 
