@@ -1,6 +1,6 @@
 """k-means whose result holds for every point.
 
-MLlib finds starting centres on a sample of bounded size. Lloyd passes over all points then move
+MLlib's k-means|| finds centres on all points, with equal ones folded. Lloyd passes then move
 them until each lies at the mean of its own points and none is without points. A pass is one
 scan that shuffles ``k`` rows per task, and from a good start one or two are enough.
 """
@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabclock.errors import NotConvergedError
-from cabclock.sources.scratch import materialize
+from cabclock.sources.scratch import materialize_and_measure
 
 Point = tuple[float, ...]
 
-_STARTING_SAMPLE = 50_000
 _MAX_PASSES = 200
 
 
@@ -30,12 +29,9 @@ def fit_centres(
     There are ``k`` centres, or one per distinct point if those are fewer. Each is within
     ``tolerance`` of the mean of the points that are nearest to it.
     """
-    point_count = points.count()
-    if point_count == 0:
+    if points.isEmpty():
         return []
-    sample = points.sample(min(1.0, _STARTING_SAMPLE / point_count), seed)
-    sample = materialize(sample.hint("rebalance"))
-    centres = _starting_centres(sample, k, tolerance, range(seed, seed + starts))
+    centres = _starting_centres(points, k, tolerance, range(seed, seed + starts))
     for _ in range(_MAX_PASSES):
         centres = sorted(centres)
         means = _means(points, centres)
@@ -63,11 +59,15 @@ def _squared_distances(axes: Sequence[str], centres: Sequence[Point]) -> Column:
     return F.expr(f"array({', '.join(map(to_centre, centres))})").cast("array<double>")
 
 
-def _starting_centres(sample: DataFrame, k: int, tolerance: float, seeds: range) -> list[Point]:
-    if k == 1:
-        return [tuple(sample.first())]
-    features = sample.select(array_to_vector(F.array(*sample.columns)).alias("features"))
-    fits = [KMeans(k=k, tol=tolerance / 2, maxIter=50, seed=s).fit(features) for s in seeds]
+def _starting_centres(points: DataFrame, k: int, tolerance: float, seeds: range) -> list[Point]:
+    folded, (distinct_count,) = materialize_and_measure(
+        points.groupBy(points.columns).agg(F.count("*").alias("_copies")), F.count("*")
+    )
+    if k == 1 or distinct_count <= k:
+        return [tuple(point) for point in folded.drop("_copies").take(k)]
+    features = folded.withColumn("features", array_to_vector(F.array(*points.columns)))
+    method = KMeans(k=k, tol=tolerance / 2, maxIter=50, weightCol="_copies")
+    fits = [method.setSeed(seed).fit(features) for seed in seeds]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return [tuple(centre.tolist()) for centre in best.clusterCenters()]
 

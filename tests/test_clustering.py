@@ -13,8 +13,7 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 4])
-def test_each_distinct_point_gets_a_centre_if_there_are_few(spark, monkeypatch, distinct):
-    monkeypatch.setattr(kmeans, "_STARTING_SAMPLE", 50)
+def test_each_distinct_point_gets_a_centre_if_there_are_few(spark, distinct):
     rare = [(0.1 * number, 0.3) for number in range(1, distinct)]
     points = spark.createDataFrame([(-41.3047, 33.7153)] * 3000 + rare, "x double, y double")
 
