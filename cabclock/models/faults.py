@@ -2,28 +2,32 @@
 
 Plausible trips teach three things: how far a cab drives for a straight-line distance, how long
 that takes at each time of day, and what it costs on each tariff. A trip's departures from those,
-and from the usual party, tip and total, are its *signals*. Each is measured in the spread that
-plausible trips of the same tariff show, and the largest is the trip's score.
+and from the usual tip and total, are its *signals*. Each is measured in the spread that plausible
+trips of the same tariff show. Two more signals need no spread: how rare the size of the party is,
+and how far the meter's clock is off. The largest signal is the trip's score.
+
+The trips are read three times: for the three models together, for the spreads, and for the scores.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabclock.functions.clock import seconds_between, traffic_slot
+from cabclock.functions.clock import HOURS_PER_DAY, SECONDS_PER_HOUR, seconds_between, traffic_slot
 from cabclock.functions.geo import DROPOFF, PICKUP, has_plausible_distance, straight_miles
-from cabclock.functions.numbers import clamp, finite, total_gap
+from cabclock.functions.numbers import clamp, finite, sum_or_zero, total_gap
 from cabclock.models.quotes import has_plausible_duration, has_plausible_fare
-from cabclock.models.regression import Stage, StagedRegression
-from cabclock.operators.joins import measured_join_side
+from cabclock.models.regression import Stage, StagedRegression, Task, gather_sums
+from cabclock.operators.joins import join_lookup, measured_join_side
+from cabclock.sources.scratch import materialize_and_measure
 
 # The reason given for a trip with so few values that no signal can be measured.
 NO_EVIDENCE = "no_evidence"
 
 # For each learned signal: what is predicted, from what, and with which corrections.
 _EXPECTATIONS = {
-    "distance": ("log_miles", "log_straight", [Stage(("straight_band",))]),
-    "duration": ("log_seconds", "log_miles", [Stage(("slot",))]),
-    "fare": (
+    "distance": Task("log_miles", "log_straight", [Stage(("straight_band",))]),
+    "duration": Task("log_seconds", "log_miles", [Stage(("slot",))]),
+    "fare": Task(
         "log_fare",
         "log_miles",
         [
@@ -32,12 +36,11 @@ _EXPECTATIONS = {
         ],
     ),
 }
-# All signals, each with the least spread to assume: in logarithms, people, fares and money.
+# The signals with a spread, each with the least to assume: in logarithms, fares and money.
 _LEAST_SPREADS = {
     "distance": 0.1,
     "duration": 0.1,
     "fare": 0.07,
-    "passengers": 1.0,
     "tip": 0.1,
     "total": 0.05,
 }
@@ -46,6 +49,10 @@ _LEAST_SPREADS = {
 _LEARNING_LIMIT = 10
 # A tariff with fewer plausible trips is measured by the spreads of all tariffs together.
 _TRIPS_TO_KNOW_A_TARIFF = 30
+# No honest backlog is older than this when it arrives.
+_LONGEST_BACKLOG_DAYS = 366
+# A clock's error is scored in units of this many seconds.
+_CLOCK_TOLERANCE_SECONDS = 600
 
 
 def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
@@ -53,11 +60,16 @@ def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
 
     A void is measured by the size of its amounts, like the trip that it reverses.
     """
-    scaled = _with_scale(_with_signals(_with_measures(trips)))
-    departures = scaled.withColumns({signal: _departure(signal) for signal in _LEAST_SPREADS})
-    score = F.col("odd_score")
-    reasons = [F.when(F.col(signal) == score, signal) for signal in _LEAST_SPREADS]
-    return departures.withColumn("odd_score", F.greatest(*_LEAST_SPREADS, F.lit(0.0))).select(
+    measured = _with_measures(trips)
+    tasks = list(_EXPECTATIONS.values())
+    sums = gather_sums(measured.where("plausible"), tasks, also_by=["passenger_count"])
+    scaled = _with_party_rarity(_with_scale(_with_signals(measured, sums)), sums)
+    departures = scaled.withColumns(
+        {**{signal: _departure(signal) for signal in _LEAST_SPREADS}, "clock": _clock_error()}
+    )
+    score, signals = F.col("odd_score"), [*_LEAST_SPREADS, "passengers", "clock"]
+    reasons = [F.when(F.col(signal) == score, signal) for signal in signals]
+    return departures.withColumn("odd_score", F.greatest(*signals, F.lit(0.0))).select(
         *trips.columns,
         score,
         F.coalesce(*reasons, F.lit(NO_EVIDENCE)).alias("reason"),
@@ -87,16 +99,12 @@ def _with_measures(trips: DataFrame) -> DataFrame:
     return trips.withColumns(sizes).withColumns(logarithms).withColumns(groups)
 
 
-def _with_signals(measured: DataFrame) -> DataFrame:
-    # This merges no partitions. It splits the generated code, which in one piece is too long for
-    # the JIT compiler and runs several times slower.
-    rows = measured.coalesce(2**31 - 1)
-    for signal, (target, feature, stages) in _EXPECTATIONS.items():
-        model = StagedRegression.fit(measured.where("plausible"), target, feature, stages)
-        rows = model.predict(rows, signal).withColumn(signal, F.col(target) - F.col(signal))
+def _with_signals(rows: DataFrame, sums: DataFrame) -> DataFrame:
+    for signal, task in _EXPECTATIONS.items():
+        predicted = StagedRegression.from_sums(sums, task).predict(rows, signal)
+        rows = predicted.withColumn(signal, F.col(task.target) - F.col(signal))
     return rows.withColumns(
         {
-            "passengers": F.col("passenger_count").cast("double"),
             "tip": finite(F.try_divide("tip_amount", "fare_amount")),
             "total": finite(total_gap()),
         }
@@ -129,3 +137,26 @@ def _with_scale(signalled: DataFrame) -> DataFrame:
 def _departure(signal: str) -> Column:
     scale = F.col("scale")[signal]
     return F.abs(F.col(signal) - scale["mean"]) / scale["spread"]
+
+
+def _with_party_rarity(rows: DataFrame, sums: DataFrame) -> DataFrame:
+    """Add ``passengers``: half the root of how many plausible trips come to one of this party size.
+
+    It passes 6 for a size that under 0.7% of them have.
+    """
+    counted = sums.where(F.col("passenger_count").isNotNull())
+    parties, (size_count, total) = materialize_and_measure(
+        counted.groupBy("passenger_count").agg(F.sum("rows").alias("passengers")),
+        F.count("*"),
+        sum_or_zero(F.col("passengers")),
+    )
+    rarity = F.sqrt((total + 1) / (F.zeroifnull(F.col("passengers")) + 1)) / 2
+    rows = join_lookup(rows, parties, ["passenger_count"], "left", size_count)
+    return rows.withColumn("passengers", F.when(F.col("passenger_count").isNotNull(), rarity))
+
+
+def _clock_error() -> Column:
+    """How far a pickup lies after the trip's own arrival, or before the oldest backlog."""
+    lag = seconds_between(PICKUP.time, F.col("received_at"))
+    honest_lag = clamp(lag, 0, _LONGEST_BACKLOG_DAYS * HOURS_PER_DAY * SECONDS_PER_HOUR)
+    return F.abs(lag - honest_lag) / _CLOCK_TOLERANCE_SECONDS

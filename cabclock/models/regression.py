@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabclock.functions.hashing import row_digest
-from cabclock.operators.joins import join_side
+from cabclock.functions.numbers import is_finite
+from cabclock.operators.joins import join_lookup
 from cabclock.sources.scratch import materialize, materialize_and_measure
 
 
@@ -26,12 +27,40 @@ class Stage:
     prior_rows: float = 10.0
 
 
+@dataclass(frozen=True)
+class Task:
+    """What to predict, from which feature, and with which corrections."""
+
+    target: str
+    feature: str
+    stages: Sequence[Stage] = ()
+
+
+def gather_sums(rows: DataFrame, tasks: Sequence[Task], also_by: Sequence[str] = ()) -> DataFrame:
+    """Read the rows once for several tasks: per group, its ``rows`` and the sums of each target.
+
+    A task's sums are over the rows that have both of its values.
+    """
+
+    def sums(task: Task) -> Column:
+        x, y = F.col(task.feature), F.col(task.target)
+        terms = {"n": F.lit(1.0), "x": x, "y": y, "xx": x * x, "xy": x * y}
+        has_both = is_finite(x + y)
+        totals = [F.sum(F.when(has_both, term)).alias(name) for name, term in terms.items()]
+        return F.struct(*totals).alias(task.target)
+
+    keys = {*also_by, *(name for task in tasks for stage in task.stages for name in stage.by)}
+    by_group = rows.groupBy(*sorted(keys))
+    return materialize(by_group.agg(F.count("*").alias("rows"), *map(sums, tasks)))
+
+
 @dataclass(frozen=True)
 class StagedRegression:
     feature: str
     intercept: float
     slope: float
-    corrections: Sequence[tuple[Stage, DataFrame]] = ()
+    # Each stage with its table of lines and their number.
+    corrections: Sequence[tuple[Stage, DataFrame, int]] = ()
 
     @classmethod
     def fit(
@@ -43,39 +72,40 @@ class StagedRegression:
         default: float = 0.0,
     ) -> "StagedRegression":
         """Learn from the rows that have both values; without any, predict ``default``."""
-        sums, (sum_rows, intercept, slope) = materialize_and_measure(
-            _sums(rows, feature, target, stages), F.count("*"), *_line(0.0)
-        )
+        task = Task(target, feature, stages)
+        return cls.from_sums(gather_sums(rows, [task]), task, default)
+
+    @classmethod
+    def from_sums(cls, gathered: DataFrame, task: Task, default: float = 0.0) -> "StagedRegression":
+        """Learn one of the tasks of ``gather_sums``."""
+        keys = {name for stage in task.stages for name in stage.by}
+        sums = gathered.select(*keys, f"{task.target}.*").where(F.col("n") > 0)
+        intercept, slope = sums.agg(*_line(0.0)).first()
         if intercept is None:
-            return cls(feature, default, 0.0)
+            return cls(task.feature, default, 0.0)
 
         sums, corrections = _less_line(sums, F.lit(intercept), F.lit(slope)), []
-        for stage in stages:
+        for stage in task.stages:
             groups = sums.groupBy(row_digest(stage.by).alias("_group"))
-            lines = join_side(materialize(groups.agg(*_line(stage.prior_rows))), sum_rows)
-            corrections.append((stage, lines))
-            sums = _less_line(_with_line(sums, stage, lines), F.col("_intercept"), F.col("_slope"))
-            sums = sums.drop(*lines.columns)
-        return cls(feature, intercept, slope, corrections)
+            lines, (line_count,) = materialize_and_measure(
+                groups.agg(*_line(stage.prior_rows)), F.count("*")
+            )
+            corrections.append((stage, lines, line_count))
+            sums = _with_line(sums, *corrections[-1])
+            sums = _less_line(sums, F.col("_intercept"), F.col("_slope")).drop(*lines.columns)
+        return cls(task.feature, intercept, slope, corrections)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the column ``output``, which is null only where the feature is."""
         x = F.col(self.feature)
         rows = rows.withColumn(output, self.intercept + self.slope * x)
-        for stage, lines in self.corrections:
+        for stage, lines, line_count in self.corrections:
             corrected = F.col(output) + F.zeroifnull(F.col("_intercept") + F.col("_slope") * x)
-            rows = _with_line(rows, stage, lines).withColumn(output, corrected).drop(*lines.columns)
+            rows = _with_line(rows, stage, lines, line_count)
+            rows = rows.withColumn(output, corrected).drop(*lines.columns)
         return rows
 
 
-def _sums(rows: DataFrame, feature: str, target: str, stages: Sequence[Stage]) -> DataFrame:
-    keys = sorted({name for stage in stages for name in stage.by})
-    pairs = rows.dropna(subset=[feature, target])
-    x, y = F.col(feature), F.col(target)
-    terms = {"n": F.lit(1.0), "x": x, "y": y, "xx": x * x, "xy": x * y}
-    return pairs.groupBy(*keys).agg(*[F.sum(term).alias(name) for name, term in terms.items()])
-
-
 def _line(prior_rows: float) -> list[Column]:
     """Aggregates for a ridge fit, whose slope is 0 and not undefined if the feature is constant."""
     n, x, y, xx, xy = map(F.sum, ["n", "x", "y", "xx", "xy"])
@@ -92,5 +122,6 @@ def _less_line(sums: DataFrame, intercept: Column, slope: Column) -> DataFrame:
     )
 
 
-def _with_line(rows: DataFrame, stage: Stage, lines: DataFrame) -> DataFrame:
-    return rows.join(lines, row_digest(stage.by) == F.col("_group"), "left")
+def _with_line(rows: DataFrame, stage: Stage, lines: DataFrame, line_count: int) -> DataFrame:
+    grouped = rows.withColumn("_group", row_digest(stage.by))
+    return join_lookup(grouped, lines, ["_group"], "left", line_count)

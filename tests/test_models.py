@@ -13,7 +13,7 @@ from cabclock.models import faults, forecasts, queries, quotes
 from cabclock.models.regression import Stage, StagedRegression
 from cabclock.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_FIELDS
 from cabclock.sources.dataset import read_trips
-from tests.support import at, cell_of, has_position, on_data, sql_rows, trip, trip_table
+from tests.support import at, cell_of, has_position, on_data, rows_of, sql_rows, trip, trip_table
 
 START, CUTOFF = date(2024, 1, 1), date(2024, 3, 18)
 CLOCK_HOUR = "date_trunc('hour', tpep_pickup_datetime)"
@@ -167,6 +167,23 @@ def test_planted_faults_stand_out_for_the_right_reason(spark, data_dir):
     assert rates.keys() == planted.keys() and min(rates.values()) > 0.9
 
 
+@on_data("sf0.01")
+def test_wrong_clocks_and_rare_parties_are_flagged_but_a_backlog_is_not(spark, data_dir):
+    # Faults made up for the test.
+    wrong = [trip(f"{year}-01-15 19:05", batch_id=-1) for year in (2000, 2009, 2041)]
+    sound = [trip("2024-01-01 19:05", batch_id=-2, passenger_count=size) for size in range(1, 7)]
+    planted = trip_table(spark, [*wrong, *sound, trip(batch_id=-3, passenger_count=0)])
+    scans = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda batch_id: scans.add(1) or batch_id, "long").asNondeterministic()
+    watched = planted.where(counted("batch_id") < 0)
+
+    scored = faults.score_trips(read_trips(spark, data_dir).unionByName(watched))
+
+    flagged = rows_of(scored.where("batch_id < 0 AND is_suspect"), "batch_id", "reason")
+    assert flagged == {(-1, "clock"): 3, (-3, "passengers"): 1}
+    assert scans.value == 3 * planted.count()
+
+
 @on_data("awkward", "empty")
 def test_every_trip_gets_a_score(spark, data_dir):
     scored = queries.score_odd_trips(spark, data_dir).collect()
