@@ -1,6 +1,7 @@
 """Turn the signatures of jobs and reports into a command line, and run the one that is named."""
 
 import argparse
+import csv
 import inspect
 import logging
 import sys
@@ -31,7 +32,6 @@ REPORT_MODULES = (operators, results, plans, quality, demand, places, estimates,
 
 EXIT_CODES = {AnalysisException: 1, InvalidHourError: 2, NotFoundError: 3, EmptyDatasetError: 4}
 
-_SHOWN_ROWS = 50
 _STREAM_SETTINGS = inspect.signature(StreamSettings).parameters
 
 
@@ -63,8 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
     reports = commands.add_parser("report", help=summary, description=summary)
     names = reports.add_subparsers(required=True, metavar="name")
     for report in public_functions(REPORT_MODULES):
-        command = _add_command(names, report.__name__, report)
-        command.add_argument("--output", help="write all rows to this new Parquet folder")
+        _add_command(names, report.__name__, report)
     return parser
 
 
@@ -76,13 +75,15 @@ def public_functions(modules: Sequence[ModuleType]) -> Iterator[Callable]:
                 yield member
 
 
-def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+def _add_command(commands, name: str, function: Callable) -> None:
     text = inspect.getdoc(function)
     command = commands.add_parser(name, help=text.splitlines()[0], description=text)
     command.set_defaults(run=function)
-    _session, *parameters = inspect.signature(function).parameters.values()
+    signature = inspect.signature(function)
+    _session, *parameters = signature.parameters.values()
     _add_arguments(command, parameters)
-    return command
+    if signature.return_annotation is DataFrame:
+        command.add_argument("--output", help="a new Parquet folder; by default CSV is printed")
 
 
 def _add_arguments(command: argparse.ArgumentParser, parameters: Iterable[Parameter]) -> None:
@@ -112,4 +113,7 @@ def _deliver(result: DataFrame | None, output: str | None) -> None:
     if output is not None:
         result.write.parquet(output)
     elif result is not None:
-        result.show(_SHOWN_ROWS, truncate=60)
+        # Rows come one partition at a time, so a result of any size is printed whole.
+        printer = csv.writer(sys.stdout, lineterminator="\n")
+        printer.writerow(result.columns)
+        printer.writerows(result.toLocalIterator())

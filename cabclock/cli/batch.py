@@ -6,14 +6,17 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from cabclock.estimates.sampling import export_sample
-from cabclock.plans import cleaning, counting, upkeep
+from cabclock.plans import cleaning, counting, publishing, upkeep
 from cabclock.plans.archive import archive_files
 from cabclock.plans.incremental import merge_load
 from cabclock.plans.redelivery import apply_deliveries
+from cabclock.plans.run_log import read_run_log
 from cabclock.results import serving
+from cabclock.sources.dated import DatedTable
 from cabclock.sources.result_store import open_store
 from cabclock.sources.versioned import VersionedTable
 from cabclock.streaming.runtime import DEFAULT_INTERVAL_SECONDS
+from cabclock.streaming.spells import busy_spells
 
 StoreFormat = Literal["parquet", "orc", "json"]
 
@@ -25,9 +28,30 @@ def count(
     mode: counting.WriteMode = "overwrite",
     cache: bool = False,
     store_format: StoreFormat = "parquet",
+    log: str | None = None,
 ) -> None:
     """Count trip CSV files per pickup hour, once, and store the counts."""
-    counting.count_files(spark, csv_path, open_store(spark, store, store_format), mode, cache=cache)
+    target, log_table = open_store(spark, store, store_format), log and VersionedTable(spark, log)
+    counting.count_files(spark, csv_path, target, mode, cache=cache, log=log_table)
+
+
+def stages(spark: SparkSession, log: str) -> DataFrame:
+    """Show what each stage of the runs that were given this --log counted, or why it failed."""
+    return read_run_log(VersionedTable(spark, log)).orderBy("run_id", "stage")
+
+
+def publish(
+    spark: SparkSession,
+    deliveries: str,
+    file_list: str,
+    store: str,
+    quarantine: str,
+    store_format: StoreFormat = "parquet",
+) -> DataFrame:
+    """Store the counts that remain after corrections, validation, deduplication and voids."""
+    tables = open_store(spark, store, store_format), VersionedTable(spark, quarantine)
+    publishing.publish_clean_counts(deliveries, spark.read.parquet(file_list), *tables)
+    return publishing.verdict_counts(*tables).orderBy("verdict", "pickup_hour")
 
 
 def recount(
@@ -37,11 +61,13 @@ def recount(
     mode: counting.WriteMode = "append",
     interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
     runs: int | None = None,
+    lowest_run_id: int = 1,
     store_format: StoreFormat = "parquet",
 ) -> None:
     """Count all files again every few seconds, until stopped or for a number of runs."""
     target = open_store(spark, store, store_format)
-    job = counting.recount_files(spark, csv_path, target, mode, interval_seconds=interval_seconds)
+    schedule = {"interval_seconds": interval_seconds, "lowest_run_id": lowest_run_id}
+    job = counting.recount_files(spark, csv_path, target, mode, **schedule)
     for report in islice(job, runs):
         print(report, flush=True)
 
@@ -56,8 +82,13 @@ def lookup(
 def export(
     spark: SparkSession, store: str, folder: str, store_format: StoreFormat = "parquet"
 ) -> None:
-    """Write every stored count to a new folder as JSON lines."""
-    serving.export_counts(open_store(spark, store, store_format), folder)
+    """Write every stored count as JSON lines to a new folder, or with - to standard output."""
+    source = open_store(spark, store, store_format)
+    if folder != "-":
+        serving.export_counts(source, folder)
+        return
+    for (doc,) in serving.all_counts(source).select("doc").toLocalIterator():
+        print(doc)
 
 
 def compact(spark: SparkSession, store: str, store_format: StoreFormat = "parquet") -> None:
@@ -110,3 +141,8 @@ def deduplicate(spark: SparkSession, trips: str, table: str) -> None:
 def sample(spark: SparkSession, trips: str, folder: str, size: int = 10_000, seed: int = 0) -> None:
     """Write a test set with the table's hourly shape as trip CSV files."""
     export_sample(spark.read.parquet(trips), folder, size, seed)
+
+
+def spells(spark: SparkSession, table: str, min_trips: int = 3) -> DataFrame:
+    """Show the spells that stream-spells has found so far."""
+    return busy_spells(DatedTable(spark, table), min_trips)

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from cabclock.cli.batch import StoreFormat
 from cabclock.sources.dataset import stream_trips
+from cabclock.sources.dated import DatedTable
 from cabclock.sources.result_store import open_store
 from cabclock.sources.trip_csv import stream_delivery_lines, stream_trip_csv
 from cabclock.sources.versioned import VersionedTable
@@ -22,15 +23,16 @@ def stream_refresh(
 ) -> None:
     """Replace the stored counts whenever new trip CSV files land."""
     target = open_store(spark, store, store_format)
-    wait_for(counts.refresh_counts(stream_trip_csv(spark, csv_path), target, settings))
+    trips = stream_trip_csv(spark, csv_path, **settings.source_options)
+    wait_for(counts.refresh_counts(trips, target, settings))
 
 
 def stream_ingest(
-    spark: SparkSession, deliveries: str, table: str, quarantine: str, settings: StreamSettings
+    spark: SparkSession, deliveries: str, tables: str, settings: StreamSettings
 ) -> None:
-    """Load landing CSV files into a typed table and set broken lines aside."""
-    lines = stream_delivery_lines(spark, deliveries)
-    wait_for(ingest.ingest_lines(lines, table, quarantine, settings))
+    """Load landing CSV files into a typed table and set broken lines aside in a quarantine."""
+    lines = stream_delivery_lines(spark, deliveries, **settings.source_options)
+    wait_for(ingest.ingest_lines(lines, tables, settings))
 
 
 def stream_runs(
@@ -43,13 +45,15 @@ def stream_runs(
 ) -> None:
     """Append the running counts to the store whenever new trips arrive."""
     target = open_store(spark, store, store_format)
-    wait_for(counts.append_runs(stream_trips(spark, trips), target, settings, first_run_id))
+    stream = stream_trips(spark, trips, **settings.source_options)
+    wait_for(counts.append_runs(stream, target, settings, first_run_id))
 
 
 def stream_distinct(spark: SparkSession, trips: str, table: str, settings: StreamSettings) -> None:
     """Keep hourly counts in which a trip that is delivered again counts once."""
     target = VersionedTable(spark, table)
-    wait_for(counts.count_distinct_trips(stream_trips(spark, trips), target, settings))
+    stream = stream_trips(spark, trips, **settings.source_options)
+    wait_for(counts.count_distinct_trips(stream, target, settings))
 
 
 def stream_hours(
@@ -57,19 +61,22 @@ def stream_hours(
 ) -> None:
     """Keep on-time and late counts per clock hour, and set late trips aside."""
     target = VersionedTable(spark, table)
-    wait_for(windows.count_clock_hours(stream_trips(spark, trips), target, late_table, settings))
+    stream = stream_trips(spark, trips, **settings.source_options)
+    wait_for(windows.count_clock_hours(stream, target, late_table, settings))
 
 
 def stream_sliding(spark: SparkSession, trips: str, table: str, settings: StreamSettings) -> None:
     """Keep each vendor's demand in hour-long windows that start every 15 minutes."""
     target = VersionedTable(spark, table)
-    wait_for(windows.track_sliding_demand(stream_trips(spark, trips), target, settings))
+    stream = stream_trips(spark, trips, **settings.source_options)
+    wait_for(windows.track_sliding_demand(stream, target, settings))
 
 
 def stream_spells(spark: SparkSession, trips: str, table: str, settings: StreamSettings) -> None:
     """Keep the unbroken spells of pickups in each map cell."""
-    target = VersionedTable(spark, table)
-    wait_for(spells.track_spells(stream_trips(spark, trips), target, settings))
+    target = DatedTable(spark, table)
+    stream = stream_trips(spark, trips, **settings.source_options)
+    wait_for(spells.track_spells(stream, target, settings))
 
 
 def stream_surges(
@@ -82,5 +89,6 @@ def stream_surges(
 ) -> None:
     """Keep alerts for hours with twice the pickups that were usual before a date."""
     baseline = windows.weekly_baseline(spark.read.parquet(trips), since, weeks)
-    stream, target = stream_trips(spark, trips), VersionedTable(spark, table)
+    target = VersionedTable(spark, table)
+    stream = stream_trips(spark, trips, **settings.source_options)
     wait_for(windows.raise_surge_alerts(stream, baseline, since, target, settings))

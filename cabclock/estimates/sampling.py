@@ -15,6 +15,8 @@ from cabclock.sources.trip_csv import write_trip_csv
 
 # By how many standard deviations the expected number of candidates exceeds an hour's quota.
 _SAFETY_MARGIN = 6.0
+# Each hour's digests are counted in this many lots. A lot's size bounds the copies of its trips.
+_LOTS = 16_384
 
 
 def preview_hourly_counts(trips: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
@@ -38,19 +40,22 @@ def sample_by_hour(trips: DataFrame, size: int = 10_000, seed: int = 0) -> DataF
     depends only on the seed and on what the table holds, not on its order or partitioning.
 
     Every row is thought of as arriving after a random exponential wait, and the first arrivals
-    are taken. Only digests are shuffled, and only the early ones among them are sorted.
+    are taken. A first pass bounds how many copies each trip can have. With that, the scan itself
+    drops the trips that cannot be early, and only the digests of the others are shuffled.
     """
     keyed = trips.select(
         hour_slot(F.hour(PICKUP.time)).alias("slot"),
         row_digest(TRIP_FIELDS, seed).alias("digest"),
         F.struct(*TRIP_FIELDS).alias("trip"),
-    )
-    quotas, (wanted,) = materialize_and_measure(_quotas(keyed, size), sum_or_zero(F.col("quota")))
-    # There are at most 25 quotas.
-    distinct = keyed.groupBy("slot", "digest").count().join(F.broadcast(quotas), "slot")
+    ).withColumn("lot", F.col("slot") * _LOTS + F.pmod("digest", F.lit(_LOTS)))
+    lots = materialize(keyed.groupBy("slot", "lot").count())
+    quotas, (wanted,) = materialize_and_measure(_quotas(lots, size), sum_or_zero(F.col("quota")))
+
+    def draw(margin: float) -> DataFrame:
+        return materialize(_first_arrivals(_candidates(keyed, lots, quotas, margin), margin))
 
     margin = _SAFETY_MARGIN
-    while (drawn := materialize(_first_arrivals(distinct, margin))).count() < wanted:
+    while (drawn := draw(margin)).count() < wanted:
         margin = 2 * margin + 1
 
     found = keyed.join(join_side(drawn, wanted), ["slot", "digest"], "left_semi")
@@ -65,32 +70,44 @@ def export_sample(trips: DataFrame, folder: str, size: int = 10_000, seed: int =
     return sample
 
 
-def _quotas(keyed: DataFrame, size: int) -> DataFrame:
-    slots = keyed.groupBy("slot").agg(F.count("*").alias("rows"))
+def _quotas(lots: DataFrame, size: int) -> DataFrame:
+    slots = lots.groupBy("slot").agg(F.sum("count").alias("rows"))
     total = slots.agg(F.sum("rows")).scalar()
     share = F.call_function("div", F.col("rows").cast("decimal(20)") * size + total - 1, total)
     return slots.withColumn("quota", F.least(share, "rows"))
 
 
-def _first_arrivals(distinct: DataFrame, margin: float) -> DataFrame:
-    """``slot`` and ``digest`` of each drawn row; too few if the margin was too narrow.
+def _candidates(keyed: DataFrame, lots: DataFrame, quotas: DataFrame, margin: float) -> DataFrame:
+    """The trips that would be early if their whole lot were copies, with their true ``count``.
 
-    Of ``n`` copies still waiting, the next arrives after an exponential wait with rate ``n``, so a
-    trip's first arrivals are found without listing all of its copies.
+    There are at most 25 quotas, and ``_LOTS`` lots for each.
     """
-    quota, copies = F.col("quota"), F.col("count")
+    bounded = keyed.join(F.broadcast(lots.drop("slot")), "lot").join(F.broadcast(quotas), "slot")
+    possible = bounded.where(_is_early(_wait_for(F.lit(0)), margin))
+    return possible.groupBy("slot", "digest", "rows", "quota").count()
 
-    def wait_for(copy: Column) -> Column:
-        return -F.log(unit_fraction(F.col("digest"), copy.cast("long"))) / (copies - copy)
 
-    def is_early(arrival: Column) -> Column:
-        return -F.expm1(-arrival) <= (quota + margin * (F.sqrt(quota) + margin)) / F.col("rows")
-
-    candidates = distinct.where(is_early(wait_for(F.lit(0)))).withColumn(
-        "copy", F.explode(F.sequence(F.lit(0), F.least(copies, quota) - 1))
+def _first_arrivals(distinct: DataFrame, margin: float) -> DataFrame:
+    """``slot`` and ``digest`` of each drawn row; too few if the margin was too narrow."""
+    quota = F.col("quota")
+    copies = distinct.where(_is_early(_wait_for(F.lit(0)), margin)).withColumn(
+        "copy", F.explode(F.sequence(F.lit(0), F.least("count", quota) - 1))
     )
     earlier_copies = Window.partitionBy("slot", "digest").orderBy("copy")
-    arrivals = candidates.withColumn("arrival", F.sum(wait_for(F.col("copy"))).over(earlier_copies))
+    arrivals = copies.withColumn("arrival", F.sum(_wait_for(F.col("copy"))).over(earlier_copies))
     place = F.row_number().over(Window.partitionBy("slot").orderBy("arrival", "digest"))
-    ranked = arrivals.where(is_early(F.col("arrival"))).withColumn("place", place)
+    ranked = arrivals.where(_is_early(F.col("arrival"), margin)).withColumn("place", place)
     return ranked.where(F.col("place") <= quota).select("slot", "digest")
+
+
+def _wait_for(copy: Column) -> Column:
+    """Of ``n`` copies still waiting, the next arrives after an exponential wait with rate ``n``.
+
+    A trip's first arrivals are thus found without listing all ``count`` of its copies.
+    """
+    return -F.log(unit_fraction(F.col("digest"), copy.cast("long"))) / (F.col("count") - copy)
+
+
+def _is_early(arrival: Column, margin: float) -> Column:
+    quota = F.col("quota")
+    return -F.expm1(-arrival) <= (quota + margin * (F.sqrt(quota) + margin)) / F.col("rows")

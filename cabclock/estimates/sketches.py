@@ -1,10 +1,10 @@
 """Summaries of bounded size that each task builds from its own trips."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cabclock.functions.geo import FINE_GRID, PICKUP, has_route, route
-from cabclock.functions.numbers import finite
+from cabclock.functions.numbers import is_finite
 from cabclock.operators.hourly import with_pickup_hour
 
 # The pickup_hour of the row that stands for all hours together.
@@ -12,29 +12,30 @@ WHOLE_DAY = -1
 
 _MEASURES = ("trip_distance", "total_amount")
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A percentile's rank is off by at most the group's size divided by this.
-_RANK_ACCURACY = 2000
+# KLL sketches of this size are off by under 0.04% of the rank in 99 of 100 cases.
+_RANK_SKETCH_SIZE = 8192
 # Sketches of 2**14 hashes are exact up to that size and then have a standard error of 0.8%.
 _SKETCH_BITS = 14
-# An hour's sketches are merged in one task, so their number must not grow with the input.
-_MAX_SKETCHING_TASKS = 10_000
+# The tasks' sketches are merged in this many lots first, so that no task merges all of an hour's.
+_MERGE_LOTS = 512
 
 
 def hourly_percentiles(trips: DataFrame) -> DataFrame:
     """Median and upper percentiles of distance and price per pickup hour, to 0.1% of the rank."""
-
-    def summary(measure: str) -> Column:
-        value = finite(F.col(measure))
-        found = F.percentile_approx(value, list(_PERCENTILES.values()), _RANK_ACCURACY)
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(value).alias("value_count"),
-            *[found[place].alias(name) for place, name in enumerate(_PERCENTILES)],
-        )
-
-    by_hour = with_pickup_hour(trips).coalesce(_MAX_SKETCHING_TASKS).groupBy("pickup_hour")
-    hours = by_hour.agg(F.array(*map(summary, _MEASURES)).alias("measures"))
-    return hours.select("pickup_hour", F.inline("measures")).where(F.col("value_count") > 0)
+    values = with_pickup_hour(trips).unpivot("pickup_hour", _MEASURES, "measure", "value")
+    lots = _in_lots(values.where(is_finite(F.col("value"))), "pickup_hour", "measure").agg(
+        F.count("*").alias("value_count"),
+        F.kll_sketch_agg_double("value", _RANK_SKETCH_SIZE).alias("sketch"),
+    )
+    groups = lots.groupBy("pickup_hour", "measure").agg(
+        F.sum("value_count").alias("value_count"),
+        F.kll_merge_agg_double("sketch", _RANK_SKETCH_SIZE).alias("sketch"),
+    )
+    found = {
+        name: F.kll_sketch_get_quantile_double("sketch", F.lit(fraction))
+        for name, fraction in _PERCENTILES.items()
+    }
+    return groups.withColumns(found).drop("sketch")
 
 
 def distinct_routes(trips: DataFrame) -> DataFrame:
@@ -44,8 +45,7 @@ def distinct_routes(trips: DataFrame) -> DataFrame:
     routes alone, not on repeats or order. The day's sketch is the union of the hours' sketches.
     """
     routed = with_pickup_hour(trips.where(PICKUP.time.isNotNull() & has_route()))
-    by_hour = routed.coalesce(_MAX_SKETCHING_TASKS).groupBy("pickup_hour")
-    hours = by_hour.agg(
+    hours = _in_lots(routed, "pickup_hour").agg(
         F.count("*").alias("trip_count"),
         F.theta_sketch_agg(F.xxhash64(*route(FINE_GRID)), _SKETCH_BITS).alias("routes"),
     )
@@ -65,3 +65,7 @@ def frequent_routes(trips: DataFrame, min_share: float = 0.002) -> DataFrame:
     routes = trips.where(has_route()).groupBy(*route()).agg(F.count("*").alias("estimated_count"))
     total = routes.agg(F.sum("estimated_count")).scalar()
     return routes.where(F.col("estimated_count") / total >= min_share)
+
+
+def _in_lots(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("lot", F.spark_partition_id() % _MERGE_LOTS).groupBy(*keys, "lot")

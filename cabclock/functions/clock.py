@@ -42,6 +42,11 @@ def utc_instant(time: Column) -> Column:
     return F.timestamp_seconds(_exact_seconds(time - moment(_EPOCH)))
 
 
+def epoch_micros(time: Column) -> Column:
+    """The microseconds from the start of 1970 to a time."""
+    return F.unix_micros(utc_instant(time))
+
+
 def parse_timestamp(text: Column) -> Column:
     """The time in a text of the nominal form; null for any other text or an impossible time."""
     return F.when(text.rlike(_NOMINAL_TIME), text.try_cast("timestamp_ntz"))

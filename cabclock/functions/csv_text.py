@@ -1,40 +1,32 @@
-"""The CSV dialect of trip files, for whole files and for single lines held in a column."""
+"""The CSV dialect of trip files. Files, streams and tables of lines are all read through it."""
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
 
-from cabclock.functions.clock import utc_wall_clock
+from cabclock.functions.clock import parse_timestamp, utc_wall_clock
 from cabclock.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_FIELDS, TRIP_SCHEMA
 
 # Unreadable fields become null, quotes follow RFC 4180, and a time without an offset is UTC.
-# A line with more than maxColumns fields fails the job; the default is only 20,480.
-CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"', "timeZone": "UTC", "maxColumns": "250000"}
+CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"', "timeZone": "UTC"}
 
 # No line holds a line break, so with that as the separator each line is a single field.
 UNSPLIT = {"sep": "\n", "quote": ""}
 
 _TIME_FIELDS = (PICKUP_TIME, DROPOFF_TIME)
-
-# Times are read as instants, because Spark nulls a zoneless time that carries an offset.
-CSV_SCHEMA = StructType(
-    [
-        StructField(field.name, TimestampType()) if field.name in _TIME_FIELDS else field
-        for field in TRIP_SCHEMA
-    ]
-)
-
 _QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf"(?:{_QUOTED_FIELD})?+[^,]*+"
+_TRIP_FIELDS_OF_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(TRIP_FIELDS) - 1}}}"
+_STARTS_WITH_YEAR = r"\A[\x00- ]*[+-]?\d{4}"
 
 # Spaces, double quotes and byte-order marks, which may surround a column name.
 _NAME_PADDING = ' "\ufeff'
 
 
 def is_blank(line: Column) -> Column:
-    """Whether a line holds nothing but spaces or tabs."""
-    return ~line.rlike(r"[^ \t]")
+    """Whether a line holds nothing but spaces and control characters, so that readers skip it."""
+    return ~line.rlike(r"[^\x00- ]")
 
 
 def field_count(line: Column) -> Column:
@@ -43,20 +35,43 @@ def field_count(line: Column) -> Column:
     return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
-def text_record(line: Column, separator: str = ",") -> Column:
-    """A struct of a line's 19 fields as unquoted text; absent and empty fields are null."""
-    schema = ", ".join(f"{name} string" for name in TRIP_FIELDS)
-    return F.from_csv(line, schema, CSV_DIALECT | {"sep": separator})
+def with_trip_fields(lines: DataFrame) -> DataFrame:
+    """Add the 19 typed fields of each ``line``. Absent, empty and unreadable ones are null.
+
+    The pickup time is cut out by itself, so a job that needs nothing else parses nothing else.
+    """
+    line = F.col("line")
+    texts = lines.withColumns(
+        {"_record": _record(line, as_text=_TIME_FIELDS), "_pickup": field_text(line, PICKUP_TIME)}
+    )
+    fields = {name: F.col("_record")[name] for name in TRIP_FIELDS}
+    fields[PICKUP_TIME] = read_time(F.col("_pickup"))
+    fields[DROPOFF_TIME] = read_time(fields[DROPOFF_TIME])
+    return texts.withColumns(fields).drop("_record", "_pickup")
 
 
-def typed_record(line: Column) -> Column:
-    """A struct of a line's 19 fields in ``CSV_SCHEMA``, as the file reader would give them."""
-    return F.from_csv(line, CSV_SCHEMA.toDDL(), CSV_DIALECT)
+def field_text(line: Column, name: str) -> Column:
+    """One field as unquoted text; null or empty if the line lacks it."""
+    number = TRIP_FIELDS.index(name) + 1
+    up_to_field = F.substring_index(F.concat(line, F.lit("," * number)), ",", number)
+    unquoted = F.substring_index(up_to_field, ",", -1)
+    return F.when(line.contains('"'), text_record(line)[name]).otherwise(unquoted)
+
+
+def text_record(line: Column) -> Column:
+    """A struct of a line's 19 fields as unquoted text; absent and empty fields are null."""
+    return _record(line, as_text=TRIP_FIELDS)
 
 
 def read_time(text: Column) -> Column:
-    """The UTC time that the file reader would make of one field's text."""
-    return utc_wall_clock(F.from_csv(text, "time timestamp_ltz", CSV_DIALECT | UNSPLIT)["time"])
+    """The UTC time in a field. A time of day without a date is unreadable.
+
+    The nominal form takes a short cut. Other forms are read as instants, because Spark would
+    ignore the offset of a zoneless time.
+    """
+    instant = F.from_csv(text, "time timestamp_ltz", CSV_DIALECT | UNSPLIT)["time"]
+    dated = F.when(text.rlike(_STARTS_WITH_YEAR), utc_wall_clock(instant))
+    return F.coalesce(parse_timestamp(text), dated)
 
 
 def column_name(text: Column) -> Column:
@@ -68,10 +83,12 @@ def column_name(text: Column) -> Column:
     return F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def trip_columns(record: str | None = None) -> list[Column]:
-    """The columns of ``TRIP_SCHEMA`` from those of ``CSV_SCHEMA``, top-level or in a struct."""
-    fields = {name: F.col(f"{record}.{name}" if record else name) for name in TRIP_FIELDS}
-    return [
-        (utc_wall_clock(field) if name in _TIME_FIELDS else field).alias(name)
-        for name, field in fields.items()
-    ]
+def _record(line: Column, as_text: tuple[str, ...]) -> Column:
+    """Extra fields are cut off first, since Spark's parser has a limit on their number."""
+    own_fields = F.when(line.contains('"'), F.regexp_extract(line, _TRIP_FIELDS_OF_LINE, 0))
+    own_fields = own_fields.otherwise(F.substring_index(line, ",", len(TRIP_FIELDS)))
+    schema = ", ".join(
+        f"{field.name} {'string' if field.name in as_text else field.dataType.simpleString()}"
+        for field in TRIP_SCHEMA
+    )
+    return F.from_csv(own_fields, schema, CSV_DIALECT)

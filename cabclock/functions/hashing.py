@@ -4,6 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, TimestampNTZType
+
+from cabclock.functions.clock import epoch_micros
+from cabclock.schema import TRIP_SCHEMA
 
 _FRACTION_BITS = 52
 
@@ -13,6 +17,25 @@ def row_digest(columns: Sequence[str], seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *columns, *[F.isnull(name) for name in columns])
 
 
+def trip_digest() -> Column:
+    """A SHA-256 that stands for the 19 trip fields: equal exactly if they are all equal.
+
+    Null equals null, NaN equals NaN and 0.0 equals -0.0, as when grouping.
+    """
+
+    def spelled(field: StructField) -> Column:
+        value = F.col(field.name)
+        if isinstance(field.dataType, StringType):
+            value = F.concat(F.length(value).cast("string"), F.lit(":"), value)
+        elif isinstance(field.dataType, DoubleType):
+            value = value + 0.0
+        elif isinstance(field.dataType, TimestampNTZType):
+            value = epoch_micros(value)
+        return F.coalesce(value.cast("string"), F.lit(""))
+
+    return F.unhex(F.sha2(F.concat_ws(",", *map(spelled, TRIP_SCHEMA)), 256))
+
+
 def unit_fraction(*values: Column) -> Column:
     """A number strictly between 0 and 1, spread evenly over distinct values."""
     bits = F.shiftrightunsigned(F.xxhash64(*values), 64 - _FRACTION_BITS)

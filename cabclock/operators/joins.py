@@ -36,7 +36,7 @@ def join_lookup(
     how: str = "inner",
     lookup_count: int | None = None,
 ) -> DataFrame:
-    """Join rows, of which one key may hold any share, to a narrow table with one row per key.
+    """Join rows, of which one key may hold any share, to a narrow table with few rows per key.
 
     A small lookup table is broadcast. With a large one the rows are counted per key first, and
     each hot key is salted by the content of its rows. ``how`` is an inner or a left join of any

@@ -15,14 +15,20 @@ from cabclock.operators.ordered import OrderedBlocks, group_sum, running_sum
 
 
 def ranked_values(
-    rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    *aggregates: Column,
+    weight: Column | None = None,
 ) -> DataFrame:
     """One row per group and distinct value, which must not be null.
 
     ``copies`` is the number of rows with the value, ``up_to`` the number with it or a lower one,
     and ``group_size`` the number in the group. Further ``aggregates`` are computed per value.
+    With a ``weight``, each row stands for that many.
     """
-    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"), *aggregates)
+    size = F.count("*") if weight is None else F.sum(weight)
+    counted = rows.groupBy(*keys, value).agg(size.alias("copies"), *aggregates)
     copies = F.col("copies")
     ordered = OrderedBlocks.of(counted, keys, [value])
     return ordered.with_columns(up_to=running_sum(copies), group_size=group_sum(copies)).rows()

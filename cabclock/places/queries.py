@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabclock.places import flows, hotspots
+from cabclock.places import flows, hotspots, pooling, waits
 from cabclock.sources.dataset import read_trips
 
 
@@ -48,3 +48,15 @@ def cell_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map cells scored by how often a cab that keeps following trips is found there."""
     return flows.flow_rank(read_trips(spark, data_dir))
+
+
+def poolable_trips(
+    spark: SparkSession, data_dir: str, seconds: int = 300, metres: float = 500
+) -> DataFrame:
+    """How many trips of each hour could have shared a cab with another."""
+    return pooling.poolable_by_hour(read_trips(spark, data_dir), seconds, metres)
+
+
+def wait_for_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a dropoff the next fare starts, per map cell and hour of the day."""
+    return waits.waits_for_next_pickup(read_trips(spark, data_dir))

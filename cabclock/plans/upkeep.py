@@ -17,15 +17,19 @@ def compact_store(store: FolderStore) -> None:
     """Keep only the newest row of each hour, unchanged.
 
     The old content stays current until the new one is complete, so a stop midway loses nothing.
-    A document collection cannot promise that, and is refused.
+    A document collection cannot promise that, and is refused. Old content that this process wrote
+    is removed at once; what other processes wrote is reported, for its owner to delete.
     """
     if not isinstance(store, FolderStore):
         raise TypeError("Only a folder store can be compacted safely")
     stored = store.read()
     if stored.isEmpty():
         _log.warning("%s holds nothing to compact", store.table.path)
-    else:
-        store.replace_rows(newest_per_hour(stored))
+        return
+    store.replace_rows(newest_per_hour(stored))
+    store.table.release()
+    for path in store.table.superseded_paths():
+        _log.warning("%s is no longer read and can be deleted", path)
 
 
 def verify_store(spark: SparkSession, input_path: str, store: ResultStore) -> DataFrame:

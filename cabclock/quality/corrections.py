@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabclock.operators.joins import measured_join_side
+from cabclock.operators.joins import join_lookup
 from cabclock.quality.files import file_row_counts, trip_lines
 from cabclock.sources.scratch import materialize
 
@@ -21,8 +21,7 @@ def changed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     is_new = F.col("file_id") == F.col("correction")
     texts = (
-        trip_lines(lines)
-        .join(measured_join_side(roles), "file_id")
+        join_lookup(trip_lines(lines), roles, ["file_id"])
         .groupBy("correction", "line")
         .agg(F.count_if(is_new).alias("new"), F.count_if(~is_new).alias("old"))
     )

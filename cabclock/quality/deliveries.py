@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from cabclock.functions.clock import SECONDS_PER_HOUR, hour_start, seconds_between, span
 from cabclock.functions.geo import PICKUP
-from cabclock.functions.hashing import row_digest
+from cabclock.functions.hashing import trip_digest
 from cabclock.functions.numbers import sum_or_zero
-from cabclock.operators.joins import measured_join_side
+from cabclock.operators.joins import join_lookup
 from cabclock.operators.ordered import OrderedBlocks, running_sum
 from cabclock.operators.percentiles import percentile, ranked_values
-from cabclock.schema import TRIP_FIELDS
 from cabclock.sources.scratch import materialize
 
 
@@ -75,10 +74,10 @@ def _first_sendings(trips: DataFrame) -> DataFrame:
     """``batch_id`` and ``count`` of the rows that brought each trip at its earliest arrival.
 
     Spark applies the rank limit in each task before the shuffle, so of a trip that is sent again
-    and again only every task's earliest sending travels on. The digest just speeds up the sort.
+    and again only every task's earliest sending travels on. A digest travels in its place.
     """
-    sendings = trips.groupBy(*TRIP_FIELDS, "received_at", "batch_id").count()
-    by_arrival = Window.partitionBy(row_digest(TRIP_FIELDS), *TRIP_FIELDS).orderBy("received_at")
+    sendings = trips.groupBy(trip_digest().alias("trip"), "received_at", "batch_id").count()
+    by_arrival = Window.partitionBy("trip").orderBy("received_at")
     first = sendings.withColumn("place", F.rank().over(by_arrival)).where(F.col("place") == 1)
     return first.select("batch_id", "count")
 
@@ -102,7 +101,7 @@ def _running_counts(pickups: DataFrame, exact_at: DataFrame) -> DataFrame:
     Times are told apart only in the clock hours of ``exact_at``; any other hour is a single row.
     """
     exact_hours = exact_at.select(hour_start(F.col("time")).alias("hour"), F.lit(1).alias("exact"))
-    marked = pickups.join(measured_join_side(exact_hours.distinct()), "hour", "left")
+    marked = join_lookup(pickups, exact_hours.distinct(), ["hour"], "left")
     time = F.when(F.col("exact").isNotNull(), F.col("time")).otherwise(F.col("hour"))
     in_order = OrderedBlocks.of(marked.groupBy(time.alias("time")).count(), [], ["time"])
     return in_order.with_columns(up_to=running_sum(F.col("count"))).rows()

@@ -7,9 +7,8 @@ columns, finds no times in one with semicolons, and loses the first trip of one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabclock.functions.clock import utc_wall_clock
-from cabclock.functions.csv_text import column_name, is_blank, read_time, typed_record
-from cabclock.operators.joins import measured_join_side
+from cabclock.functions.csv_text import column_name, field_text, is_blank, read_time
+from cabclock.operators.joins import join_lookup
 from cabclock.quality.files import header_lines
 from cabclock.schema import PICKUP_TIME, TRIP_FIELDS
 
@@ -46,14 +45,14 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
 def hourly_counts_by_header(lines: DataFrame) -> DataFrame:
     """Per pickup hour: ``trip_count`` by the files' layouts, and ``positional_count`` without."""
-    layouts = measured_join_side(file_layouts(lines))
-    laid_out = lines.where(~is_blank(F.col("line"))).join(layouts, "file_id")
+    laid_out = join_lookup(lines.where(~is_blank(F.col("line"))), file_layouts(lines), ["file_id"])
     is_usual = (F.col("separator") == ",") & (F.col("pickup_field") == _USUAL_PICKUP_FIELD)
     is_first = F.col("line_no") == F.col("first_line_no")
     by_layout = F.when(is_usual, F.col("by_position")).otherwise(F.hour(read_time(_pickup_text())))
     readings = (
         laid_out.where(~(is_first & F.col("has_header")))
-        .withColumn("by_position", F.hour(utc_wall_clock(typed_record(F.col("line"))[PICKUP_TIME])))
+        .withColumn("by_position", field_text(F.col("line"), PICKUP_TIME))
+        .withColumn("by_position", F.hour(read_time(F.col("by_position"))))
         .groupBy("by_position", by_layout.alias("by_layout"), is_first.alias("was_skipped"))
         .count()
     )

@@ -4,7 +4,7 @@ WITH headers AS (
         lambda name: translate(trim(name, ' "' || chr(65279)),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS given
     FROM trip_lines
-    WHERE regexp_matches(line, '[^ \t]')
+    WHERE regexp_matches(line, '[^\x00- ]')
     GROUP BY file_id
 ), compared AS (
     SELECT file_id, given, [

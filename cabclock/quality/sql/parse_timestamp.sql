@@ -3,7 +3,7 @@ WITH split AS (
         regexp_extract_all(',' || line, ',("[^"]*"|[^,]*)', 1),
         lambda field: nullif(regexp_replace(field, '^"(.*)"$', '\1'), '')) AS fields
     FROM trip_lines
-    WHERE regexp_matches(line, '[^ \t]')
+    WHERE regexp_matches(line, '[^\x00- ]')
     QUALIFY line_no > min(line_no) OVER (PARTITION BY file_id)
 )
 SELECT file_id, line_no,

@@ -1,7 +1,7 @@
 WITH bodies AS (
     SELECT file_id, line
     FROM trip_lines
-    WHERE regexp_matches(line, '[^ \t]')
+    WHERE regexp_matches(line, '[^\x00- ]')
     QUALIFY line_no > min(line_no) OVER (PARTITION BY file_id)
 ), corrections AS (
     SELECT file_id, file_name,

@@ -63,3 +63,7 @@ COUNT_SCHEMA = _nullable(pickup_hour=_INT, trip_count=_LONG)
 STORED_COUNT_SCHEMA = StructType(
     [*_nullable(storage_id=_LONG, run_id=_LONG, stored_at=_TIME), *COUNT_SCHEMA]
 )
+
+RUN_LOG_SCHEMA = _nullable(
+    run_id=_LONG, stage=_TEXT, status=_TEXT, reason=_TEXT, row_count=_LONG, message=_TEXT
+)

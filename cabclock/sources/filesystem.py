@@ -66,6 +66,9 @@ class OwnFolder:
         self._hadoop = hadoop
         self._hadoop_path = hadoop_path
 
+    def subfolder(self, name: str) -> "OwnFolder":
+        return OwnFolder(f"{self.path}/{name}", self._hadoop, self._hadoop_path.suffix(f"/{name}"))
+
     def remove(self) -> None:
         self._hadoop.delete(self._hadoop_path, True)
 

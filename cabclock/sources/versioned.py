@@ -7,29 +7,33 @@ replacement goes to a new subfolder, which counts from the moment its commit fil
     counts/v0000000007-3fa4c1d2/part-*.parquet
     counts/v0000000007-3fa4c1d2/_COMMIT
 
-Until the first replacement, the table is the plain file or folder at its path.
+No rows lie at the top of the folder, so a tool that reads it plainly cannot get outdated ones. A
+plain file or folder that another tool wrote is taken as the content until the first replacement.
 """
 
 import json
-from collections import deque
+from collections import defaultdict, deque
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabclock.errors import WriteConflictError
 from cabclock.sources.filesystem import FileSystem, OwnFolder, without_glob
+from cabclock.sources.literal import few_rows
 
 _COMMIT = "_COMMIT"
 _VERSIONS = "v" + "[0-9]" * 10 + "-" + "[0-9a-f]" * 8
 
+# The versions that this process wrote, by table. They are the only ones that it may remove.
+_OWN_VERSIONS: dict[str, deque[OwnFolder]] = defaultdict(deque)
+
 
 class VersionedTable:
     """One writer at a time may use a table, next to any number of readers.
 
-    Of the versions that this object wrote, it keeps the newest ``keep`` for readers still at
+    Of the versions that this process wrote, it keeps the newest ``keep`` for readers still at
     work and removes the others. Versions that it found stay; see ``superseded_paths``.
     """
 
@@ -43,7 +47,7 @@ class VersionedTable:
         self._format = file_format
         self._keep = keep
         self._files = FileSystem(spark, self.path)
-        self._written: deque[OwnFolder] = deque()
+        self._written = _OWN_VERSIONS[self.path]
 
     def current_folder(self) -> str:
         """Where the present content lies, for tools that read plain folders."""
@@ -61,8 +65,7 @@ class VersionedTable:
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The present content. Given a schema, a table that was never written is empty."""
         if schema is not None and not self._files.exists(self.path):
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(nulls).limit(0)
+            return few_rows(self.spark, [], schema)
         folder = without_glob(self.current_folder())
         return self.spark.read.load(folder, self._format, schema, mode="FAILFAST")
 
@@ -74,7 +77,10 @@ class VersionedTable:
         return json.loads(self._files.read_text(f"{self._folder(version)}/{_COMMIT}"))
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.format(self._format).mode("append").save(self.current_folder())
+        if self._current_version() or self._files.names_in(self.path, "[!._v]*"):
+            rows.write.format(self._format).mode("append").save(self.current_folder())
+        else:
+            self.replace(rows)
 
     def replace(self, rows: DataFrame, note: dict[str, Any] | None = None) -> None:
         """Make ``rows`` the content and ``note`` its note: both, or after a failure neither."""
@@ -90,7 +96,11 @@ class VersionedTable:
             raise
         self._files.write_text(f"{folder.path}/{_COMMIT}", json.dumps(note or {}))
         self._written.append(folder)
-        if len(self._written) > self._keep:
+        self.release(self._keep)
+
+    def release(self, keep: int = 1) -> None:
+        """Remove all but the newest ``keep`` of the versions that this process wrote."""
+        while len(self._written) > max(keep, 1):
             self._written.popleft().remove()
 
     def _current_version(self) -> str | None:

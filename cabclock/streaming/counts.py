@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabclock.errors import WriteConflictError
 from cabclock.functions.clock import hour_slot
+from cabclock.functions.hashing import trip_digest
 from cabclock.functions.numbers import sum_or_zero
-from cabclock.operators.hourly import hourly_counts
+from cabclock.operators.hourly import hourly_counts, with_pickup_hour
 from cabclock.operators.inputs import cached
-from cabclock.schema import COUNT_SCHEMA, PICKUP_TIME, TRIP_FIELDS
+from cabclock.schema import COUNT_SCHEMA
 from cabclock.sources.result_store import ResultStore
 from cabclock.sources.versioned import VersionedTable
 from cabclock.streaming.runtime import StreamSettings, fold_into_table, on_each_refresh
@@ -72,18 +73,21 @@ def count_distinct_trips(
 ) -> list[StreamingQuery]:
     """Keep a table of hourly counts in which a trip counts once, however often it is delivered.
 
-    A copy may come at any time, so every distinct trip is remembered, on disk. This is done by
-    an aggregate and not by ``dropDuplicates``, which would shuffle all copies of a trip to one
-    task: a trip is new if the refresh that last saw it is also the one that first saw it.
+    A copy may come at any time, so a digest of every distinct trip is remembered, on disk. This is
+    done by an aggregate and not by ``dropDuplicates``, which would shuffle all copies of a trip to
+    one task: a trip is new if the refresh that last saw it is also the one that first saw it.
     """
-    sightings = trips.withColumn("refresh_time", F.current_timestamp()).groupBy(*TRIP_FIELDS)
-    seen = sightings.agg((F.min("refresh_time") == F.max("refresh_time")).alias("is_new"))
+    sightings = with_pickup_hour(trips).select(
+        "pickup_hour", trip_digest().alias("digest"), F.current_timestamp().alias("refresh_time")
+    )
+    is_new = F.min("refresh_time") == F.max("refresh_time")
+    seen = sightings.groupBy("pickup_hour", "digest").agg(is_new.alias("is_new"))
 
     def add_new_trips(new_trips: DataFrame) -> DataFrame:
-        both = hourly_counts(new_trips).unionByName(table.read(COUNT_SCHEMA))
+        both = new_trips.withColumn("trip_count", F.lit(1)).unionByName(table.read(COUNT_SCHEMA))
         return both.groupBy("pickup_hour").agg(F.sum("trip_count").alias("trip_count"))
 
-    new_trips = seen.where("is_new").select(PICKUP_TIME)
+    new_trips = seen.where("is_new").select("pickup_hour")
     on_disk = replace(settings, state_on_disk=True)
     return [fold_into_table(new_trips, add_new_trips, table, on_disk, "distinct")]
 

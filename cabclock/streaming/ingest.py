@@ -1,48 +1,61 @@
-"""Load landing CSV files into a typed trip table and set the broken lines aside."""
+"""Load landing CSV files into a typed trip table and set the broken lines aside.
+
+The trip table and the quarantine are two partitions of one folder. A single query therefore reads
+and parses each line once, and commits both in one step.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabclock.functions.csv_text import field_count, trip_columns, typed_record
-from cabclock.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_FIELDS
+from cabclock.functions.csv_text import field_count, with_trip_fields
+from cabclock.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_FIELDS, TRIP_SCHEMA
 from cabclock.streaming.runtime import StreamSettings, append_to_table
 
 ACCEPTED = "accepted"
 
+_TRIPS, _QUARANTINE = "trips", "quarantine"
+
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Add to each ``line`` its parsed ``trip`` and a verdict: field_count, bad_time or accepted."""
-    # Filters are not pushed through a generator; otherwise each would parse the line again.
-    parsed = lines.withColumn("trip", F.explode(F.array(typed_record(F.col("line")))))
-    trip = F.col("trip")
+    """Add to each ``line`` its typed fields and a verdict: field_count, bad_time or accepted."""
     verdict = (
         F.when(field_count(F.col("line")) != len(TRIP_FIELDS), "field_count")
-        .when(trip[PICKUP_TIME].isNull() | trip[DROPOFF_TIME].isNull(), "bad_time")
+        .when(F.isnull(PICKUP_TIME) | F.isnull(DROPOFF_TIME), "bad_time")
         .otherwise(ACCEPTED)
     )
-    return parsed.withColumn("verdict", verdict)
+    return with_trip_fields(lines).withColumn("verdict", verdict)
+
+
+def ingest_lines(lines: DataFrame, path: str, settings: StreamSettings) -> list[StreamingQuery]:
+    """Append each streamed ``(file_id, line)`` once, to the trips or to the quarantine."""
+    is_accepted = F.col("verdict") == ACCEPTED
+    routed = check_lines(lines).withColumns(
+        {
+            "line": F.when(~is_accepted, F.col("line")),
+            "table": F.when(is_accepted, _TRIPS).otherwise(_QUARANTINE),
+        }
+    )
+    return [append_to_table(routed, path, settings, "ingest", ["table"])]
+
 
+def accepted_trips(spark: SparkSession, path: str) -> DataFrame:
+    """``file_id`` and the typed fields of the lines that were accepted."""
+    return _ingested(spark, path).where(F.col("table") == _TRIPS).select("file_id", *TRIP_FIELDS)
 
-def ingest_lines(
-    lines: DataFrame, trips_path: str, quarantine_path: str, settings: StreamSettings
-) -> list[StreamingQuery]:
-    """Append each streamed ``(file_id, line)`` to exactly one of two Parquet tables, once.
 
-    Accepted trips are stored typed; other lines keep their text and get their verdict.
-    """
-    checked = check_lines(lines)
-    accepted = checked.where(F.col("verdict") == ACCEPTED).select("file_id", *trip_columns("trip"))
-    refused = checked.where(F.col("verdict") != ACCEPTED).select("file_id", "line", "verdict")
-    return [
-        append_to_table(accepted, trips_path, settings, "trips"),
-        append_to_table(refused, quarantine_path, settings, "quarantine"),
-    ]
+def quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_id``, ``line`` and ``verdict`` of all other lines."""
+    quarantine = _ingested(spark, path).where(F.col("table") == _QUARANTINE)
+    return quarantine.select("file_id", "line", "verdict")
 
 
-def ingest_summary(spark: SparkSession, trips_path: str, quarantine_path: str) -> DataFrame:
+def ingest_summary(spark: SparkSession, path: str) -> DataFrame:
     """How many lines of each file the two tables hold, by verdict."""
-    accepted = spark.read.schema("file_id long").parquet(trips_path)
-    refused = spark.read.schema("file_id long, verdict string").parquet(quarantine_path)
-    lines = accepted.withColumn("verdict", F.lit(ACCEPTED)).unionByName(refused)
-    return lines.groupBy("file_id", "verdict").agg(F.count("*").alias("line_count"))
+    by_verdict = _ingested(spark, path).groupBy("file_id", "verdict")
+    return by_verdict.agg(F.count("*").alias("line_count"))
+
+
+def _ingested(spark: SparkSession, path: str) -> DataFrame:
+    schema = f"file_id long, line string, verdict string, {TRIP_SCHEMA.toDDL()}, table string"
+    return spark.read.schema(schema).parquet(path)

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cabclock.sources.dataset import read_trips, stream_trips, table_path
-from cabclock.sources.scratch import scratch_table
+from cabclock.sources.dated import DatedTable
+from cabclock.sources.scratch import scratch_path, scratch_table
 from cabclock.streaming import spells, windows
 from cabclock.streaming.runtime import StreamSettings, wait_for
 
@@ -13,14 +14,14 @@ from cabclock.streaming.runtime import StreamSettings, wait_for
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's pickups and passengers in hour-long windows that start every 15 minutes."""
     table, settings = scratch_table(spark), StreamSettings.scratch(spark)
-    wait_for(windows.track_sliding_demand(_trip_stream(spark, data_dir), table, settings))
+    wait_for(windows.track_sliding_demand(_trip_stream(spark, data_dir, settings), table, settings))
     return table.read()
 
 
 def stream_busy_spells(spark: SparkSession, data_dir: str, min_trips: int = 3) -> DataFrame:
     """Spells of pickups in one map cell that no pause of more than 15 minutes breaks."""
-    table, settings = scratch_table(spark), StreamSettings.scratch(spark)
-    wait_for(spells.track_spells(_trip_stream(spark, data_dir), table, settings))
+    table, settings = DatedTable(spark, scratch_path(spark)), StreamSettings.scratch(spark)
+    wait_for(spells.track_spells(_trip_stream(spark, data_dir, settings), table, settings))
     return spells.busy_spells(table, min_trips)
 
 
@@ -30,10 +31,10 @@ def stream_surge_alerts(
     """Clock hours with at least twice the pickups that the preceding weeks led one to expect."""
     table, settings = scratch_table(spark), StreamSettings.scratch(spark)
     baseline = windows.weekly_baseline(read_trips(spark, data_dir), since, weeks)
-    trips = _trip_stream(spark, data_dir)
+    trips = _trip_stream(spark, data_dir, settings)
     wait_for(windows.raise_surge_alerts(trips, baseline, since, table, settings))
     return table.read()
 
 
-def _trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_trips(spark, table_path(data_dir, "trips"))
+def _trip_stream(spark: SparkSession, data_dir: str, settings: StreamSettings) -> DataFrame:
+    return stream_trips(spark, table_path(data_dir, "trips"), **settings.source_options)

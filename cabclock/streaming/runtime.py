@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabclock.errors import WriteConflictError
+from cabclock.sources.dated import DatedTable
 from cabclock.sources.scratch import scratch_path
 from cabclock.sources.versioned import VersionedTable
 
@@ -38,12 +39,18 @@ class StreamSettings:
     state_partitions: int | None = None
     # Keep state in RocksDB instead of executor memory.
     state_on_disk: bool = False
+    # A backlog is worked off in refreshes of about this size, each with its own commit.
+    refresh_gigabytes: float = 256.0
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "StreamSettings":
-        """Run once, with one state partition per core and a checkpoint that is not kept."""
-        cores = spark.sparkContext.defaultParallelism
-        return cls(scratch_path(spark), once=True, state_partitions=cores)
+        """Run once, with a checkpoint that is not kept."""
+        return cls(scratch_path(spark), once=True)
+
+    @property
+    def source_options(self) -> dict[str, str]:
+        """To be passed on to the function that opens the job's stream."""
+        return {"maxBytesPerTrigger": str(max(1, round(self.refresh_gigabytes * 1e9)))}
 
 
 def on_each_refresh(
@@ -72,7 +79,7 @@ def append_to_table(
 def fold_into_table(
     stream: DataFrame,
     fold: Callable[[DataFrame], DataFrame],
-    table: VersionedTable,
+    table: VersionedTable | DatedTable,
     settings: StreamSettings,
     name: str,
 ) -> StreamingQuery:

@@ -3,16 +3,19 @@
 ``session_window`` would send all pickups of a busy cell to one task. Instead, they are first
 reduced to one piece per stretch of clock time that is too short to hold a break. A cell then has
 at most as many pieces as the calendar has stretches, and pieces are joined into spells.
+
+Spells are stored by date and cut at midnight, so a refresh reads and rewrites only the dates that
+it has pickups for. Spells near midnight are joined when they are read.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cabclock.functions.clock import span
 from cabclock.functions.geo import CELL, PICKUP
-from cabclock.sources.versioned import VersionedTable
+from cabclock.sources.dated import DatedTable
 from cabclock.streaming.runtime import StreamSettings, fold_into_table
 
 _SPELL_COLUMNS = (
@@ -21,7 +24,7 @@ _SPELL_COLUMNS = (
 
 
 def track_spells(
-    trips: DataFrame, table: VersionedTable, settings: StreamSettings, gap_minutes: int = 15
+    trips: DataFrame, table: DatedTable, settings: StreamSettings, gap_minutes: int = 15
 ) -> list[StreamingQuery]:
     """Keep a table of all spells; a pause of more than ``gap_minutes`` starts a new one.
 
@@ -30,38 +33,50 @@ def track_spells(
     pickups = trips.where(PICKUP.is_located()).select(*PICKUP.cell(), PICKUP.time.alias("time"))
 
     def add_pickups(new_pickups: DataFrame) -> DataFrame:
-        pieces = _stored_spells(table).unionByName(_pieces(new_pickups, gap_minutes))
-        return _join_pieces(pieces, gap_minutes)
+        days = [day for (day,) in new_pickups.select(_day(F.col("time"))).distinct().collect()]
+        stored = table.read(StructType.fromDDL(_SPELL_COLUMNS), days)
+        pieces = stored.unionByName(_pieces(new_pickups, gap_minutes))
+        dated = pieces.withColumn("day", _day(F.col("first_pickup")))
+        return _join_pieces(dated, gap_minutes, "day")
 
     return [fold_into_table(pickups, add_pickups, table, settings, "spells")]
 
 
-def busy_spells(table: VersionedTable, min_trips: int = 3) -> DataFrame:
-    """The stored spells with at least ``min_trips`` pickups, those still open included."""
-    return _stored_spells(table).where(F.col("trip_count") >= min_trips)
+def busy_spells(table: DatedTable, min_trips: int = 3, gap_minutes: int = 15) -> DataFrame:
+    """The spells with at least ``min_trips`` pickups, those still open included.
+
+    ``gap_minutes`` must be the one that the table was tracked with.
+    """
+    stored = table.read(StructType.fromDDL(_SPELL_COLUMNS))
+    gap = span(minutes=gap_minutes)
+    near_midnight = _day(F.col("first_pickup") - gap) != _day(F.col("last_pickup") + gap)
+    overnight = _join_pieces(stored.where(near_midnight), gap_minutes)
+    spells = stored.where(~near_midnight).unionByName(overnight)
+    return spells.where(F.col("trip_count") >= min_trips)
 
 
-def _stored_spells(table: VersionedTable) -> DataFrame:
-    return table.read(StructType.fromDDL(_SPELL_COLUMNS))
+def _day(time: Column) -> Column:
+    return F.unix_date(time.cast("date"))
 
 
 def _pieces(pickups: DataFrame, gap_minutes: int) -> DataFrame:
-    stretches = pickups.groupBy(*CELL, F.window("time", f"{gap_minutes} minutes").start.alias("at"))
+    stretch = F.floor((F.hour("time") * 60 + F.minute("time")) / gap_minutes)
+    stretches = pickups.groupBy(*CELL, _day(F.col("time")).alias("day"), stretch.alias("at"))
     return stretches.agg(
         F.min("time").alias("first_pickup"),
         F.max("time").alias("last_pickup"),
         F.count("*").alias("trip_count"),
-    ).drop("at")
+    ).drop("day", "at")
 
 
-def _join_pieces(pieces: DataFrame, gap_minutes: int) -> DataFrame:
-    in_order = Window.partitionBy(*CELL).orderBy("first_pickup")
+def _join_pieces(pieces: DataFrame, gap_minutes: int, *within: str) -> DataFrame:
+    in_order = Window.partitionBy(*CELL, *within).orderBy("first_pickup")
     reached = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     follows_break = F.col("first_pickup") > reached + span(minutes=gap_minutes)
     numbered = pieces.withColumn("follows_break", follows_break).withColumn(
         "spell", F.count_if("follows_break").over(in_order)
     )
-    spells = numbered.groupBy(*CELL, "spell").agg(
+    spells = numbered.groupBy(*CELL, *within, "spell").agg(
         F.min("first_pickup").alias("first_pickup"),
         F.max("last_pickup").alias("last_pickup"),
         F.sum("trip_count").alias("trip_count"),

@@ -53,16 +53,16 @@ def test_each_failure_has_its_exit_code(run, tmp_path, capsys, line, code, messa
     [
         ("archive @csv @out", 2),
         ("redeliver @csv @files @out", 2),
+        ("publish @csv @files @out @quarantine", 2),
         ("merge @trips 7 @out", 1),
         ("validate @trips @out @quarantine", 5),
         ("deduplicate @trips @out", 1),
         ("stream-refresh @csv/file_id=1/a.csv @out @checkpoint --once", 2),
-        ("stream-ingest @csv @out @quarantine @checkpoint --once", 2),
+        ("stream-ingest @csv @out @checkpoint --once", 2),
         ("stream-runs @trips @out @checkpoint --once", 1),
         ("stream-distinct @trips @out @checkpoint --once --state-partitions 1", 1),
         ("stream-hours @trips @out @late @checkpoint --once", 1),
         ("stream-sliding @trips @out @checkpoint --once", 4),
-        ("stream-spells @trips @out @checkpoint --once", 1),
         ("stream-surges @trips 2024-01-15 @out @checkpoint --once", 1),
     ],
 )
@@ -94,3 +94,43 @@ def test_a_report_takes_options_and_writes_its_rows(spark, run, data_dir, tmp_pa
     options = "--cutoff 2024-02-01 --days 2 --output @out"
     assert run(f"report forecast_hourly_demand {data_dir} {options}") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 48
+
+
+def test_tracked_spells_can_be_shown(spark, run, tmp_path, capsys):
+    trip_table(spark, [trip()] * 5).write.parquet(str(tmp_path / "trips"))
+
+    assert run("stream-spells @trips @out @checkpoint --once") == run("spells @out") == 0
+
+    (_, spell) = capsys.readouterr().out.splitlines()
+    assert spell == "-4131,3371,2024-01-15 19:05:00,2024-01-15 19:05:00,5"
+
+
+def test_all_counts_can_be_served_on_standard_output(run, tmp_path, capsys):
+    write_pickups(tmp_path / "in.csv", 7)
+    assert run("recount @in.csv @store --runs 2 --interval-seconds 0 --lowest-run-id 40") == 0
+    assert "run_id=41" in capsys.readouterr().out
+
+    assert run("export @store -") == 0
+
+    assert capsys.readouterr().out == '{"pickup_hour":7,"trip_count":1}\n' * 2
+
+
+def test_a_failed_stage_is_named_and_kept_in_the_log(run, tmp_path, capsys, caplog):
+    write_csv(tmp_path / "empty.csv")
+
+    assert run("count @empty.csv @store --log @log") == 4
+    assert run("stages @log") == 0
+
+    assert "The ingest stage failed: Dataset is empty" in caplog.text
+    assert "1,ingest,failed,empty_input,,Dataset is empty" in capsys.readouterr().out
+
+
+@on_data("sf0.01")
+def test_a_summary_is_printed_or_written_whole(spark, run, data_dir, tmp_path, capsys):
+    command = f"validate {data_dir}/trips.parquet @valid @quarantine"
+
+    assert run(command) == run(f"{command} --output @summary") == 0
+
+    _, *lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == spark.read.parquet(str(tmp_path / "summary")).count() > 50
+    assert sum(int(line.split(",")[-1]) for line in lines) == 20_000

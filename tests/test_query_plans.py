@@ -6,13 +6,15 @@ import pytest
 
 from cabclock.demand import queries as demand
 from cabclock.estimates import queries as estimates
+from cabclock.estimates import sampling
 from cabclock.operators import queries as operators
 from cabclock.operators.hourly import hourly_counts
 from cabclock.places import queries as places
 from cabclock.quality import queries as quality
 from cabclock.results import queries as results
+from cabclock.sources.dataset import read_trips
 from cabclock.sources.trip_csv import read_trip_csv
-from tests.support import final_plan, on_data, write_pickups
+from tests.support import final_plan, on_data, sample_dir, write_pickups
 
 pytestmark = on_data("sf0.001")
 
@@ -24,11 +26,31 @@ def shuffles(plan: str) -> int:
 def test_the_hourly_count_reads_one_column_and_shuffles_partial_counts(spark, data_dir, landing):
     from_csv = hourly_counts(read_trip_csv(spark, write_pickups(landing / "a.csv", 7)))
 
-    for plan in map(final_plan, [from_csv, operators.hourly_counts(spark, data_dir)]):
-        assert re.search(r"ReadSchema: struct<tpep_pickup_datetime:\w+>", plan)
+    from_csv, from_table = map(final_plan, [from_csv, operators.hourly_counts(spark, data_dir)])
+
+    assert re.search(r"ReadSchema: struct<tpep_pickup_datetime:\w+>", from_table)
+    assert not re.search("DoubleType|IntegerType", from_csv)
+    for plan in (from_csv, from_table):
         assert shuffles(plan) == 1 and "partial_count" in plan
 
 
+def test_the_batch_audit_shuffles_digests_and_not_trips(spark, data_dir):
+    plan = final_plan(quality.audit_batches(spark, data_dir))
+
+    assert not re.search(r"(Exchange|Aggregate|Sort|Window).*vendorid", plan)
+
+
+def test_the_sample_drops_most_trips_before_it_shuffles(spark, data_dir, monkeypatch):
+    ranked, rank = [], sampling._first_arrivals
+    monkeypatch.setattr(sampling, "_first_arrivals", lambda *a: ranked.append(a[0]) or rank(*a))
+    trips = read_trips(spark, sample_dir("sf0.1"))
+
+    sampling.sample_by_hour(trips, size=1000)
+
+    assert ranked[0].count() < trips.count() / 20
+    assert re.search(r"(?s)Exchange hashpartitioning.*EXPM1", final_plan(ranked[0]))
+
+
 def test_a_lookup_filters_in_the_scan_and_does_not_sort(spark, data_dir):
     plan = final_plan(results.lookup_hour(spark, data_dir))
 
@@ -61,7 +83,7 @@ def test_rankings_are_cut_before_their_shuffle(spark, data_dir, report):
         (places.cell_net_flow, 1),
         (places.route_flows, 2),
         (places.hourly_hotspots, 3),
-        (estimates.approx_hourly_percentiles, 1),
+        (estimates.approx_hourly_percentiles, 2),
         (estimates.approx_distinct_routes, 2),
     ],
 )

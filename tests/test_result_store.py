@@ -194,6 +194,19 @@ def test_compaction_keeps_each_hours_newest_row_as_it_was(spark, store):
     assert store.next_run_id() == 3
 
 
+def test_compaction_frees_the_space_that_this_process_took(spark, store):
+    def bytes_on_disk() -> int:
+        return sum(path.stat().st_size for path in Path(store.table.path).rglob("*.parquet"))
+
+    for trip_count in range(3):
+        store.append(counts(spark, {1: trip_count}))
+    before = bytes_on_disk()
+
+    compact_store(FolderStore(spark, store.table.path))
+
+    assert bytes_on_disk() < before / 2
+
+
 def test_a_compaction_that_stops_midway_loses_nothing(spark, store, monkeypatch):
     for trip_count in (10, 11):
         store.append(counts(spark, {1: trip_count}))

@@ -5,6 +5,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from cabclock.operators.components import component_roots
+from cabclock.operators.random_walk import visit_shares
 from cabclock.sources.scratch import materialize_and_measure, scratch_folder, scratch_path
 from tests.support import rows_of
 
@@ -49,3 +51,15 @@ def test_a_scratch_folder_ends_with_its_block(spark):
         folder = Path(urlparse(path).path)
         assert folder.is_dir()
     assert not folder.exists()
+
+
+@pytest.mark.parametrize("iterate", [component_roots, visit_shares])
+def test_more_iterations_leave_no_more_tables(spark, iterate):
+    def tables_left_by(length: int) -> int:
+        folder = Path(urlparse(scratch_path(spark)).path).parent
+        before = set(folder.iterdir())
+        chain = spark.range(length, numPartitions=1).selectExpr("id AS a", "id + 1 AS b")
+        iterate(chain.selectExpr("*", "a AS source", "b AS target", "1 AS weight")).collect()
+        return len(set(folder.iterdir()) - before)
+
+    assert tables_left_by(1) == tables_left_by(6)

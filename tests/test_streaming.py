@@ -4,12 +4,14 @@ import os
 import time
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cabclock.schema import COUNT_SCHEMA, PICKUP_TIME
 from cabclock.sources.dataset import stream_trips
+from cabclock.sources.dated import DatedTable
 from cabclock.sources.trip_csv import stream_delivery_lines, stream_trip_csv
 from cabclock.streaming import counts, ingest, spells, windows
 from cabclock.streaming.runtime import wait_for
@@ -61,6 +63,11 @@ def stop_after(monkeypatch):
     return run
 
 
+@pytest.fixture
+def dated(spark, tmp_path) -> DatedTable:
+    return DatedTable(spark, str(tmp_path / "dated"), keep=2)
+
+
 def runs(store) -> dict:
     return dict(rows_of(store.read(), "run_id", "pickup_hour", "trip_count"))
 
@@ -159,24 +166,25 @@ def test_copies_are_ignored_across_restarts(trips, deliver, table, settings, sto
 
 
 @pytest.mark.parametrize("waves", [1, 2])
-def test_a_stream_that_starts_over_is_refused(trips, deliver, table, settings, tmp_path, waves):
+def test_a_stream_that_starts_over_is_refused(trips, deliver, dated, settings, tmp_path, waves):
     for _ in range(waves):
         deliver("2024-01-15 07:00")
-        wait_for(spells.track_spells(trips, table, settings))
+        wait_for(spells.track_spells(trips, dated, settings))
     anew = replace(settings, checkpoint=str(tmp_path / "another"))
 
     with pytest.raises(StreamingQueryException, match="out of step"):
-        wait_for(spells.track_spells(trips, table, anew))
+        wait_for(spells.track_spells(trips, dated, anew))
 
 
 def test_each_line_lands_in_one_table_once(spark, landing, settings, tmp_path):
-    accepted, quarantine = str(tmp_path / "trips"), str(tmp_path / "quarantine")
+    tables = str(tmp_path / "tables")
     # Broken lines, made up for the test.
     short, long, untimed = ' 1,"2024-01-15 ', csv_line() + ",", csv_line(tpep_dropoff_datetime="")
 
     def load() -> None:
         lines = stream_delivery_lines(spark, str(landing))
-        wait_for(ingest.ingest_lines(lines, accepted, quarantine, settings))
+        (only_query,) = ingest.ingest_lines(lines, tables, settings)
+        wait_for([only_query])
 
     write_csv(landing / "file_id=1" / "a.csv", csv_line(fare_amount='"7,25"'), "", short, long)
     load()
@@ -185,15 +193,15 @@ def test_each_line_lands_in_one_table_once(spark, landing, settings, tmp_path):
     load()
 
     pickup = at("2024-01-15 19:05:39")
-    stored = rows_of(spark.read.parquet(accepted), "file_id", PICKUP_TIME, "fare_amount")
+    stored = rows_of(ingest.accepted_trips(spark, tables), "file_id", PICKUP_TIME, "fare_amount")
     assert stored == {(1, pickup, None): 1, (2, pickup, 10.0): 2}
-    assert rows_of(spark.read.parquet(quarantine)) == {
+    assert rows_of(ingest.quarantined_lines(spark, tables)) == {
         (1, short, "field_count"): 1,
         (1, long, "field_count"): 1,
         (2, untimed, "bad_time"): 1,
         (2, HEADER, "bad_time"): 1,
     }
-    assert set(rows_of(ingest.ingest_summary(spark, accepted, quarantine))) == {
+    assert set(rows_of(ingest.ingest_summary(spark, tables))) == {
         (1, "accepted", 1),
         (1, "field_count", 2),
         (2, "accepted", 2),
@@ -202,16 +210,15 @@ def test_each_line_lands_in_one_table_once(spark, landing, settings, tmp_path):
 
 
 def test_ingest_can_start_before_the_first_delivery(spark, landing, settings, tmp_path):
-    accepted, quarantine = str(tmp_path / "trips"), str(tmp_path / "quarantine")
+    tables = str(tmp_path / "tables")
     lines = stream_delivery_lines(spark, str(landing))
-    queries = ingest.ingest_lines(
-        lines, accepted, quarantine, replace(settings, once=False, interval_seconds=0.2)
-    )
+    running = replace(settings, once=False, interval_seconds=0.2)
+    queries = ingest.ingest_lines(lines, tables, running)
     try:
         (landing / "file_id=5").mkdir()
         os.link(write_pickups(tmp_path / "a.csv", 7), landing / "file_id=5" / "a.csv")
         deadline = time.monotonic() + 60
-        while ingest.ingest_summary(spark, accepted, quarantine).collect() != [(5, "accepted", 1)]:
+        while ingest.ingest_summary(spark, tables).collect() != [(5, "accepted", 1)]:
             assert all(query.isActive for query in queries) and time.monotonic() < deadline
     finally:
         for query in queries:
@@ -247,23 +254,49 @@ def test_a_late_trip_updates_its_four_windows(trips, deliver, table, settings):
     ]
 
 
-def test_a_late_trip_joins_two_spells(trips, deliver, table, settings, stop_after):
+def test_a_late_trip_joins_two_spells(trips, deliver, dated, settings, stop_after):
     def start():
-        return spells.track_spells(trips, table, settings)
+        return spells.track_spells(trips, dated, settings)
 
     deliver("2024-01-15 10:00", "2024-01-15 10:30", "2024-01-15 10:45:00.000001")
     wait_for(start())
-    assert spells.busy_spells(table).isEmpty()
+    assert spells.busy_spells(dated).isEmpty()
 
     deliver("2024-01-15 10:15")
-    stop_after(table, "replace", start)
+    stop_after(dated, "replace", start)
     deliver("2024-01-15 10:01", "2024-01-15 10:29")
     wait_for(start())
 
-    found = rows_of(spells.busy_spells(table), "first_pickup", "last_pickup", "trip_count")
+    found = rows_of(spells.busy_spells(dated), "first_pickup", "last_pickup", "trip_count")
     assert found == {(at("2024-01-15 10:00"), at("2024-01-15 10:30"), 5): 1}
 
 
+def test_a_refresh_writes_only_its_dates_and_spells_cross_midnight(trips, deliver, dated, settings):
+    def files_after(*pickups: str) -> set:
+        deliver(*pickups)
+        wait_for(spells.track_spells(trips, dated, settings))
+        return set(Path(dated.path).glob("rows-*/day=*/*.parquet"))
+
+    before = files_after("2024-01-10 12:00", "2024-01-15 23:30", "2024-01-15 23:45")
+    for minute in ("00", "15", "31"):
+        after = files_after(f"2024-01-16 00:{minute}")
+
+    assert len(before) == 2 and before < after and len(after) == 2 + 2
+    found = rows_of(spells.busy_spells(dated), "first_pickup", "last_pickup", "trip_count")
+    assert found == {(at("2024-01-15 23:30"), at("2024-01-16 00:15"), 4): 1}
+
+
+def test_a_backlog_is_split_into_refreshes(spark, landing, deliver, table, settings):
+    for _ in range(2):
+        deliver(trip(store_and_fwd_flag="x" * 1500, extra=float("nan")))
+    small_steps = replace(settings, refresh_gigabytes=1e-9)
+
+    stream = stream_trips(spark, str(landing), **small_steps.source_options)
+    wait_for(counts.count_distinct_trips(stream, table, small_steps))
+
+    assert counts_of(table.read()) == {19: 1} and table.note()["refresh"] >= 1
+
+
 def test_an_alert_is_raised_and_kept_current(spark, trips, deliver, table, settings):
     since = date(2024, 1, 15)
     history = trip_table(spark, map(trip, ["2023-12-25 10:00"] + ["2024-01-01 10:00"] * 6))

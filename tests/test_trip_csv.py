@@ -1,13 +1,21 @@
 import gzip
+from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from cabclock.functions.csv_text import field_count, trip_columns, typed_record
+from cabclock.functions.csv_text import field_count, with_trip_fields
 from cabclock.operators.hourly import hourly_counts
-from cabclock.schema import PICKUP_TIME, TRIP_FIELDS, TRIP_SCHEMA
-from cabclock.sources.trip_csv import read_deliveries, read_trip_csv, write_trip_csv
+from cabclock.quality.files import file_row_counts, trip_lines
+from cabclock.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_FIELDS, TRIP_SCHEMA
+from cabclock.sources.trip_csv import (
+    read_deliveries,
+    read_trip_csv,
+    stream_trip_csv,
+    write_trip_csv,
+)
+from cabclock.streaming.runtime import append_to_table, wait_for
 from tests.support import (
     HEADER,
     at,
@@ -74,6 +82,43 @@ def test_a_field_is_read_or_nulled_alone(spark, landing, field, readings):
     assert found == [(value, 13.25) for value in readings.values()]
 
 
+@pytest.mark.parametrize("source", ["file", "stream", "table"])
+def test_rare_spellings_are_read_alike_from_every_source(spark, landing, settings, source):
+    def line(time="", count="", fare=""):
+        return csv_line(time, tpep_dropoff_datetime=time, passenger_count=count, fare_amount=fare)
+
+    # Lines made up for the test, each with its time, passengers and fare.
+    readings = {
+        line(fare="1d"): (None, None, 1.0),
+        line(fare="2f"): (None, None, 2.0),
+        line(fare="0x1p3", count="\u0663"): (None, 3, 8.0),
+        line("2024-1-5 7:5:3"): (at("2024-01-05 07:05:03"), None, None),
+        line("2024-01-15 07:00:00 PST"): (at("2024-01-15 15:00"), None, None),
+        line("07:05:39", "4"): (None, 4, None),
+        line("2024-01-16", "5") + ",x" * 300_000: (at("2024-01-16"), 5, None),
+        line('"2024-01-17"', "6", '"7,25"') + ',"x"' * 300_000: (at("2024-01-17"), 6, None),
+        "\x7f": (None, None, None),
+    }
+    text = ["\x1a", HEADER, "\x0c", " \t\x00", *readings]
+    write_csv(landing / "a.csv", *text, header=None)
+
+    if source == "file":
+        trips = read_trip_csv(spark, str(landing))
+    elif source == "stream":
+        out = str(landing.parent / "out")
+        wait_for([append_to_table(stream_trip_csv(spark, str(landing)), out, settings, "copy")])
+        trips = spark.read.parquet(out)
+    else:
+        rows = [(1, *numbered) for numbered in enumerate(text, 1)]
+        lines = spark.createDataFrame(rows, "file_id long, line_no long, line string")
+        trips = with_trip_fields(trip_lines(lines))
+        files = spark.createDataFrame([(1, "a.csv")], "file_id long, file_name string")
+        assert file_row_counts(files, lines).first().row_count == len(readings)
+
+    found = rows_of(trips, PICKUP_TIME, DROPOFF_TIME, "passenger_count", "fare_amount")
+    assert found == Counter((values[0], *values) for values in readings.values())
+
+
 def test_fields_bind_by_position_whatever_the_header_says(spark, landing):
     path = write_csv(landing / "a.csv", csv_line(), header=",".join(reversed(TRIP_FIELDS)))
 
@@ -122,7 +167,7 @@ def test_deliveries_know_their_file(spark, landing):
 
 def test_a_line_in_a_column_is_read_as_it_is_in_a_file(spark, landing):
     lines = spark.createDataFrame([(line,) for line in DAMAGED_LINES], "line string")
-    parsed = lines.select(typed_record(F.col("line")).alias("trip")).select(trip_columns("trip"))
+    parsed = with_trip_fields(lines).drop("line")
 
     from_file = read_trip_csv(spark, write_csv(landing / "a.csv", *DAMAGED_LINES))
     assert rows_of(parsed) == rows_of(from_file)

@@ -32,7 +32,8 @@ def test_new_content_can_be_computed_from_the_old(spark, table):
 
 def test_appends_go_to_the_present_content(spark, table):
     table.append(spark.range(1))
-    assert spark.read.parquet(table.path).count() == 1
+    table.append(spark.range(1))
+    assert spark.read.parquet(table.current_folder()).count() == 2
 
     table.replace(spark.range(5, 6))
     table.append(spark.range(7, 8))
@@ -68,17 +69,28 @@ def test_rows_that_were_never_committed_are_ignored(spark, table, monkeypatch, f
     assert ids(table) == [7]
 
 
-def test_a_writer_removes_only_its_own_old_versions(spark, table):
-    table.replace(spark.range(1))
-    later = VersionedTable(spark, table.path, keep=2)
-    for size in range(2, 6):
-        later.replace(spark.range(size))
+def test_a_process_removes_its_own_old_versions_and_nothing_else(spark, table):
+    found = Path(table.path) / "v0000000001-0123abcd"
+    spark.range(1).write.parquet(str(found))
+    (found / "_COMMIT").write_text("{}")
+    (found.parent / "notes.txt").write_text("not the table's")
+
+    for size in range(12):
+        VersionedTable(spark, table.path, keep=2).replace(spark.range(size, numPartitions=1))
+
+    assert versions(table) == [1, 12, 13]
+    assert (found.parent / "notes.txt").exists()
+
+
+def test_a_plain_read_never_returns_replaced_rows(spark, table):
+    table.append(spark.range(5))
+    table.replace(spark.range(7, 8))
 
-    assert versions(table) == [1, 4, 5]
+    assert spark.read.schema("id long").parquet(table.path).isEmpty()
 
 
 def test_superseded_paths_are_the_earlier_contents_and_nothing_else(spark, table):
-    table.append(spark.range(1).coalesce(1))
+    spark.range(1).coalesce(1).write.parquet(table.path)
     assert table.superseded_paths() == []
     (plain,) = Path(table.path).glob("*.parquet")
     (plain.parent / "v0-notes.txt").write_text("not the table's")
