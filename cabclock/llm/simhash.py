@@ -53,9 +53,9 @@ def near_duplicate_groups(
     """``doc_id``, ``fingerprint`` and ``component_id`` for each row.
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and no link is missed.
-    ``component_id`` is the lowest ``doc_id`` that links lead to. Rows with the same id are in the
-    same group. A row without an id joins the rows with its very fingerprint; if none of these has
-    an id, its group is null.
+    ``component_id`` is the lowest ``doc_id`` that links lead to, so groups with the same lowest id
+    are one. A row without an id joins the rows with its very fingerprint; if none of these has an
+    id, its group is null.
     """
     prints = with_fingerprint(docs.select("doc_id", text), shingle_words, text)
     return fingerprint_groups(materialize(prints.select("doc_id", "fingerprint")), max_distance)
@@ -69,17 +69,19 @@ def drop_near_duplicates(
     Of several rows with that id, one stays. Rows without an id cannot be the lowest and go.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, text)
-    is_first = F.col("doc_id") == F.col("component_id")
-    by_id = groups.groupBy("doc_id", is_first.alias("stays")).count()
+    leading = F.when(F.col("doc_id") == F.col("component_id"), F.col("fingerprint"))
+    by_id = groups.groupBy("doc_id").agg(F.min(leading).alias("keep"), F.count("*").alias("rows"))
     # Most ids stand for one row that stays. Joining only the others spares shuffling the texts.
     exceptions, (exception_count, repeated_count) = materialize_and_measure(
-        by_id.where(~F.col("stays") | (F.col("count") > 1)), F.count("*"), F.count_if("stays")
+        by_id.where(F.isnull("keep") | (F.col("rows") > 1)), F.count("*"), F.count("keep")
     )
     identified = docs.where(F.col("doc_id").isNotNull())
     kept = identified.join(join_side(exceptions, exception_count), "doc_id", "left_anti")
     if repeated_count:
-        repeated = join_side(exceptions.where("stays"), repeated_count)
-        kept = kept.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        boxed = docs.select("doc_id", F.col(text).alias("text"), F.struct("*").alias("row"))
+        repeats = boxed.join(join_side(exceptions.dropna(), repeated_count), "doc_id")
+        leaders = with_fingerprint(repeats, shingle_words).where("fingerprint = keep")
+        kept = kept.unionByName(leaders.dropDuplicates(["doc_id"]).select("row.*"))
     return kept.to(docs.schema)
 
 
@@ -96,7 +98,10 @@ def fingerprint_groups(
         distinct.where(F.col("node").isNotNull()), F.count("*"), F.count_if(is_shared)
     )
     balls = _Balls.for_count(distinct_count, max_distance, variants_per_task)
-    roots = component_roots(_links(distinct, balls, variants_per_task))
+    # A stored split holds so many fingerprints that their bundles would swamp one task.
+    tasks = 4 * distinct_count * balls.bundles_each // variants_per_task + 1
+    dealt = distinct.repartition(tasks, "fingerprint")
+    roots = component_roots(_links(dealt, balls, variants_per_task))
 
     shared = distinct.where(is_shared).select("fingerprint", "node")
     rows = join_lookup(prints, shared, ["fingerprint"], "left", shared_count)
@@ -188,6 +193,10 @@ class _Balls:
     def radius(self) -> int:
         return (self.max_distance + 1) // 2
 
+    @property
+    def bundles_each(self) -> int:
+        return _ball_size(64 - self.suffix_bits, self.radius)
+
     def prefix_flips(self) -> Column:
         """Makes a row for each way to flip leading bits, with its number of ``variants``."""
         ways = [

@@ -83,7 +83,7 @@ def test_one_row_of_each_group_stays_even_if_nothing_can_be_broadcast(spark, mon
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     long, other = prose(1, 5000), prose(2, 50)
     rows = [(3, long), (3, long), (5, f"{long} More."), (6, long.upper()), (7, None), (8, " ")]
-    rows += [(None, other), *[(no, other) for no in range(10, 60)]]
+    rows += [(None, other), (10, long), *[(no, other) for no in range(10, 60)]]
     clutter = "fingerprint", "component_id", "count", "stays"
 
     kept = simhash.drop_near_duplicates(with_clutter(document_rows(spark, rows), *clutter))
