@@ -22,6 +22,8 @@ from cabclock.llm.workers import Columns, map_batches, map_groups, text_of
 from cabclock.sources.scratch import materialize_and_measure
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
+# A piece's serial number and its place, under the only names that no caller's column can have.
+_NEW_PLACE = "sequence_id long, offset struct<sequence_id: long, offset: long>"
 _ID_BYTES = 4
 _WORDS_PER_CALL = 200
 _SEPARATOR = "\x01"
@@ -86,18 +88,10 @@ def place_pieces(
 
     shard_count = max(1, math.ceil(short_count / shard_pieces))
     short = pieces.where(length < max_tokens)
-    dealt = short.select(
-        F.pmod(F.xxhash64("sequence_id"), F.lit(shard_count)).cast("int").alias("shard"),
-        F.col("sequence_id").alias("serial"),
-        length,
-    )
+    shard = F.pmod(F.xxhash64("sequence_id"), F.lit(shard_count))
+    dealt = short.select(shard.alias("shard"), F.col("sequence_id").alias("serial"), length)
     solve = partial(_pack_shard, capacity=max_tokens, steps_per_piece=steps_per_piece)
-    places = map_groups(
-        dealt.repartitionById(shard_count, "shard"),
-        ["shard"],
-        solve,
-        "sequence_id long, offset struct<sequence_id: long, offset: long>",
-    )
+    places = map_groups(dealt, ["shard"], solve, _NEW_PLACE)
     placed = short.drop("offset").join(places, "sequence_id")
     placed = placed.withColumns({name: F.col("offset")[name] for name in alone})
     return pieces.where(length == max_tokens).unionByName(placed)
