@@ -8,7 +8,8 @@ the empty context all bytes that are not excluded are equally likely.
 
 The model is trained beforehand, so a byte's code length depends only on the *gram* of its context
 and itself. Each distinct gram is therefore priced once. The trie of contexts, read from the last
-byte backwards, is split among tasks by its first two levels, and no task holds all of it.
+byte backwards, is split among tasks by its first two levels. However large the corpus, a branch
+has at most ``256 ** (order - 1)`` grams.
 """
 
 import math
@@ -90,15 +91,13 @@ def _prices(counts: DataFrame, order: int) -> DataFrame:
     counts, (gram_count,) = materialize_and_measure(counts, F.count("*"))
     # The levels above the branches follow from the counts of byte pairs, of which there are 65,536.
     pair = F.col("unit").bitwiseAND(_low_bytes(_BRANCH_ORDER))
-    trunk = [column.to_numpy() for column in counts.groupBy(pair).sum("count").toArrow().columns]
+    pairs = [column.to_numpy() for column in counts.groupBy(pair).sum("count").toArrow().columns]
+    trunk = [_Level(depth, *pairs) for depth in range(_BRANCH_ORDER)]
 
     def price(shard: pa.Table) -> Columns:
         grams, uses, seen = (shard[name].to_numpy() for name in ("unit", "uses", "count"))
-        levels = [
-            _Level(depth, *(trunk if depth < _BRANCH_ORDER else (grams, seen)))
-            for depth in range(order + 1)
-        ]
-        return grams, uses, _log_probabilities(grams, levels)
+        branches = [_Level(depth, grams, seen) for depth in range(_BRANCH_ORDER, order + 1)]
+        return grams, uses, _log_probabilities(grams, trunk + branches)
 
     branch = F.shiftright("unit", 8).bitwiseAND(_low_bytes(_BRANCH_ORDER))
     shard = F.pmod(F.xxhash64(branch), F.lit(gram_count // _GRAMS_PER_SHARD + 1))
