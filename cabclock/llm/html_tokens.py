@@ -18,6 +18,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to read a number of thousands of digits, and eight already name no character.
+_NUMBERED = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML elements by their effect on running text. All others are containers.
 _ELEMENTS = {
@@ -121,7 +123,7 @@ class _Reader:
     def _text(self, raw: str, position: int) -> None:
         parent = self._open[-1]
         if raw and not parent.in_furniture:
-            text = html.unescape(raw).replace("\n", " ")
+            text = html.unescape(_NUMBERED.sub(r"&#\1", raw)).replace("\n", " ")
             self._add("link_word" if parent.in_link else "word", len(text.split()), text, position)
 
     def _start_tag(self, name: str, attributes: str, position: int) -> None:

@@ -64,8 +64,9 @@ def test_words_score_positive_and_tags_negative(weights):
         ("<p>open script</p><script>a b c d e", "open script"),
         (f"<form id=page><div>{BODY}</div></form>", f"{TITLE}\n{FIRST}\n{SECOND}\nEnd."),
         ("<nav>only a menu</nav><p> </p>", ""),
+        (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A \N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_text_is_decoded_and_spaced(page, text):
     assert main_text.main_text(page, ASSUMED) == text

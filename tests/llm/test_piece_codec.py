@@ -92,7 +92,9 @@ def test_ids_that_spell_nothing_are_skipped(spark, model_path, sentencepiece):
     rows = [(0, None), (1, []), (2, [1, cat, None, -5, 10**12, 0, cat, 2]), (3, [cat, stray_byte])]
     lists = spark.createDataFrame(rows, "doc_id long, ids array<long>").coalesce(1)
 
-    assert by_id(with_decoded_text(lists, model_path), "decoded") == ["", "", "cat cat", "cat\ufffd"]
+    decoded = with_decoded_text(lists, model_path)
+
+    assert by_id(decoded, "decoded") == ["", "", "cat cat", "cat\ufffd"]
 
 
 def test_odd_rows_are_all_kept(spark, model_path, sentencepiece):
