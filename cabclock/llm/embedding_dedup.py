@@ -13,9 +13,11 @@ spanning forest. Three things keep large groups of copies from making this quadr
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,9 +62,9 @@ def embedding_groups(
     hashed = with_computed_columns(
         distinct.withColumn("dimensions", F.size("vector")),
         F.col("vector"),
-        partial(_buckets, index=index),
-        "buckets array<long>",
-    )
+        partial(_units_and_buckets, index=index),
+        "unit array<double>, buckets array<long>",
+    ).drop("vector")
     vectors = materialize(hashed.withColumn("serial", F.monotonically_increasing_id()))
 
     members = _core_members(vectors, min_cosine)
@@ -106,20 +108,23 @@ def _with_digest(embeddings: DataFrame) -> DataFrame:
     return rows.withColumn("digest", F.when(usable, digest))
 
 
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length. Scaling by the largest component first avoids overflow."""
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
-def _buckets(vectors: pa.Array, index: CrossPolytopeHash) -> Iterator[Columns]:
+def _units_and_buckets(vectors: pa.Array, index: CrossPolytopeHash) -> Iterator[Columns]:
+    """Takes each run of vectors of one length at once."""
     lengths = vectors.value_lengths().to_numpy()
-    buckets = np.empty((len(vectors), index.tables * index.probes), np.int64)
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        buckets[rows] = index.buckets(_unit_rows(vectors.take(rows)))
-    yield [pa.FixedSizeListArray.from_arrays(buckets.ravel(), buckets.shape[1])]
+    for start, end in pairwise(np.flatnonzero(np.diff(lengths, prepend=0, append=0))):
+        matrix = _matrix(vectors[start:end])
+        # Scaling by the largest component first avoids overflow.
+        matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
+        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        yield [
+            pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1])
+            for rows in (units, index.buckets(units))
+        ]
 
 
 def _core_members(vectors: DataFrame, min_cosine: float) -> DataFrame:
@@ -127,7 +132,7 @@ def _core_members(vectors: DataFrame, min_cosine: float) -> DataFrame:
     # The margin keeps rounding from admitting a pair just below the threshold.
     half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
     near = F.filter("spots", lambda spot: _dot(spot.centre, F.col("unit")) >= half_angle_cosine)
-    candidates = _with_unit(vectors.join(F.broadcast(_crowded_spots(vectors, min_cosine)), _SPACE))
+    candidates = vectors.join(F.broadcast(_crowded_spots(vectors, min_cosine)), _SPACE)
     members = candidates.select("serial", "node", "copies", F.explode(near["core"]).alias("core"))
     members = materialize(members)
     cores = members.groupBy("core").agg(F.sum("copies").alias("size"), F.min("node").alias("b"))
@@ -142,7 +147,7 @@ def _crowded_spots(vectors: DataFrame, min_cosine: float) -> DataFrame:
     crowded = homes.groupBy(_BUCKET).count().where(F.col("count") >= _MIN_CROWD)
     crowded = crowded.orderBy(F.desc("count"), *_BUCKET).limit(_MAX_CORES)
     sums = (
-        _with_unit(homes.join(F.broadcast(crowded), _BUCKET))
+        homes.join(F.broadcast(crowded), _BUCKET)
         .select(*_BUCKET, "count", F.posexplode("unit"))
         .groupBy(*_BUCKET, "count", "pos")
         .agg(F.struct("pos", F.sum("col").alias("total")).alias("axis"))
@@ -159,14 +164,6 @@ def _crowded_spots(vectors: DataFrame, min_cosine: float) -> DataFrame:
     return vectors.sparkSession.createDataFrame([(*key, of) for key, of in spots.items()], schema)
 
 
-def _with_unit(vectors: DataFrame) -> DataFrame:
-    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
-    scaled = F.transform("vector", lambda x: x / F.col("scale"))
-    vectors = vectors.withColumn("scale", largest).withColumn("vector", scaled)
-    vectors = vectors.withColumn("scale", F.sqrt(_dot(F.col("vector"), F.col("vector"))))
-    return vectors.withColumn("unit", scaled)
-
-
 def _dot(one: Column, other: Column) -> Column:
     return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
 
@@ -198,7 +195,7 @@ def _tiles(vectors: DataFrame, cores: DataFrame, probes: int, block_rows: int) -
     placed = join_lookup(visits, loads, _BUCKET).select(
         *_BUCKET, "serial", "core", block.alias("block"), partners.alias("partners")
     )
-    placed = placed.join(vectors.select("serial", "node", "copies", "vector", "buckets"), "serial")
+    placed = placed.join(vectors.select("serial", "node", "copies", "unit", "buckets"), "serial")
     placed = placed.withColumn("partners", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     low, high = F.least("block", "partners"), F.greatest("block", "partners")
     return placed.withColumns({"tile": F.shiftleft(low, 32) + high, "one_block": low == high})
@@ -207,8 +204,7 @@ def _tiles(vectors: DataFrame, cores: DataFrame, probes: int, block_rows: int) -
 def _compare(tile: pa.Table, min_cosine: float, probes: int) -> Columns:
     """Verify the candidates of a tile. A pair counts only in the lowest bucket where it meets."""
     bucket = tile["bucket"][0].as_py()
-    units = _unit_rows(tile["vector"].combine_chunks())
-    visited = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    units, visited = _matrix(tile["unit"]), _matrix(tile["buckets"])
     homes = visited[:, ::probes]
     at_home = (homes == bucket).any(axis=1)
     core, block = tile["core"].to_numpy(), tile["block"].to_numpy()
