@@ -4,7 +4,6 @@ import html
 import re
 from collections import Counter
 from collections.abc import Collection
-from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -44,7 +43,7 @@ _FURNITURE_NAMES = set(
     widget""".split()
 )
 # Elements that stay furniture even if they hold the heading.
-_SURELY = ("aside", "dialog", "footer", "header", "nav")
+_FIRM = ("aside", "dialog", "footer", "header", "nav")
 # Words that make a class describe a layout or a topic, as in "has-sidebar", and not the element.
 _QUALIFIERS = set("category has no tag with without".split())
 
@@ -68,9 +67,11 @@ class Page(NamedTuple):
     marked: range | None
 
 
-@dataclass(slots=True)
-class _Element:
+class _Element(NamedTuple):
+    """An element that is open, with what it inherits from those around it."""
+
     name: str
+    position: int
     first_token: int
     mark: int = 0
     in_furniture: bool = False
@@ -85,26 +86,37 @@ def tokenize(markup: str) -> Page:
     hides the page's heading, and no other article is in sight, the wrappers are read as containers.
     """
     reader = _Reader(markup)
-    if reader.wrappers and not reader.has_heading and reader.marked is None:
+    if reader.wrappers and not reader.has_heading and reader.marked() is None:
         reader = _Reader(markup, containers=reader.wrappers)
-    return Page(reader.tokens, reader.marked)
+    return Page(reader.tokens, reader.marked())
 
 
 class _Reader:
     def __init__(self, markup: str, containers: Collection[int] = ()) -> None:
         """``containers`` has the positions of start tags that are not to be taken as furniture."""
         self.tokens: list[Token] = []
-        self.marked: range | None = None
-        self.has_heading = False
         self.wrappers: set[int] = set()
         self._containers = containers
         self._words_before = [0]
-        self._open = [_Element("", 0)]
+        self._last_heading = -1
+        self._open = [_Element("", -1, 0)]
         self._open_names = Counter()
-        self._open_positions = []
-        self._best_mark = 0, 0
+        self._marks: list[tuple[int, bool, int, range]] = []
         self._read(markup)
 
+    @property
+    def has_heading(self) -> bool:
+        return self._last_heading >= 0
+
+    def marked(self) -> range | None:
+        """Teasers and comments are marked as articles too, but are short and lack the heading."""
+        credible = [
+            (mark, holds_heading, words, span)
+            for mark, holds_heading, words, span in self._marks
+            if words and (holds_heading == self.has_heading or 3 * words >= self._words_before[-1])
+        ]
+        return max(credible, key=lambda found: found[:3])[3] if credible else None
+
     def _read(self, markup: str) -> None:
         position = 0
         for match in _MARKUP.finditer(markup):
@@ -137,19 +149,21 @@ class _Reader:
         is_furniture = is_furniture or (name == "header" and not parent.in_article)
         is_furniture = is_furniture and position not in self._containers
         if name == "h1" and not parent.in_furniture:
-            self.has_heading = True
-        elif name == "h1" and not self.wrappers and not any(map(self._open_names.get, _SURELY)):
-            self.wrappers = set(self._open_positions)
+            self._last_heading = len(self.tokens)
+        elif name == "h1" and not self.wrappers and not any(map(self._open_names.get, _FIRM)):
+            self.wrappers = {element.position for element in self._open}
         if not parent.in_furniture:
             text = "" if kind == "inline" else "\n"
             self._add("furniture" if is_furniture else kind, 1, text, position)
         if name in _VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return
-        hidden = is_furniture or parent.in_furniture
-        in_link, in_article = parent.in_link or name == "a", parent.in_article or mark > 0
-        self._open.append(_Element(name, len(self.tokens), mark, hidden, in_link, in_article))
+        inherited = (
+            parent.in_furniture or is_furniture,
+            parent.in_link or name == "a",
+            parent.in_article or mark > 0,
+        )
+        self._open.append(_Element(name, position, len(self.tokens), mark, *inherited))
         self._open_names[name] += 1
-        self._open_positions.append(position)
 
     def _end_tag(self, name: str, position: int) -> None:
         was_hidden = self._open[-1].in_furniture
@@ -167,12 +181,10 @@ class _Reader:
         while self._open_names.get(name):
             element = self._open.pop()
             self._open_names[element.name] -= 1
-            self._open_positions.pop()
             if element.mark:
-                words = self._words_before[-1] - self._words_before[element.first_token]
-                if words and (element.mark, words) > self._best_mark:
-                    self._best_mark = element.mark, words
-                    self.marked = range(element.first_token, len(self.tokens))
+                span = range(element.first_token, len(self.tokens))
+                words = self._words_before[span.stop] - self._words_before[span.start]
+                self._marks.append((element.mark, self._last_heading in span, words, span))
             if element.name == name:
                 return
 

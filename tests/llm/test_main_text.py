@@ -25,6 +25,8 @@ LAYOUTS = {
         <div class=sidebar>{FIRST}</div></div><p class="cookie_notice">{OTHER}</p>""",
     "bare": f"""<div>{OTHER}</div><div>{LINKS}</div><div><div>{BODY}</div></div>
         <div>{LINKS}</div><div>{OTHER}</div>""",
+    "teaser": f"<div>{BODY}</div><div>{LINKS}<article><p>{OTHER}</article></div>",
+    "long reply": f"<article>{BODY}</article><article><p>{prose(5, 300)}</article>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>{LINKS}<td>Since 1999</table>",
     "interrupted": f"""<article><header><h1>{TITLE}</h1></header><div><p>{FIRST}
         <div class="ad"><div>{OTHER}</div>{OTHER}</div><script>if (a<b) s="</p>"</script>
