@@ -138,9 +138,9 @@ def _shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]
     first = np.arange(offsets[-1]) + (word_offsets - offsets)[row]
     after = np.minimum(first + size, word_offsets[1:][row])
     spaced = data.tobytes()
-    spans = zip(word_starts[first].tolist(), (word_starts[after] - 1).tolist())
-    hashes = [xxh64_intdigest(spaced[start:end], _SEED) for start, end in spans]
-    return np.array(hashes, "<u8"), offsets
+    spans = zip(memoryview(word_starts[first]), memoryview(word_starts[after] - 1))
+    hashes = (xxh64_intdigest(spaced[start:end], _SEED) for start, end in spans)
+    return np.fromiter(hashes, "<u8", len(first)), offsets
 
 
 def _links(distinct: DataFrame, balls: "_Balls", variants_per_task: int) -> DataFrame:
