@@ -29,7 +29,7 @@ class DatedTable:
         self._files = FileSystem(spark, self.path)
         self._keep = keep
         self._written: dict[str, OwnFolder] = {}
-        self._outdated: deque[list[OwnFolder]] = deque()
+        self._outdated: deque[dict[str, OwnFolder]] = deque()
 
     def read(self, schema: StructType, days: Collection[int] | None = None) -> DataFrame:
         """The present rows, of all dates or only of some, given as days since 1970."""
@@ -53,11 +53,12 @@ class DatedTable:
         folders = self._folders() | dict.fromkeys(parts, name)
         self._index.replace(few_rows(self.spark, folders.items(), _INDEX_SCHEMA), note)
 
-        self._outdated.append([self._written[part] for part in parts if part in self._written])
-        self._written |= {part: folder.subfolder(part) for part in parts}
+        self._outdated.append({part: self._written[part] for part in self._written.keys() & parts})
+        self._written |= dict.fromkeys(parts, folder)
         if len(self._outdated) >= self._keep:
-            for outdated in self._outdated.popleft():
-                outdated.remove()
+            for part, holder in self._outdated.popleft().items():
+                is_last = self._files.names_in(holder.path, "day=*") == [part]
+                (holder if is_last else holder.subfolder(part)).remove()
 
     def _folders(self) -> dict[str, str]:
         """One entry per date, so the calendar bounds it."""
