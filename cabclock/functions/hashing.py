@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, TimestampNTZType
+from pyspark.sql.types import IntegerType, StringType, StructField
 
-from cabclock.functions.clock import epoch_micros
 from cabclock.schema import TRIP_SCHEMA
 
 _FRACTION_BITS = 52
@@ -27,10 +26,9 @@ def trip_digest() -> Column:
         value = F.col(field.name)
         if isinstance(field.dataType, StringType):
             value = F.concat(F.length(value).cast("string"), F.lit(":"), value)
-        elif isinstance(field.dataType, DoubleType):
-            value = value + 0.0
-        elif isinstance(field.dataType, TimestampNTZType):
-            value = epoch_micros(value)
+        elif not isinstance(field.dataType, IntegerType):
+            # On a single 64-bit value XXH64 is one-to-one, and its result is far quicker to print.
+            value = F.when(value.isNotNull(), F.xxhash64(value))
         return F.coalesce(value.cast("string"), F.lit(""))
 
     return F.unhex(F.sha2(F.concat_ws(",", *map(spelled, TRIP_SCHEMA)), 256))
