@@ -99,7 +99,10 @@ def _with_measures(trips: DataFrame) -> DataFrame:
     return trips.withColumns(sizes).withColumns(logarithms).withColumns(groups)
 
 
-def _with_signals(rows: DataFrame, sums: DataFrame) -> DataFrame:
+def _with_signals(measured: DataFrame, sums: DataFrame) -> DataFrame:
+    # This merges no partitions. It splits the generated code, which in one piece is too long for
+    # the JIT compiler and runs at half the speed.
+    rows = measured.coalesce(2**31 - 1)
     for signal, task in _EXPECTATIONS.items():
         predicted = StagedRegression.from_sums(sums, task).predict(rows, signal)
         rows = predicted.withColumn(signal, F.col(task.target) - F.col(signal))
