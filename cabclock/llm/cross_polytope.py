@@ -4,6 +4,7 @@ A vector is rotated at random and hashed to the nearest signed axis. Three passe
 and a fast Hadamard transform stand in for the rotation, in ``d log d`` steps instead of ``d * d``.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,21 +12,36 @@ import numpy as np
 # Only this many rotated coordinates compete, so collision chances are alike in every dimension.
 _AXES = 64
 _ROTATION_PASSES = 3
+_MIN_HASHES = 3
+_BUCKETS_EACH = 30
 _CELLS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
-    """The defaults find about 998 of 1,000 pairs at cosine 0.93, and more of the closer ones.
+    """Each of the ``hashes`` in a table multiplies its buckets by 128."""
 
-    Each of the ``hashes`` in a table multiplies its buckets by 128.
-    """
-
-    tables: int = 8
-    hashes: int = 3
+    tables: int
+    hashes: int
     probes: int = 6
     seed: int = 0
 
+    @classmethod
+    def tuned(cls, vectors: int, min_cosine: float, recall: float = 0.997) -> "CrossPolytopeHash":
+        """An index for so many comparable vectors that has this recall right at ``min_cosine``.
+
+        The buckets keep pace with the vectors, so each meets few strangers. How often one table
+        finds a pair depends on the pair's angle alone, and is measured on random pairs.
+        """
+        hashes = max(_MIN_HASHES, math.ceil(math.log(1 + _BUCKETS_EACH * vectors, 2 * _AXES)))
+        planes, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(4000, _AXES, 2)))
+        single = cls(1, hashes)
+        one = single.buckets(planes[..., 0])
+        other = single.buckets(planes @ [min_cosine, math.sqrt(1 - min_cosine**2)])
+        found = ((one[:, :1] == other) | (one == other[:, :1])).any(axis=1)
+        missed = 1 - (found.sum() + 1) / (len(found) + 2)
+        return cls(math.ceil(math.log(1 - recall, missed)), hashes)
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, table after table: its home bucket, then the next most likely ones.
 

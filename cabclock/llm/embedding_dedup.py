@@ -26,7 +26,7 @@ from cabclock.llm.cross_polytope import CrossPolytopeHash
 from cabclock.llm.workers import Columns, map_groups, with_computed_columns
 from cabclock.operators.components import component_roots
 from cabclock.operators.joins import join_lookup
-from cabclock.sources.scratch import materialize
+from cabclock.sources.scratch import materialize, materialize_and_measure
 
 # Only vectors with the same label and number of components are compared.
 _SPACE = ["label", "dimensions"]
@@ -40,15 +40,13 @@ _MIN_CROWD = 16
 
 
 def embedding_groups(
-    embeddings: DataFrame,
-    min_cosine: float = 0.93,
-    index: CrossPolytopeHash = CrossPolytopeHash(),
-    block_rows: int = 256,
+    embeddings: DataFrame, min_cosine: float = 0.93, recall: float = 0.997, block_rows: int = 256
 ) -> DataFrame:
     """For each row of ``vec_id``, ``embedding`` and ``label``: ``n_links`` and ``component_id``.
 
     Vectors link if the index finds them, their labels are equal and their cosine, in double
     precision, is at least ``min_cosine``. ``component_id`` is the lowest id that links lead to.
+    The index finds pairs at the threshold with chance ``recall``, and closer ones more often.
 
     A row links with nothing if its id or label is null, or if its vector is null, empty, zero or
     has a null or non-finite component. Vectors of different lengths do not link. A repeated row
@@ -56,6 +54,8 @@ def embedding_groups(
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("The cosine of near duplicates lies above 0 and is at most 1")
+    largest_label = embeddings.groupBy("label").count().agg(F.max("count")).first()[0]
+    index = CrossPolytopeHash.tuned(largest_label or 0, min_cosine, recall)
     rows = _with_digest(embeddings)
     distinct = rows.where(F.col("digest").isNotNull()).groupBy("digest", "label", "vector")
     distinct = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
@@ -70,7 +70,7 @@ def embedding_groups(
     members = _core_members(vectors, min_cosine)
     compare = partial(_compare, min_cosine=min_cosine, probes=index.probes)
     tiles = _tiles(vectors, members.select("serial", "core"), index.probes, block_rows)
-    found = map_groups(tiles, [*_BUCKET, "tile"], compare, _FINDING)
+    found = map_groups(tiles, ["lot"], compare, _FINDING)
     found = materialize(found.unionByName(members.drop("core")))
 
     link_counts = found.groupBy("serial").agg(F.sum("links").alias("links"))
@@ -114,17 +114,17 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _units_and_buckets(vectors: pa.Array, index: CrossPolytopeHash) -> Iterator[Columns]:
-    """Takes each run of vectors of one length at once."""
     lengths = vectors.value_lengths().to_numpy()
-    for start, end in pairwise(np.flatnonzero(np.diff(lengths, prepend=0, append=0))):
-        matrix = _matrix(vectors[start:end])
+    units, buckets = [], []
+    for length in np.unique(lengths):
+        matrix = _matrix(vectors.filter(lengths == length))
         # Scaling by the largest component first avoids overflow.
         matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-        yield [
-            pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1])
-            for rows in (units, index.buckets(units))
-        ]
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        units.extend(matrix)
+        buckets.extend(index.buckets(matrix))
+    places = np.argsort(np.argsort(lengths, kind="stable"))
+    yield pa.array(units).take(places), pa.array(buckets).take(places)
 
 
 def _core_members(vectors: DataFrame, min_cosine: float) -> DataFrame:
@@ -173,6 +173,7 @@ def _tiles(vectors: DataFrame, cores: DataFrame, probes: int, block_rows: int) -
 
     If a bucket has members of just one core, they fill blocks of their own, numbered after the
     others, and two such blocks make no tile. Only then are the vectors themselves joined in.
+    Most tiles are tiny, so they are handed to Python in a ``lot`` of about a block's rows.
     """
     visits = vectors.join(cores, "serial", "left").select(
         *_SPACE, "serial", "core", F.posexplode("buckets").alias("probe", "bucket")
@@ -182,45 +183,63 @@ def _tiles(vectors: DataFrame, cores: DataFrame, probes: int, block_rows: int) -
         F.ceil((F.count("*") - settled) / block_rows).alias("open_blocks"),
         F.ceil(settled / block_rows).alias("core_blocks"),
         ((F.count("*") > 1) & F.bool_or(F.col("probe") % probes == 0)).alias("has_pair"),
+        F.count("*").alias("visitors"),
     )
-    loads = loads.where(F.col("has_pair") & (F.col("open_blocks") > 0)).drop("has_pair")
-
     open_blocks, core_blocks = F.col("open_blocks"), F.col("core_blocks")
+    loads, (bucket_count, tile_rows) = materialize_and_measure(
+        loads.where(F.col("has_pair") & (open_blocks > 0)),
+        F.count("*"),
+        F.zeroifnull(F.sum(F.col("visitors") * open_blocks)),
+    )
+
     draw = F.xxhash64("serial")
     in_core_block = F.col("core").isNotNull() & (core_blocks > 0)
     block = F.when(in_core_block, open_blocks + F.pmod(draw, core_blocks)).otherwise(
         F.pmod(draw, open_blocks)
     )
     partners = open_blocks + F.when(in_core_block, 0).otherwise(core_blocks)
-    placed = join_lookup(visits, loads, _BUCKET).select(
+    placed = join_lookup(visits, loads, _BUCKET, "inner", bucket_count).select(
         *_BUCKET, "serial", "core", block.alias("block"), partners.alias("partners")
     )
     placed = placed.join(vectors.select("serial", "node", "copies", "unit", "buckets"), "serial")
     placed = placed.withColumn("partners", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     low, high = F.least("block", "partners"), F.greatest("block", "partners")
-    return placed.withColumns({"tile": F.shiftleft(low, 32) + high, "one_block": low == high})
-
-
-def _compare(tile: pa.Table, min_cosine: float, probes: int) -> Columns:
-    """Verify the candidates of a tile. A pair counts only in the lowest bucket where it meets."""
-    bucket = tile["bucket"][0].as_py()
-    units, visited = _matrix(tile["unit"]), _matrix(tile["buckets"])
+    placed = placed.withColumns({"tile": F.shiftleft(low, 32) + high, "one_block": low == high})
+    lots = tile_rows // block_rows + 1
+    return placed.withColumn("lot", F.pmod(F.xxhash64(*_BUCKET, "tile"), F.lit(lots)))
+
+
+def _compare(lot: pa.Table, min_cosine: float, probes: int) -> Columns:
+    """For each row with verified links: how many vectors they stand for, and one forest link."""
+    keys = [*_BUCKET, "tile"]
+    lot = lot.sort_by([(key, "ascending") for key in keys])
+    changes = sum(pc.not_equal(lot[key][1:], lot[key][:-1]).to_numpy() for key in keys)
+    units, offsets = arrays.ragged(lot["unit"].combine_chunks())
+    copies, nodes = lot["copies"].to_numpy(), lot["node"].to_numpy()
+    link_counts, roots = np.zeros_like(copies), nodes.copy()
+    for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(lot)]):
+        matrix = units[offsets[start] : offsets[end]].reshape(end - start, -1)
+        links = matrix @ matrix.T >= min_cosine
+        np.fill_diagonal(links, False)
+        if links.any():
+            links &= _own_pairs(lot[start:end], probes)
+            link_counts[start:end] = (links | links.T) @ copies[start:end]
+            roots[start:end] = nodes[start + arrays.lowest_reachable(*links.nonzero(), end - start)]
+    linked = link_counts > 0
+    return [column[linked] for column in (lot["serial"].to_numpy(), link_counts, nodes, roots)]
+
+
+def _own_pairs(tile: pa.Table, probes: int) -> np.ndarray:
+    """The candidates that this tile answers for: those that meet in no lower bucket, once each."""
+    bucket, visited = tile["bucket"][0].as_py(), _matrix(tile["buckets"])
     homes = visited[:, ::probes]
+    lower = np.unique(homes[homes < bucket])
+    met_before = _incidence(homes, lower) @ _incidence(visited, lower).T > 0
     at_home = (homes == bucket).any(axis=1)
     core, block = tile["core"].to_numpy(), tile["block"].to_numpy()
-
     # A null core arrives as NaN, which differs from everything.
-    links = (units @ units.T >= min_cosine) & (at_home[:, None] | at_home) & (core[:, None] != core)
-    links = np.triu(links, 1) if tile["one_block"][0].as_py() else links & (block[:, None] < block)
-    if links.any():
-        lower = np.unique(homes[homes < bucket])
-        met_before = _incidence(homes, lower) @ _incidence(visited, lower).T > 0
-        links &= ~(met_before | met_before.T)
-
-    link_counts = (links | links.T) @ tile["copies"].to_numpy()
-    serials, nodes = tile["serial"].to_numpy(), tile["node"].to_numpy()
-    roots = nodes[arrays.lowest_reachable(*np.nonzero(links), len(tile))]
-    return [column[link_counts > 0] for column in (serials, link_counts, nodes, roots)]
+    pairs = (at_home[:, None] | at_home) & ~(met_before | met_before.T) & (core[:, None] != core)
+    return np.triu(pairs, 1) if tile["one_block"][0].as_py() else pairs & (block[:, None] < block)
 
 
 def _incidence(buckets: np.ndarray, among: np.ndarray) -> np.ndarray:

@@ -43,11 +43,14 @@ def test_the_fast_transform_is_the_hadamard_matrix():
     assert np.array_equal(hadamard(np.eye(16)), matrix)
 
 
-@pytest.mark.parametrize("dimensions", [3, 64, 300])
-def test_pairs_right_at_the_threshold_are_found_and_probing_finds_more(dimensions):
-    random, index = np.random.default_rng(1), CrossPolytopeHash()
+@pytest.mark.parametrize(
+    ("dimensions", "corpus_size", "cosine"),
+    [(3, 100, 0.93), (64, 100, 0.93), (300, 100, 0.93), (64, 10**9, 0.93), (64, 100, 0.8)],
+)
+def test_pairs_at_the_threshold_are_found_and_probing_finds_more(dimensions, corpus_size, cosine):
+    random, index = np.random.default_rng(1), CrossPolytopeHash.tuned(corpus_size, cosine)
     vectors = unit(random.normal(size=(1500, dimensions)))
-    one, other = index.buckets(vectors), index.buckets(turned(vectors, 0.93, random))
+    one, other = index.buckets(vectors), index.buckets(turned(vectors, cosine, random))
     one, other = (buckets.reshape(-1, index.tables, index.probes) for buckets in (one, other))
 
     recall = ((one[..., :1] == other) | (one == other[..., :1])).any(axis=(1, 2)).mean()
@@ -57,7 +60,7 @@ def test_pairs_right_at_the_threshold_are_found_and_probing_finds_more(dimension
 
 
 def test_each_candidate_pair_counts_once_in_tight_loose_and_chained_groups(spark):
-    random, index = np.random.default_rng(2), CrossPolytopeHash()
+    random, index = np.random.default_rng(2), CrossPolytopeHash.tuned(1000, 0.93)
     singles = unit(random.normal(size=(150, 64)))
     chain = [singles[3]]
     for _ in range(12):
