@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cabclock.llm import arrays
 from cabclock.llm.workers import Columns, map_batches, text_of
 
-_SLICE_BYTES = 4 * arrays.MEGABYTE
+_SLICE_BYTES = 2 * arrays.MEGABYTE
 _ROW_OVERHEAD_BYTES = 24
 
 
