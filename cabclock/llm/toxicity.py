@@ -143,31 +143,34 @@ def _train(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
 
 def _bags(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The telling subwords, their evidence, and their shares of each text as a sparse matrix."""
-    words, offsets = arrays.split_words(texts)
-    distinct, index = arrays.Distinct.of(words)
-    subwords = _Subwords(distinct)
-    pairs, repeats = np.unique(arrays.row_numbers(offsets) << 32 | index, return_counts=True)
-    row, word = pairs >> 32, pairs & 0xFFFFFFFF
-    share = repeats / arrays.row_sums(subwords.per_word()[index], offsets)[row]
-
-    word_at = arrays.row_numbers(subwords.offsets)
     uses = np.zeros((2, 1 << _BUCKET_BITS), np.float32)
-    for label in (0, 1):
-        texts_at = np.bincount(word[labels[row] == label], minlength=len(distinct))[word_at]
-        for buckets, whole in subwords.by_size():
-            uses[label] += np.bincount(buckets, texts_at * whole, uses.shape[1])
+    for row, buckets, _ in _occurrences(texts):
+        np.add.at(uses.ravel(), labels[row] << _BUCKET_BITS | buckets, np.float32(1))
     telling, evidence = _telling(uses)
 
-    column_of = np.full(uses.shape[1], -1, np.int32)
-    column_of[telling] = np.arange(len(telling))
-    found = []
-    for buckets, whole in subwords.by_size():
-        at = np.flatnonzero(whole & (column_of[buckets] >= 0))
-        found.append(pa.table({"word": word_at[at], "column": column_of[buckets[at]]}))
-    cells = pa.table({"row": row, "word": word, "share": share}).join(
-        pa.concat_tables(found), "word", join_type="inner", use_threads=False
-    )
-    return telling, evidence, [cells[name].to_numpy() for name in ("row", "column", "share")]
+    is_telling = np.zeros(1 << _BUCKET_BITS, bool)
+    is_telling[telling] = True
+    cells = []
+    for row, buckets, share in _occurrences(texts):
+        at = np.flatnonzero(is_telling[buckets])
+        cells.append((row[at], np.searchsorted(telling, buckets[at]), share[at]))
+    return telling, evidence, [np.concatenate(parts) for parts in zip(*cells)]
+
+
+def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The text, bucket and share of each subword of each text's distinct words, in small parts."""
+    first_row = 0
+    for part in arrays.slices(texts, arrays.MEGABYTE // 4):
+        words, offsets = arrays.split_words(part)
+        distinct, index = arrays.Distinct.of(words)
+        pairs, repeats = np.unique(arrays.row_numbers(offsets) << 32 | index, return_counts=True)
+        row, subwords = pairs >> 32, _Subwords(distinct.take(pairs & 0xFFFFFFFF))
+        share = repeats / np.bincount(row, repeats * subwords.per_word())[row]
+        word_at = arrays.row_numbers(subwords.offsets)
+        for buckets, whole in subwords.by_size():
+            word = word_at[whole]
+            yield first_row + row[word], buckets[whole], share[word]
+        first_row += len(part)
 
 
 def _telling(uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
