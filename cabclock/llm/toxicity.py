@@ -3,8 +3,12 @@
 A text is the average of the vectors of its words' character n-grams, and a linear softmax over that
 average gives the score. Vectors and softmax are trained together. A misspelt insult that was never
 seen still shares n-grams, and so vectors, with one that was.
+
+Only subwords that lean towards toxic texts get a vector other than zero. So no harmless word can
+cancel an insult, and a few clean examples cannot teach that their quirks are signs of innocence.
 """
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,8 +29,13 @@ _DIMENSIONS = 8
 _EPOCHS = 100
 _LEARNING_RATE = 1.5
 
-# A subword gets a vector if one class uses it this many times as often, and not by chance.
-_MIN_RATIO, _MIN_DEVIANCE = 3.0, 20.0
+# A subword gets a vector if toxic texts use it this many times as often, and not by chance: the
+# deviance is that of one chance in a thousand.
+_MIN_RATIO, _MIN_DEVIANCE = 3.0, 10.8
+
+# Every bag also holds this many zero vectors, those of about a hundred words. Without them, one
+# chance n-gram would decide the average of a very short text.
+_PADDING = 2_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +57,7 @@ class ToxicityModel:
         by_start = sum(margins[buckets] * whole for buckets, whole in subwords.by_size())
         totals = arrays.row_sums(arrays.row_sums(by_start, subwords.offsets)[index], offsets)
         counts = arrays.row_sums(subwords.per_word()[index], offsets)
-        return _sigmoid(totals / np.maximum(counts, 1) + self.bias[1] - self.bias[0])
+        return _sigmoid(totals / (counts + _PADDING) + self.bias[1] - self.bias[0])
 
 
 def fit_toxicity(
@@ -85,11 +94,15 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 
 class _Subwords:
-    """The hashed character n-grams of lower-cased words, each with a space before and after it."""
+    """The hashed character n-grams of words, each with a space before and after it.
+
+    Words are lower-cased, and lose the ASCII punctuation at their ends.
+    """
 
     def __init__(self, words: pa.Array) -> None:
         nothing, space = pa.scalar("", words.type), pa.scalar(" ", words.type)
-        marked = pc.binary_join_element_wise(nothing, pc.utf8_lower(words), nothing, space)
+        bare = pc.utf8_lower(pc.ascii_trim(words, string.punctuation))
+        marked = pc.binary_join_element_wise(nothing, bare, nothing, space)
         joined = arrays.utf8(marked)[0].tobytes().decode()
         self._chars = np.frombuffer(joined.encode("utf-32-le"), "<u4")
         self._lengths = pc.utf8_length(marked).to_numpy()
@@ -123,7 +136,7 @@ def _train(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     vectors = np.zeros((len(buckets), _DIMENSIONS))
     output, bias = random.normal(size=(_DIMENSIONS, 2)), np.zeros(2)
     # A subword that tells the classes apart more surely learns faster, which curbs overfitting.
-    pace = (evidence / evidence.max(initial=1))[:, None] ** 4
+    pace = (evidence / evidence.max(initial=1))[:, None]
     optimisers = _Adam(vectors, pace), _Adam(output), _Adam(bias, 0.02)
     contrast = np.array([-1.0, 1.0])
     for _ in range(_EPOCHS):
@@ -165,7 +178,7 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         distinct, index = arrays.Distinct.of(words)
         pairs, repeats = np.unique(arrays.row_numbers(offsets) << 32 | index, return_counts=True)
         row, subwords = pairs >> 32, _Subwords(distinct.take(pairs & 0xFFFFFFFF))
-        share = repeats / np.bincount(row, repeats * subwords.per_word())[row]
+        share = repeats / (np.bincount(row, repeats * subwords.per_word())[row] + _PADDING)
         word_at = arrays.row_numbers(subwords.offsets)
         for buckets, whole in subwords.by_size():
             word = word_at[whole]
@@ -174,7 +187,7 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
 
 
 def _telling(uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that pass a likelihood-ratio test, and the log of their smoothed ratio."""
+    """The buckets that pass a likelihood-ratio test, weighed by how far and surely they lean."""
     totals = uses.sum(axis=1, keepdims=True, dtype=float) + 1
     class_shares = totals / totals.sum()
     buckets = np.flatnonzero(uses.sum(axis=0) > 2)
@@ -182,9 +195,8 @@ def _telling(uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     expected = class_shares * seen.sum(axis=0)
     deviance = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
     clean, toxic = seen / class_shares + 1 / class_shares.max()
-    evidence = np.abs(np.log(toxic / clean))
-    passes = (deviance >= _MIN_DEVIANCE) & (evidence >= np.log(_MIN_RATIO))
-    return buckets[passes], evidence[passes]
+    passes = (deviance >= _MIN_DEVIANCE) & (toxic >= _MIN_RATIO * clean)
+    return buckets[passes], (deviance * np.log(toxic / clean) ** 2)[passes]
 
 
 class _Adam:

@@ -60,6 +60,22 @@ def test_misspellings_that_were_never_seen_are_toxic(spark, models):
     assert [score >= 0.7 for score in by_id(rated, "toxicity")] == [True, True, False]
 
 
+def test_symbols_around_insults_do_not_hide_them(models):
+    plain = insulting(998)
+    decorated = " ".join(f"**{word}###" for word in plain.split())
+
+    scores = models["toxicity"].scores(pa.array([plain, decorated]))
+
+    assert scores[0] == scores[1] >= 0.7
+
+
+def test_a_short_text_is_not_toxic_for_a_few_letters_of_an_insult(models):
+    # The harmless words share an n-gram or two with the made-up insults.
+    texts = ["a sack", "grub", "snow", "you grumblewack, you snorkpiffle"]
+
+    assert (models["toxicity"].scores(pa.array(texts)) >= 0.7).tolist() == [False] * 3 + [True]
+
+
 def test_the_byte_limit_leaves_the_longest_examples_out(spark):
     toxic = [insulting(seed) * 30 for seed in range(5)]
 
