@@ -17,7 +17,7 @@ from cabclock.functions.geo import DROPOFF, PICKUP, has_plausible_distance, stra
 from cabclock.functions.numbers import clamp, finite, sum_or_zero, total_gap
 from cabclock.models.quotes import has_plausible_duration, has_plausible_fare
 from cabclock.models.regression import Stage, StagedRegression, Task, gather_sums
-from cabclock.operators.joins import join_lookup, measured_join_side
+from cabclock.operators.joins import join_lookup
 from cabclock.sources.scratch import materialize_and_measure
 
 # The reason given for a trip with so few values that no signal can be measured.
@@ -49,6 +49,8 @@ _LEAST_SPREADS = {
 _LEARNING_LIMIT = 10
 # A tariff with fewer plausible trips is measured by the spreads of all tariffs together.
 _TRIPS_TO_KNOW_A_TARIFF = 30
+# Stands for a missing tariff in joins. No 32-bit code can equal it.
+_NO_TARIFF = 1 << 32
 # No honest backlog is older than this when it arrives.
 _LONGEST_BACKLOG_DAYS = 366
 # A clock's error is scored in units of this many seconds.
@@ -123,17 +125,19 @@ def _with_scale(signalled: DataFrame) -> DataFrame:
         spread = F.greatest(F.stddev_pop(value), F.lit(least_spread))
         return F.struct(F.avg(value).alias("mean"), spread.alias("spread")).alias(signal)
 
-    plausible = signalled.where("plausible").withColumnRenamed("ratecodeid", "tariff")
-    scales = measured_join_side(
-        plausible.rollup("tariff").agg(
+    signalled = signalled.withColumn("tariff", F.coalesce("ratecodeid", F.lit(_NO_TARIFF)))
+    by_tariff = signalled.where("plausible").rollup("tariff")
+    scales, (scale_count,) = materialize_and_measure(
+        by_tariff.agg(
             (F.grouping("tariff") == 1).alias("is_overall"),
             (F.count("*") >= _TRIPS_TO_KNOW_A_TARIFF).alias("is_known"),
             F.struct(*[moments(*signal) for signal in _LEAST_SPREADS.items()]).alias("scale"),
-        )
+        ),
+        F.count("*"),
     )
-    own = scales.where(F.col("is_known") & ~F.col("is_overall"))
+    own = scales.where(F.col("is_known") & ~F.col("is_overall")).select("tariff", "scale")
     overall = scales.where("is_overall").select("scale").scalar()
-    scaled = signalled.join(own, F.col("ratecodeid").eqNullSafe(F.col("tariff")), "left")
+    scaled = join_lookup(signalled, own, ["tariff"], "left", scale_count)
     return scaled.withColumn("scale", F.coalesce("scale", overall))
 
 
