@@ -79,11 +79,13 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability by partial matching, and by single words for comparison.
 
-    Both models see the same lower-cased words. A seventh of the documents is held out.
+    Both models see the same lower-cased words. A seventh of the documents is held out. Rows with
+    the same id, or with a null id, are scored as the parts of one document.
     """
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
-    by_bytes = score_documents(docs, ~held_out, as_words=True)
-    scores = baseline_scores(docs, ~held_out).join(by_bytes, "doc_id")
+    by_bytes = score_documents(docs, ~held_out, as_words=True).withColumnRenamed("doc_id", "scored")
+    same_document = F.col("doc_id").eqNullSafe(F.col("scored"))
+    scores = baseline_scores(docs, ~held_out).join(by_bytes, same_document).drop("scored")
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabclock.llm import queries
 from cabclock.llm.ppm import score_documents
 from cabclock.llm.unigram import baseline_scores
-from cabclock.sources.dataset import read_table
+from cabclock.sources.dataset import read_table, table_path
 from tests.llm.corpus import (
     ODD_TEXTS,
     ascii_words,
@@ -123,6 +123,15 @@ def test_no_documents_give_no_scores(spark, score):
     assert score(documents(spark, []), F.lit(True)).collect() == []
 
 
+def test_the_query_keeps_a_document_without_an_id(spark, tmp_path):
+    docs = document_rows(spark, [(1, "one"), (None, "two words")])
+    docs.write.parquet(table_path(str(tmp_path), "documents"))
+
+    scores = queries.language_model_scores(spark, str(tmp_path))
+
+    assert dict(scores.select("doc_id", "n_tokens").collect()) == {1: 2, None: 3}
+
+
 @on_data("sf0.001")
 def test_the_query_learns_only_from_documents_that_are_not_held_out(spark, data_dir):
     texts = by_id(read_table(spark, data_dir, "documents"), "text")
