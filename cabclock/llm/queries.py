@@ -103,12 +103,20 @@ def rate_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The placed pieces of these documents, each with a checksum in place of its ids."""
-    tokenizer = vocabulary_path(PACKING_TOKENIZER)
-    pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = _pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.place_pieces(pieces, SEQUENCE_TOKENS)
 
 
+def token_sequences(docs: DataFrame) -> DataFrame:
+    """These documents as packed sequences of ids, ready to train on."""
+    return packing.assemble_sequences(packing.place_pieces(_pieces(docs), SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    tokenizer = vocabulary_path(PACKING_TOKENIZER)
+    return packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def _quality_holdout() -> Column:
     return in_fold(5, 0)
 

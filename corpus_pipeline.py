@@ -4,6 +4,9 @@ Junk goes first and toxic texts next, so that a group of near copies is represen
 that passed both filters. Each stage works on all that the stage before it kept.
 """
 
+import argparse
+from collections.abc import Callable, Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +56,27 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like ``run``, but return the packed token ids themselves instead of where each piece lies."""
+    return queries.token_sequences(_apply(spark, sf_dir, STAGES[:-1]))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the training sequences. Cluster settings come from ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of the tables documents and labels")
+    parser.add_argument("output", help="a new Parquet folder")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    training_sequences(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Iterable[tuple[str, Callable]]) -> DataFrame:
     docs, results = read_table(spark, sf_dir, "documents"), StepTables()
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs, _ = results.advance(stage(spark, docs, sf_dir), F.count("*"))
     return docs
 
@@ -66,3 +88,7 @@ def _boxed(docs: DataFrame) -> DataFrame:
 
 def _unboxed(rated: DataFrame, accepted: Column) -> DataFrame:
     return rated.where(accepted).select("row.*")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,10 @@
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cabclock.llm.piece_model import vocabulary_path
+from cabclock.llm.queries import PACKING_TOKENIZER
 from cabclock.sources.dataset import read_table, table_path
 from tests.llm.corpus import document_rows, insulting, junk, prose, with_clutter
 from tests.support import rows_of
@@ -51,6 +55,22 @@ def test_the_clean_documents_are_packed_once_each(spark, corpus_dir):
     assert set(pieces.values()) == {1} and (120, 3) in pieces
 
 
+def test_the_command_writes_the_ids_of_the_clean_documents(spark, corpus_dir, tmp_path):
+    tokenizer = Tokenizer.from_file(vocabulary_path(PACKING_TOKENIZER))
+    output, expected, found = str(tmp_path / "sequences"), [], []
+    for doc_id, text in CLEAN.items():
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        expected += [(doc_id, ids[start : start + 4096]) for start in range(0, len(ids), 4096)]
+
+    corpus_pipeline.main([corpus_dir, output])
+
+    for sequence in spark.read.parquet(output).collect():
+        pieces = np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])
+        assert sum(map(len, pieces)) <= 4096
+        found += [(doc_id, ids.tolist()) for doc_id, ids in zip(sequence.doc_ids, pieces)]
+    assert sorted(found) == sorted(expected)
+
+
 def test_empty_tables_pass_through_all_stages(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, corpus_dir, name).limit(0).write.parquet(table_path(str(tmp_path), name))
