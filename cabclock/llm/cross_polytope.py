@@ -54,6 +54,20 @@ class CrossPolytopeHash:
         parts = [vectors[start : start + step] for start in range(0, len(vectors), step)]
         return np.concatenate([self._probe(_rotate(part, signs)) for part in parts])
 
+    def pack(self, buckets: np.ndarray) -> np.ndarray:
+        """Each vector's ``buckets`` as a row of bytes, without those that are always zero."""
+        digits = buckets.astype("<i8")[..., None].view(np.uint8)
+        return digits[..., : self._bucket_bytes].reshape(len(buckets), -1)
+
+    def unpack(self, packed: np.ndarray) -> np.ndarray:
+        digits = packed.reshape(-1, self.tables * self.probes, self._bucket_bytes)
+        return digits @ 256 ** np.arange(self._bucket_bytes)
+
+    @property
+    def _bucket_bytes(self) -> int:
+        highest = self.tables * (2 * _AXES) ** self.hashes - 1
+        return math.ceil(highest.bit_length() / 8)
+
     def _probe(self, rotated: np.ndarray) -> np.ndarray:
         """A bucket's cost is how far, squared, each of its axes falls short of the nearest one."""
         count = len(rotated)

@@ -8,6 +8,8 @@ spanning forest. Three things keep large groups of copies from making this quadr
 - Vectors within half the linking angle of a crowded spot form a *core*. By the triangle inequality
   they all link, so they are counted, and compared only with vectors outside their core.
 - What remains of a large bucket is cut into blocks, and each pair of blocks is a task of its own.
+
+Vectors are shuffled in the precision in which they came, and widened only where they are compared.
 """
 
 import math
@@ -20,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from cabclock.llm import arrays
 from cabclock.llm.cross_polytope import CrossPolytopeHash
@@ -62,13 +65,13 @@ def embedding_groups(
     hashed = with_computed_columns(
         distinct.withColumn("dimensions", F.size("vector")),
         F.col("vector"),
-        partial(_units_and_buckets, index=index),
-        "unit array<double>, buckets array<long>",
-    ).drop("vector")
+        partial(_buckets, index=index),
+        "buckets array<long>, packed_buckets binary",
+    )
     vectors = materialize(hashed.withColumn("serial", F.monotonically_increasing_id()))
 
     members = _core_members(vectors, min_cosine)
-    compare = partial(_compare, min_cosine=min_cosine, probes=index.probes)
+    compare = partial(_compare, min_cosine=min_cosine, index=index)
     tiles = _tiles(vectors, members.select("serial", "core"), index.probes, block_rows)
     found = map_groups(tiles, ["lot"], compare, _FINDING)
     found = materialize(found.unionByName(members.drop("core")))
@@ -93,11 +96,10 @@ def embedding_groups(
 
 def _with_digest(embeddings: DataFrame) -> DataFrame:
     """Copies have the same ``digest``. It is null in rows that link with nothing."""
-    rows = embeddings.select(
-        F.col("vec_id").cast("long"),
-        "label",
-        F.col("embedding").cast("array<double>").alias("vector"),
-    )
+    vector = F.col("embedding")
+    if embeddings.schema["embedding"].dataType.elementType != FloatType():
+        vector = vector.cast("array<double>")
+    rows = embeddings.select(F.col("vec_id").cast("long"), "label", vector.alias("vector"))
     usable = (
         F.col("vec_id").isNotNull()
         & F.col("label").isNotNull()
@@ -113,18 +115,31 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
-def _units_and_buckets(vectors: pa.Array, index: CrossPolytopeHash) -> Iterator[Columns]:
+def _units(matrix: np.ndarray) -> np.ndarray:
+    """Rows of length 1, as doubles. Scaling by the largest component first avoids overflow."""
+    matrix = matrix.astype(np.float64) / np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _with_unit(vectors: DataFrame) -> DataFrame:
+    """Add ``unit``, as ``_units`` computes it."""
+
+    def divided(values: Column, divisor: Column) -> Column:
+        return F.zip_with(values, F.array_repeat(divisor, "dimensions"), lambda x, y: x / y)
+
+    vector, unit = F.col("vector").cast("array<double>"), F.col("unit")
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    scaled = vectors.withColumn("unit", divided(vector, largest))
+    return scaled.withColumn("unit", divided(unit, F.sqrt(_dot(unit, unit))))
+
+
+def _buckets(vectors: pa.Array, index: CrossPolytopeHash) -> Iterator[Columns]:
     lengths = vectors.value_lengths().to_numpy()
-    units, buckets = [], []
+    buckets = np.empty((len(vectors), index.tables * index.probes), np.int64)
     for length in np.unique(lengths):
-        matrix = _matrix(vectors.filter(lengths == length))
-        # Scaling by the largest component first avoids overflow.
-        matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        units.extend(matrix)
-        buckets.extend(index.buckets(matrix))
-    places = np.argsort(np.argsort(lengths, kind="stable"))
-    yield pa.array(units).take(places), pa.array(buckets).take(places)
+        alike = lengths == length
+        buckets[alike] = index.buckets(_units(_matrix(vectors.filter(alike))))
+    yield list(buckets), [row.tobytes() for row in index.pack(buckets)]
 
 
 def _core_members(vectors: DataFrame, min_cosine: float) -> DataFrame:
@@ -132,7 +147,7 @@ def _core_members(vectors: DataFrame, min_cosine: float) -> DataFrame:
     # The margin keeps rounding from admitting a pair just below the threshold.
     half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
     near = F.filter("spots", lambda spot: _dot(spot.centre, F.col("unit")) >= half_angle_cosine)
-    candidates = vectors.join(F.broadcast(_crowded_spots(vectors, min_cosine)), _SPACE)
+    candidates = _with_unit(vectors.join(F.broadcast(_crowded_spots(vectors, min_cosine)), _SPACE))
     members = candidates.select("serial", "node", "copies", F.explode(near["core"]).alias("core"))
     members = materialize(members)
     cores = members.groupBy("core").agg(F.sum("copies").alias("size"), F.min("node").alias("b"))
@@ -147,7 +162,7 @@ def _crowded_spots(vectors: DataFrame, min_cosine: float) -> DataFrame:
     crowded = homes.groupBy(_BUCKET).count().where(F.col("count") >= _MIN_CROWD)
     crowded = crowded.orderBy(F.desc("count"), *_BUCKET).limit(_MAX_CORES)
     sums = (
-        homes.join(F.broadcast(crowded), _BUCKET)
+        _with_unit(homes.join(F.broadcast(crowded), _BUCKET))
         .select(*_BUCKET, "count", F.posexplode("unit"))
         .groupBy(*_BUCKET, "count", "pos")
         .agg(F.struct("pos", F.sum("col").alias("total")).alias("axis"))
@@ -201,7 +216,8 @@ def _tiles(vectors: DataFrame, cores: DataFrame, probes: int, block_rows: int) -
     placed = join_lookup(visits, loads, _BUCKET, "inner", bucket_count).select(
         *_BUCKET, "serial", "core", block.alias("block"), partners.alias("partners")
     )
-    placed = placed.join(vectors.select("serial", "node", "copies", "unit", "buckets"), "serial")
+    content = vectors.select("serial", "node", "copies", "vector", "packed_buckets")
+    placed = placed.join(content, "serial")
     placed = placed.withColumn("partners", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     low, high = F.least("block", "partners"), F.greatest("block", "partners")
     placed = placed.withColumns({"tile": F.shiftleft(low, 32) + high, "one_block": low == high})
@@ -209,30 +225,30 @@ def _tiles(vectors: DataFrame, cores: DataFrame, probes: int, block_rows: int) -
     return placed.withColumn("lot", F.pmod(F.xxhash64(*_BUCKET, "tile"), F.lit(lots)))
 
 
-def _compare(lot: pa.Table, min_cosine: float, probes: int) -> Columns:
+def _compare(lot: pa.Table, min_cosine: float, index: CrossPolytopeHash) -> Columns:
     """For each row with verified links: how many vectors they stand for, and one forest link."""
     keys = [*_BUCKET, "tile"]
     lot = lot.sort_by([(key, "ascending") for key in keys])
     changes = sum(pc.not_equal(lot[key][1:], lot[key][:-1]).to_numpy() for key in keys)
-    units, offsets = arrays.ragged(lot["unit"].combine_chunks())
+    values, offsets = arrays.ragged(lot["vector"].combine_chunks())
+    visited = index.unpack(arrays.utf8(lot["packed_buckets"].combine_chunks())[0])
     copies, nodes = lot["copies"].to_numpy(), lot["node"].to_numpy()
     link_counts, roots = np.zeros_like(copies), nodes.copy()
     for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(lot)]):
-        matrix = units[offsets[start] : offsets[end]].reshape(end - start, -1)
+        matrix = _units(values[offsets[start] : offsets[end]].reshape(end - start, -1))
         links = matrix @ matrix.T >= min_cosine
         np.fill_diagonal(links, False)
         if links.any():
-            links &= _own_pairs(lot[start:end], probes)
+            links &= _own_pairs(lot[start:end], visited[start:end], index.probes)
             link_counts[start:end] = (links | links.T) @ copies[start:end]
             roots[start:end] = nodes[start + arrays.lowest_reachable(*links.nonzero(), end - start)]
     linked = link_counts > 0
     return [column[linked] for column in (lot["serial"].to_numpy(), link_counts, nodes, roots)]
 
 
-def _own_pairs(tile: pa.Table, probes: int) -> np.ndarray:
+def _own_pairs(tile: pa.Table, visited: np.ndarray, probes: int) -> np.ndarray:
     """The candidates that this tile answers for: those that meet in no lower bucket, once each."""
-    bucket, visited = tile["bucket"][0].as_py(), _matrix(tile["buckets"])
-    homes = visited[:, ::probes]
+    bucket, homes = tile["bucket"][0].as_py(), visited[:, ::probes]
     lower = np.unique(homes[homes < bucket])
     met_before = _incidence(homes, lower) @ _incidence(visited, lower).T > 0
     at_home = (homes == bucket).any(axis=1)

@@ -59,6 +59,30 @@ def test_pairs_at_the_threshold_are_found_and_probing_finds_more(dimensions, cor
     assert recall >= 0.99 > without_probing
 
 
+@pytest.mark.parametrize(("tables", "hashes", "bucket_bytes"), [(8, 3, 3), (9, 3, 4), (24, 5, 5)])
+def test_packed_buckets_come_back_unchanged(tables, hashes, bucket_bytes):
+    index = CrossPolytopeHash(tables, hashes)
+    buckets = index.buckets(unit(np.random.default_rng(4).normal(size=(200, 64))))
+
+    packed = index.pack(buckets)
+
+    assert packed.nbytes == bucket_bytes * buckets.size
+    assert np.array_equal(index.unpack(packed), buckets)
+
+
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    # Two neighbouring 32-bit numbers whose cosines lie on either side of the threshold.
+    tangent = math.sqrt(1 - 0.93**2) / 0.93
+    nearest = np.float32(tangent)
+    beyond = np.nextafter(nearest, np.float32(float(nearest) < tangent))
+    inside, outside = sorted([float(nearest), float(beyond)])
+    rows = [(0, [1.0, 0.0], 1), (1, [1.0, inside], 1), (2, [1.0, 0.0], 2), (3, [1.0, outside], 2)]
+
+    groups = embedding_groups(spark.createDataFrame(rows, SCHEMA.replace("double", "float")))
+
+    assert by_id(groups, "component_id") == [0, 0, 2, 3]
+
+
 def test_each_candidate_pair_counts_once_in_tight_loose_and_chained_groups(spark):
     random, index = np.random.default_rng(2), CrossPolytopeHash.tuned(1000, 0.93)
     singles = unit(random.normal(size=(150, 64)))
