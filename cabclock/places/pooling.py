@@ -4,24 +4,41 @@ A trip is a point with seven coordinates: its pickup time, and its two ends as p
 where there are no poles and no date line. Trips that share a *small* box are partners for certain
 and are never compared. That leaves at most one *lone* trip per small box. Only those search the
 *large* boxes around them, so however dense a place is, a trip meets a bounded number of others.
+
+Points are wide and each searches several boxes, so they are never shuffled. Instead the bare trips
+are dealt into *tiles*, and each tile is searched where it lies, against the trips in it or within
+reach of it. A tile is a *period* of time or, if that is crowded, the part of it that starts and
+ends in the same large boxes.
 """
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabclock.functions.clock import epoch_micros
 from cabclock.functions.geo import DROPOFF, PICKUP, TripEnd, has_route
-from cabclock.sources.scratch import materialize
+from cabclock.operators.joins import join_side
+from cabclock.sources.scratch import materialize_and_measure
 
 _EARTH_RADIUS_METRES = 6_371_000
 # The side of a small box, in reaches. Its diagonal is just below one reach.
 _SMALL_SIDE = 0.57
 # The side of a large box, in reaches. Larger boxes mean fewer look-ups and more comparisons.
 _LARGE_SIDE = 6
+# The length of a period, in reaches. One trip in six is within reach of a second period.
+_PERIOD = 12
+
+# A task gets about this many trips, whose searches it can sort in memory.
+TRIPS_PER_TASK = 100_000
+# A period with more trips than this is split among tasks by place.
+MAX_PERIOD_TRIPS = 500_000
 
 _ENDS = {"from": PICKUP, "to": DROPOFF}
+_DEGREES = [name for end in _ENDS.values() for name in (end.longitude_column, end.latitude_column)]
+_SPACE_AXES = [f"{end}_{axis}" for end in _ENDS for axis in "xyz"]
 
 
 def poolable_by_hour(trips: DataFrame, seconds: int = 300, metres: float = 500) -> DataFrame:
@@ -30,24 +47,27 @@ def poolable_by_hour(trips: DataFrame, seconds: int = 300, metres: float = 500)
     Rows with the same pickup time and coordinates are one trip, so a copy is never a partner.
     """
     chord = 2 * math.sin(metres / _EARTH_RADIUS_METRES / 2)
-    reaches = {f"{end}_{axis}": chord for end in _ENDS for axis in "xyz"}
-    reaches["time"] = seconds * 10**6
-    points = materialize(_points(trips))
+    reaches = dict.fromkeys(_SPACE_AXES, chord) | {"time": seconds * 10**6}
+    routed = trips.where(PICKUP.time.isNotNull() & has_route()).select(
+        F.hour(PICKUP.time).alias("pickup_hour"), epoch_micros(PICKUP.time).alias("time"), *_DEGREES
+    )
+    points, in_reach = (_with_space_axes(rows.distinct()) for rows in _tiled(routed, reaches))
 
     small_box = [
         F.floor(F.col(axis) / reach / (1 if axis == "time" else _SMALL_SIDE)).alias(f"box_{axis}")
         for axis, reach in reaches.items()
     ]
-    boxes = points.groupBy(small_box).agg(
-        F.count("*").alias("trips"), *[F.min(name).alias(name) for name in points.columns]
+    boxes = points.groupBy("tile", "pickup_hour", *small_box).agg(
+        F.count("*").alias("trips"), *[F.min(name).alias(name) for name in (*reaches, *_DEGREES)]
     )
-    lone = materialize(boxes.where(F.col("trips") == 1).select(points.columns))
+    lone = boxes.where(F.col("trips") == 1).select(points.columns)
 
-    def tally(rows: DataFrame, trips: int, poolable: int) -> DataFrame:
-        return rows.select("pickup_hour", F.lit(trips).alias("all"), F.lit(poolable).alias("pool"))
+    def tally(rows: DataFrame, trips: Column, poolable: Column) -> DataFrame:
+        return rows.select("pickup_hour", trips.alias("all"), poolable.alias("pool"))
 
-    tallies = tally(points, 1, 1).union(tally(lone, 0, -1))
-    tallies = tallies.union(tally(_with_partner(lone, points, reaches), 0, 1))
+    sharing_a_box = F.when(F.col("trips") > 1, F.col("trips")).otherwise(0)
+    tallies = tally(boxes, F.col("trips"), sharing_a_box)
+    tallies = tallies.union(tally(_with_partner(lone, in_reach, reaches), F.lit(0), F.lit(1)))
     return tallies.groupBy("pickup_hour").agg(
         F.sum("all").alias("trip_count"),
         F.sum("pool").alias("poolable_count"),
@@ -55,41 +75,80 @@ def poolable_by_hour(trips: DataFrame, seconds: int = 300, metres: float = 500)
     )
 
 
-def _points(trips: DataFrame) -> DataFrame:
+def _tiled(trips: DataFrame, reaches: dict[str, float]) -> tuple[DataFrame, DataFrame]:
+    """Each trip in its own ``tile``, and each trip in every tile that it is within reach of.
+
+    Both are partitioned by id: unlike a hash partitioning, Spark keeps that for a join on the
+    tile and further keys.
+    """
+
+    def in_periods(margin: int) -> DataFrame:
+        periods = _boxes_around("time", reaches, _PERIOD, margin)
+        return trips.withColumn("period", F.explode(periods))
+
+    is_crowded = F.col("count") > MAX_PERIOD_TRIPS
+    loads, (trip_count, crowded_count) = materialize_and_measure(
+        in_periods(margin=1).groupBy("period").count(), F.sum("count"), F.count_if(is_crowded)
+    )
+    crowded = join_side(loads.where(is_crowded).select("period"), crowded_count)
+    partitions = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, math.ceil((trip_count or 0) / TRIPS_PER_TASK))
+
+    def in_tiles(margin: int) -> DataFrame:
+        whole = in_periods(margin).join(crowded, "period", "left_anti")
+        whole = whole.select(F.hash("period").alias("tile"), *trips.columns)
+        # Places do not part the copies of one trip, so those are dropped first.
+        split = _with_space_axes(in_periods(margin).join(crowded, "period", "left_semi").distinct())
+        split = _in_large_boxes(split, {axis: reaches[axis] for axis in _SPACE_AXES}, margin)
+        split = split.select(F.hash("period", "box").alias("tile"), *trips.columns)
+        return (whole.union(split) if crowded_count else whole).repartitionById(tasks, "tile")
+
+    return in_tiles(margin=0), in_tiles(margin=1)
+
+
+def _with_space_axes(trips: DataFrame) -> DataFrame:
     def on_unit_sphere(name: str, end: TripEnd) -> list[Column]:
         east, north = F.radians(end.longitude), F.radians(end.latitude)
         axes = F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)
         return [value.alias(f"{name}_{axis}") for axis, value in zip("xyz", axes)]
 
-    places = [column for end in _ENDS.values() for column in (end.longitude, end.latitude)]
-    routed = trips.where(PICKUP.time.isNotNull() & has_route()).select(PICKUP.time, *places)
-    return routed.distinct().select(
-        F.monotonically_increasing_id().alias("trip"),
-        F.hour(PICKUP.time).alias("pickup_hour"),
-        epoch_micros(PICKUP.time).alias("time"),
-        *[axis for name, end in _ENDS.items() for axis in on_unit_sphere(name, end)],
-    )
+    axes = [axis for name, end in _ENDS.items() for axis in on_unit_sphere(name, end)]
+    return trips.select("*", *axes)
 
 
-def _with_partner(seekers: DataFrame, points: DataFrame, reaches: dict[str, float]) -> DataFrame:
-    """``trip`` and ``pickup_hour`` of the seekers that have a partner among the points."""
+def _boxes_around(axis: str, reaches: dict[str, float], side: int, margin: int) -> Column:
+    """The boxes along an axis that lie within ``margin`` of a point; lengths are in reaches."""
+
+    def box(shift: int) -> Column:
+        return F.floor((F.col(axis) + shift * reaches[axis]) / (side * reaches[axis]))
 
-    def large_box(axis: str, shift: int) -> Column:
-        return F.floor((F.col(axis) + shift * reaches[axis]) / (_LARGE_SIDE * reaches[axis]))
+    return F.sequence(box(-margin), box(margin))
+
+
+def _in_large_boxes(points: DataFrame, reaches: dict[str, float], margin: int) -> DataFrame:
+    """Each point once for every large ``box`` within ``margin`` reaches of it."""
+    for axis in reaches:
+        boxes = _boxes_around(axis, reaches, _LARGE_SIDE, margin)
+        points = points.withColumn(f"box_{axis}", F.explode(boxes))
+    return points.withColumn("box", F.xxhash64(*[f"box_{axis}" for axis in reaches]))
+
+
+def _with_partner(seekers: DataFrame, points: DataFrame, reaches: dict[str, float]) -> DataFrame:
+    """The seekers that have a partner among the points of their tile, as bare trips."""
 
     def gap(axis: str) -> Column:
         return F.col(f"one.{axis}") - F.col(f"other.{axis}")
 
-    for axis in reaches:
-        within_reach = F.sequence(large_box(axis, -1), large_box(axis, 1))
-        seekers = seekers.withColumn(f"box_{axis}", F.explode(within_reach))
-    one = seekers.withColumn("box", F.xxhash64(*[f"box_{axis}" for axis in reaches]))
-    other = points.withColumn("box", F.xxhash64(*[large_box(axis, 0) for axis in reaches]))
+    def same(*names: str) -> Column:
+        return reduce(and_, [F.col(f"one.{name}") == F.col(f"other.{name}") for name in names])
+
+    one = _in_large_boxes(seekers, reaches, margin=1).alias("one")
+    other = _in_large_boxes(points, reaches, margin=0).alias("other")
 
-    are_partners = (gap("trip") != 0) & (F.abs(gap("time")) <= reaches["time"])
+    are_partners = F.abs(gap("time")) <= reaches["time"]
     for end in _ENDS:
         squares = [gap(f"{end}_{axis}") * gap(f"{end}_{axis}") for axis in "xyz"]
         are_partners &= sum(squares) <= reaches[f"{end}_x"] ** 2
-    meet = F.col("one.box") == F.col("other.box")
-    found = one.alias("one").join(other.alias("other"), meet & are_partners, "left_semi")
-    return found.select("trip", "pickup_hour").distinct()
+    are_partners &= ~same("time", *_DEGREES)
+    found = one.join(other.hint("merge"), same("box", "tile") & are_partners, "left_semi")
+    return found.select("tile", "pickup_hour", "time", *_DEGREES).distinct()
