Compare only doubtful trips in publish_clean_counts

Symptom: publish_clean_counts read 12.2 million rows and shuffled 402 MB for one million lines.
Evidence: Every sound trip went through four full-row shuffles and three more intermediate tables, making 11 passes over the trips, though under 2% of them have a copy or a void.
Fix: Find possible copies and voids by vendor, times and amount, and deduplicate and pair only those. The counts are each hour's delivered trips less the quarantined ones. The lookup is broadcast only up to the library's row limit and hash-joined by partition beyond it.
Effect: at 1 GB of input CPU 1098 -> 551 s, shuffle 4.00 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.61 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4199 -> 1820 s, shuffle 24.02 -> 11.24 GB, spill 2.15 -> 2.16 GB, read 24.25 -> 15.74 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1073 -> 795 s, shuffle 4.00 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.61 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -29,6 +29,16 @@ def measured_join_side(rows: DataFrame) -> DataFrame:
     return join_side(rows, row_count)
 
 
+def hashed_join_side(rows: DataFrame) -> DataFrame:
+    """Like ``measured_join_side`` for rows with unique keys, but the other side is never sorted.
+
+    If they are too many to broadcast, each task holds only those of its shuffle partition, and
+    adaptive execution splits the partition of a key that is hot on the other side.
+    """
+    rows, (row_count,) = materialize_and_measure(rows, F.count("*"))
+    return rows.hint("broadcast" if row_count <= MAX_BROADCAST_ROWS else "shuffle_hash")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from cabclock.functions.hashing import trip_digest
 from cabclock.operators import joins
-from tests.support import rows_of, trip, trip_table
+from tests.support import final_plan, rows_of, trip, trip_table
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
@@ -24,6 +24,23 @@ def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(
     assert how == "left_anti" or len(tasks) > 4
 
 
+def test_a_large_hashed_side_is_joined_without_a_sort_and_splits_a_hot_key(
+    spark, monkeypatch, set_option
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
+    set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    set_option("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    key = "nullif(if(id % 5 > 0, 7, id % 101), 1) AS key"
+    rows = spark.range(20_000, numPartitions=4).selectExpr("id", key)
+    lookup = spark.range(60).selectExpr("id AS key", "-id AS value")
+
+    joined = rows.join(joins.hashed_join_side(lookup), "key", "left")
+
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
+    plan = final_plan(joined)
+    assert "ShuffledHashJoin(skew=true)" in plan and "BuildRight" in plan and "Sort" not in plan
+
+
 def test_trips_have_the_same_digest_exactly_if_they_group_together(spark):
     nan = float("nan")
     variants = [
